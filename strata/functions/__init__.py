@@ -1,13 +1,13 @@
 """Column expressions shared by the operators (all JVM-side built-ins)."""
 
 from strata.functions.expressions import (
-    EMPTY_LOG_MARK,
-    MAX_DATE,
-    MAX_TS,
     change_type,
     contains,
     distinct,
     effective_on,
+    empty_log_mark,
+    max_date,
+    max_ts,
     midnight,
     norm,
     overlaps,
@@ -17,6 +17,6 @@ from strata.functions.expressions import (
 )
 
 __all__ = [
-    "EMPTY_LOG_MARK", "MAX_DATE", "MAX_TS", "change_type", "contains", "distinct",
-    "effective_on", "midnight", "norm", "overlaps", "seconds_between", "ts_text", "version_id",
+    "change_type", "contains", "distinct", "effective_on", "empty_log_mark", "max_date",
+    "max_ts", "midnight", "norm", "overlaps", "seconds_between", "ts_text", "version_id",
 ]

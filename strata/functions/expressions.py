@@ -10,11 +10,21 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Open-ended periods compare as if they ended at this instant or day.
-MAX_TS = F.lit("9999-12-31 00:00:00").cast("timestamp_ntz")
-MAX_DATE = F.lit("9999-12-31").cast("date")
-# High-water mark of an empty change log.
-EMPTY_LOG_MARK = F.lit("1900-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def max_ts() -> Column:
+    """Open-ended periods compare as if they ended at this instant."""
+    return F.lit("9999-12-31 00:00:00").cast("timestamp_ntz")
+
+
+def max_date() -> Column:
+    """Open-ended date periods compare as if they ended on this day."""
+    return F.lit("9999-12-31").cast("date")
+
+
+def empty_log_mark() -> Column:
+    """High-water mark of an empty change log."""
+    return F.lit("1900-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _c(c) -> Column:
@@ -42,8 +52,9 @@ def effective_on(start, end, t) -> Column:
     return F.coalesce(contains(start, end, t), F.lit(False))
 
 
-def overlaps(a_start, a_end, b_start, b_end, max_value: Column = MAX_TS) -> Column:
+def overlaps(a_start, a_end, b_start, b_end, max_value: Column | None = None) -> Column:
     """Strict overlap of two half-open periods; touching periods do not overlap."""
+    max_value = max_value if max_value is not None else max_ts()
     return (_c(a_start) < F.coalesce(_c(b_end), max_value)) & (
         _c(b_start) < F.coalesce(_c(a_end), max_value))
 

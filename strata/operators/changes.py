@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.functions import EMPTY_LOG_MARK, change_type
+from strata.functions import change_type, empty_log_mark
 from strata.operators.history import version_history
 from strata.operators.scd2 import replay_updates
 from strata.operators.sequence import neighbour, time_bucket
@@ -46,8 +46,8 @@ def upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str] = CHANGE_L
     Nothing is deleted.  ``updates`` must hold each key once.
     """
     keys = list(keys)
-    return (target.join(updates.select(*keys), keys, "left_anti")
-            .unionByName(updates.select(*target.columns)))
+    kept = target.join(updates.select(*keys), keys, "left_anti").select(*target.columns)
+    return kept.unionByName(updates.select(*target.columns))
 
 
 def lookback_cutoff(log: DataFrame, lookback_days: int = 7) -> Column:
@@ -55,7 +55,7 @@ def lookback_cutoff(log: DataFrame, lookback_days: int = 7) -> Column:
 
     A scalar subquery: Spark evaluates it once and uses it as a constant.
     """
-    mark = F.coalesce(log.agg(F.max("changed_at")).scalar(), EMPTY_LOG_MARK)
+    mark = F.coalesce(log.agg(F.max("changed_at")).scalar(), empty_log_mark())
     return mark - F.expr(f"INTERVAL {int(lookback_days)} DAYS")
 
 
@@ -106,7 +106,7 @@ def lookback_refresh(prior_snapshot: DataFrame, prior_log: DataFrame, updates: D
     touched = history.join(nv.select(key).distinct(), key, "left_semi")
     events = field_changes(touched, key=key)
 
-    mark = F.coalesce(prior_log.agg(F.max("changed_at")).scalar(), EMPTY_LOG_MARK)
+    mark = F.coalesce(prior_log.agg(F.max("changed_at")).scalar(), empty_log_mark())
     per_batch_events = (events.join(nv.select("status_version_id", "batch_id"), "status_version_id")
                         .groupBy("batch_id").agg(F.max("changed_at").alias("__y")))
     batches = nv.select("batch_id").distinct().join(per_batch_events, "batch_id", "left")
@@ -135,8 +135,8 @@ def late_captured_keys(updates: DataFrame, lookback_days: int = 7, key: str = "u
 
 def backfill_changes(log: DataFrame, full: DataFrame, keys: DataFrame) -> DataFrame:
     """Replace the events of ``keys`` in ``log`` with those of a full refresh."""
-    return (log.join(keys, "well_id", "left_anti")
-            .unionByName(full.join(keys, "well_id", "left_semi")))
+    return (log.join(keys, "well_id", "left_anti").select(*log.columns)
+            .unionByName(full.join(keys, "well_id", "left_semi").select(*log.columns)))
 
 
 def compare_logs(full: DataFrame, log: DataFrame, keys: Sequence[str] = CHANGE_LOG_KEY) -> DataFrame:

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions import MAX_DATE, MAX_TS, midnight, norm
+from strata.functions import max_date, max_ts, midnight, norm
 
 ALIGNMENT_COLUMNS = [
     "well_id", "snapshot_lifecycle", "snapshot_valid_from", "snapshot_valid_to",
@@ -82,8 +82,8 @@ def period_coverage(native: DataFrame, periods: DataFrame) -> DataFrame:
         norm("lifecycle").alias("__pn"))
     start, end = midnight(v["native_effective_date"]), midnight(v["native_expiry_date"])
     cond = ((v["well_id"] == p["__pw"]) & (v["__vn"] == p["__pn"])
-            & (start < F.coalesce(p["snapshot_valid_to"], MAX_TS))
-            & (p["snapshot_valid_from"] < F.coalesce(end, MAX_TS)))
+            & (start < F.coalesce(p["snapshot_valid_to"], max_ts()))
+            & (p["snapshot_valid_from"] < F.coalesce(end, max_ts())))
     j = v.join(p, cond, "left")
     first_c = F.col("first_snapshot_observed_at")
     status = (
@@ -91,8 +91,8 @@ def period_coverage(native: DataFrame, periods: DataFrame) -> DataFrame:
                & (midnight("native_expiry_date") <= first_c), F.lit("BEFORE_SNAPSHOT_OBSERVATION"))
          .when(F.col("__pw").isNull(), F.lit("MISSED_WITHIN_SNAPSHOT_WINDOW"))
          .when((F.col("snapshot_valid_from") <= F.greatest(midnight("native_effective_date"), first_c))
-               & (F.coalesce("snapshot_valid_to", MAX_TS)
-                  >= F.coalesce(midnight("native_expiry_date"), MAX_TS)),
+               & (F.coalesce("snapshot_valid_to", max_ts())
+                  >= F.coalesce(midnight("native_expiry_date"), max_ts())),
                F.lit("OBSERVED_WITHIN_SNAPSHOT_WINDOW"))
          .otherwise(F.lit("PARTIALLY_OBSERVED_WITHIN_SNAPSHOT_WINDOW")))
     return j.withColumn("coverage_status", status).select(*COVERAGE_COLUMNS)
@@ -104,8 +104,8 @@ def period_fidelity(coverage: DataFrame) -> DataFrame:
     start_ok = F.coalesce(
         matched & (F.to_date("snapshot_valid_from") == F.col("native_effective_date")), F.lit(False))
     end_ok = F.coalesce(
-        matched & (F.coalesce(F.to_date("snapshot_valid_to"), MAX_DATE)
-                   == F.coalesce(F.col("native_expiry_date"), MAX_DATE)), F.lit(False))
+        matched & (F.coalesce(F.to_date("snapshot_valid_to"), max_date())
+                   == F.coalesce(F.col("native_expiry_date"), max_date())), F.lit(False))
     status = (
         F.when(F.col("native_expiry_date").isNotNull()
                & (midnight("native_expiry_date") <= F.col("first_snapshot_observed_at")),

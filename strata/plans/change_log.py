@@ -8,6 +8,12 @@ from pyspark.sql import functions as F
 from strata.functions import norm
 from strata.operators import changes
 from strata.plans.context import JobContext
+from strata.plans.model_sql import (
+    CHANGE_LOG_CTE,
+    NORM,
+    PRIOR_CHANGE_LOG_CTE,
+    with_ctes,
+)
 
 LOG_TABLE = "well_status_change_log"
 
@@ -96,3 +102,40 @@ def lookback_missed_events(spark: SparkSession, source_dir: str) -> DataFrame:
     """What the lookback cost: the maintained log against a full refresh."""
     m = JobContext(spark, source_dir).models
     return changes.compare_logs(m.change_log_full, m.lookback_log)
+
+
+# -- reference SQL (DuckDB) of the jobs above ------------------------------------------
+
+CHANGE_LOG_SQL = with_ctes(CHANGE_LOG_CTE, "SELECT * FROM change_log")
+_LOOKBACK_CTES = CHANGE_LOG_CTE + "," + PRIOR_CHANGE_LOG_CTE + """,
+cut AS (SELECT coalesce(max(changed_at), TIMESTAMP '1900-01-01') - INTERVAL 7 DAY AS cutoff
+        FROM prior_change_log)"""
+INCREMENTAL_LOG_SQL = with_ctes(_LOOKBACK_CTES, """,
+affected AS (SELECT DISTINCT well_id FROM history, cut WHERE valid_from > cutoff),
+e AS (SELECT * FROM change_log WHERE well_id IN (SELECT well_id FROM affected))
+SELECT * FROM e
+UNION ALL
+SELECT * FROM prior_change_log p
+WHERE NOT EXISTS (SELECT 1 FROM e WHERE e.status_version_id = p.status_version_id
+                                    AND e.changed_field = p.changed_field)""")
+AFFECTED_WELLS_SQL = with_ctes(_LOOKBACK_CTES, """
+SELECT h.well_id, any_value(cutoff) AS cutoff,
+       count(*) FILTER (WHERE h.valid_from > cutoff) AS new_version_count,
+       min(h.valid_from) FILTER (WHERE h.valid_from > cutoff) AS first_new_valid_from,
+       count(*) AS total_version_count
+FROM history h, cut
+GROUP BY h.well_id
+HAVING count(*) FILTER (WHERE h.valid_from > cutoff) > 0""")
+RECENT_CHANGES_SQL = with_ctes(CHANGE_LOG_CTE, """
+SELECT * FROM change_log
+WHERE changed_at >= TIMESTAMP '2024-12-01' AND changed_at < TIMESTAMP '2025-01-01'""")
+MONTHLY_SUMMARY_SQL = with_ctes(CHANGE_LOG_CTE, """
+SELECT CAST(date_trunc('month', changed_at) AS DATE) AS change_month, changed_field,
+       change_type, count(*) AS change_count, count(DISTINCT well_id) AS well_count
+FROM change_log GROUP BY 1, 2, 3""")
+TRANSITION_COUNTS_SQL = with_ctes(CHANGE_LOG_CTE, f"""
+SELECT {NORM.format('old_value')} AS from_lifecycle, {NORM.format('new_value')} AS to_lifecycle,
+       count(*) AS transition_count, count(DISTINCT well_id) AS well_count
+FROM change_log
+WHERE changed_field = 'lifecycle' AND change_type = 'VALUE_CHANGE'
+GROUP BY 1, 2""")

@@ -9,7 +9,18 @@ from pyspark.sql import functions as F
 from strata.functions import norm
 from strata.operators import checks
 from strata.plans.context import JobContext
+from strata.plans.model_sql import (
+    CURRENT_STATUS_CTE,
+    DIM_CTE,
+    NORM,
+    REPORT_CTE,
+    STAGED_NATIVE_CTE,
+    STAGED_STATUS_CTE,
+    STAGED_WELL_CTE,
+    with_ctes,
+)
 from strata.plans.quality import source_checks
+from strata.plans.wells import current_report
 from strata.sources.tables import broadcast_if_small, publish_view
 
 REPORT_VIEW = "well_reporting_current"
@@ -76,7 +87,6 @@ def current_state_report(spark: SparkSession, source_dir: str) -> DataFrame:
     current = ctx.write(m.well_current_status, "well_current_status")
     for name, df in source_checks(m).items():
         ctx.write(df, name)
-    from strata.plans.wells import current_report
     return publish_view(current_report(dim, current), REPORT_VIEW)
 
 
@@ -112,3 +122,36 @@ def unmapped_jv_contracts(spark: SparkSession, source_dir: str) -> DataFrame:
     j = missing.join(candidates, norm(missing["jv_contract_name"]) == candidates["__n"], "left")
     return j.groupBy("jv_contract_name", "well_count").agg(F.min("__c").alias("candidate_name")) \
             .select("jv_contract_name", "well_count", "candidate_name")
+
+
+# -- reference SQL (DuckDB) of the jobs above ------------------------------------------
+
+STAGED_WELL_SQL = with_ctes(STAGED_WELL_CTE, "SELECT * FROM staged_well")
+STAGED_STATUS_SQL = with_ctes(STAGED_STATUS_CTE, "SELECT * FROM staged_status")
+STAGED_NATIVE_SQL = with_ctes(STAGED_NATIVE_CTE, "SELECT * FROM staged_native")
+JV_INTEREST_SQL = "SELECT jv_contract_name, interest_pct FROM jv_interest"
+DIM_WELL_SQL = with_ctes(DIM_CTE, "SELECT * FROM dim_well")
+WELL_CURRENT_STATUS_SQL = with_ctes(STAGED_WELL_CTE + "," + CURRENT_STATUS_CTE,
+                                    "SELECT * FROM well_current_status")
+REPORT_SQL = with_ctes(REPORT_CTE, "SELECT * FROM well_reporting_current")
+STATUS_BY_BASIN_SQL = with_ctes(REPORT_CTE, f"""
+SELECT basin, {NORM.format('lifecycle')} AS lifecycle_norm, count(*) AS row_count,
+       count(DISTINCT well_id) AS well_count,
+       count(DISTINCT CASE WHEN jv_mapping_status = 'MAPPED' THEN well_id END)
+         AS mapped_well_count
+FROM well_reporting_current GROUP BY 1, 2""")
+NET_INTEREST_SQL = with_ctes(REPORT_CTE, f"""
+SELECT jv_contract_name, {NORM.format('lifecycle')} AS lifecycle_norm, count(*) AS row_count,
+       count(DISTINCT well_id) AS well_count,
+       sum(coalesce(CAST(interest_pct AS DOUBLE), 0) / 100.0) AS net_well_count
+FROM well_reporting_current GROUP BY 1, 2""")
+UNMAPPED_CONTRACTS_SQL = with_ctes(STAGED_WELL_CTE, f"""
+SELECT w.jv_contract_name, count(*) AS well_count,
+       (SELECT min(j.jv_contract_name) FROM jv_interest j
+        WHERE {NORM.format('j.jv_contract_name')} = {NORM.format('w.jv_contract_name')})
+         AS candidate_name
+FROM staged_well w
+WHERE w.jv_contract_name IS NOT NULL
+  AND w.jv_contract_name NOT IN (SELECT jv_contract_name FROM jv_interest
+                                 WHERE jv_contract_name IS NOT NULL)
+GROUP BY w.jv_contract_name""")

@@ -12,6 +12,14 @@ from strata.operators.history import state_as_of
 from strata.operators.intervals import midnights
 from strata.operators.sequence import neighbour, time_bucket
 from strata.plans.context import JobContext
+from strata.plans.model_sql import (
+    HISTORY_CTE,
+    NORM,
+    PERIODS_CTE,
+    SNAPSHOT_CTE,
+    STAGED_WELL_CTE,
+    with_ctes,
+)
 from strata.schemas import RAW_FACETS, SNAPSHOT_COLUMNS
 
 
@@ -226,3 +234,123 @@ def flapping_wells(spark: SparkSession, source_dir: str) -> DataFrame:
                      & (seconds_between(F.col("r2_valid_from"), F.col("valid_from")) <= 86400))
     return flaps.groupBy("well_id").agg(F.count(F.lit(1)).alias("flap_count"),
                                         F.max("valid_from").alias("last_flap_at"))
+
+
+# -- reference SQL (DuckDB) of the jobs above ------------------------------------------
+
+SNAPSHOT_SQL = with_ctes(SNAPSHOT_CTE, "SELECT * FROM snapshot")
+STATUS_HISTORY_SQL = with_ctes(HISTORY_CTE, "SELECT * FROM history")
+LIFECYCLE_PERIODS_SQL = with_ctes(PERIODS_CTE, "SELECT * FROM periods")
+QUARANTINE_SQL = """
+SELECT change_seq, batch_id, captured_at, uwi, last_updated_at,
+       CASE WHEN uwi IS NULL THEN 'NULL_UWI'
+            WHEN last_updated_at IS NULL THEN 'NULL_UPDATED_AT'
+            WHEN uwi NOT IN (SELECT uwi FROM well WHERE uwi IS NOT NULL) THEN 'UNKNOWN_WELL'
+            WHEN captured_at < last_updated_at THEN 'CAPTURED_BEFORE_UPDATE' END AS reason
+FROM well_status_feed
+WHERE uwi IS NULL OR last_updated_at IS NULL
+   OR uwi NOT IN (SELECT uwi FROM well WHERE uwi IS NOT NULL)
+   OR captured_at < last_updated_at"""
+DEDUPED_FEED_SQL = "SELECT DISTINCT * FROM well_status_feed"
+IGNORED_UPDATES_SQL = with_ctes(SNAPSHOT_CTE, """
+SELECT change_seq, uwi, last_updated_at, captured_at,
+       greatest(coalesce(run_max, TIMESTAMP '0001-01-01'),
+                coalesce(pmax, TIMESTAMP '0001-01-01')) AS high_water,
+       CASE WHEN last_updated_at = greatest(coalesce(run_max, TIMESTAMP '0001-01-01'),
+                                            coalesce(pmax, TIMESTAMP '0001-01-01'))
+            THEN 'SAME_TIME' ELSE 'OLDER' END AS reason,
+       (epoch_us(captured_at) - epoch_us(last_updated_at)) / 1e6 AS capture_delay_seconds
+FROM feed_ordered
+WHERE last_updated_at <= greatest(coalesce(run_max, TIMESTAMP '0001-01-01'),
+                                  coalesce(pmax, TIMESTAMP '0001-01-01'))""")
+STATUS_AS_OF_SQL = with_ctes(HISTORY_CTE, """
+SELECT well_id, status_version_id, lifecycle, business_intention, outcome, play_type,
+       well_role, well_condition, product_type, product_significance, valid_from, valid_to
+FROM history
+WHERE valid_from <= TIMESTAMP '2024-07-01 00:00:00'
+  AND (valid_to IS NULL OR valid_to > TIMESTAMP '2024-07-01 00:00:00')""")
+EXTRACT_APPLIED_SQL = with_ctes(SNAPSHOT_CTE, """,
+ex_counts AS (SELECT uwi, count(*) AS n FROM well_status WHERE uwi IS NOT NULL GROUP BY uwi),
+ex_ok AS (SELECT w.* FROM well_status w JOIN ex_counts c ON w.uwi = c.uwi
+          WHERE c.n = 1 AND w.last_updated_at IS NOT NULL),
+snap_max AS (SELECT uwi, max(last_updated_at) AS m FROM snapshot GROUP BY uwi),
+ex_new AS (SELECT e.* FROM ex_ok e LEFT JOIN snap_max s ON e.uwi = s.uwi
+           WHERE s.m IS NULL OR e.last_updated_at > s.m)
+SELECT s.snapshot_version_id, s.well_status_id, s.uwi, s.lifecycle, s.business_intention,
+       s.outcome, s.play_type, s.role, s.condition, s.product_type, s.product_significance,
+       s.last_updated_at, s.valid_from,
+       CASE WHEN s.valid_to IS NULL AND n.uwi IS NOT NULL THEN n.last_updated_at
+            ELSE s.valid_to END AS valid_to
+FROM snapshot s LEFT JOIN ex_new n ON s.uwi = n.uwi
+UNION ALL
+SELECT md5(uwi || '|' || strftime(last_updated_at, '%Y-%m-%d %H:%M:%S.%f')), well_status_id,
+       uwi, lifecycle, business_intention, outcome, play_type, role, condition, product_type,
+       product_significance, last_updated_at, last_updated_at, NULL
+FROM ex_new""")
+TOP_CHANGING_SQL = with_ctes(HISTORY_CTE, """
+SELECT CAST(row_number() OVER (ORDER BY version_count DESC, well_id) AS INTEGER) AS rank_no,
+       well_id, version_count
+FROM (SELECT well_id, count(*) AS version_count FROM history
+      WHERE valid_from >= TIMESTAMP '2024-01-01' AND valid_from < TIMESTAMP '2025-01-01'
+      GROUP BY well_id)
+ORDER BY version_count DESC, well_id LIMIT 20""")
+CENSUS_SQL = with_ctes(HISTORY_CTE, f""",
+days AS (SELECT CAST(d AS DATE) AS census_date
+         FROM generate_series(DATE '2024-01-01', DATE '2024-12-31', INTERVAL 1 DAY) t(d))
+SELECT census_date, {NORM.format('h.lifecycle')} AS lifecycle_norm,
+       count(DISTINCT h.well_id) AS well_count
+FROM days JOIN history h
+  ON h.valid_from <= CAST(census_date AS TIMESTAMP)
+ AND (h.valid_to IS NULL OR h.valid_to > CAST(census_date AS TIMESTAMP))
+GROUP BY 1, 2""")
+TIME_IN_STATUS_SQL = with_ctes(PERIODS_CTE, f"""
+SELECT well_id, {NORM.format('lifecycle')} AS lifecycle_norm, count(*) AS period_count,
+       sum((epoch_us(coalesce(snapshot_valid_to, TIMESTAMP '2025-01-01'))
+            - epoch_us(snapshot_valid_from)) / 1e6) AS total_seconds
+FROM periods GROUP BY 1, 2""")
+DELAY_PROFILE_SQL = """
+SELECT CAST(captured_at AS DATE) AS capture_date, count(*) AS row_count,
+       count(*) FILTER (WHERE delay > 3600) AS delayed_1h_count,
+       count(*) FILTER (WHERE delay > 604800) AS delayed_7d_count,
+       count(*) FILTER (WHERE delay < 0) AS negative_count,
+       max(delay) AS max_delay_seconds
+FROM (SELECT DISTINCT change_seq, captured_at,
+             (epoch_us(captured_at) - epoch_us(last_updated_at)) / 1e6 AS delay
+      FROM well_status_feed WHERE last_updated_at IS NOT NULL)
+GROUP BY 1"""
+VALUE_VARIANTS_SQL = "WITH long AS (\n" + "\n  UNION ALL\n".join(
+    f"  SELECT '{c}' AS column_name, {c} AS raw_value FROM well_status_feed"
+    for c in RAW_FACETS) + f"""),
+counted AS (SELECT column_name, raw_value, count(*) AS row_count FROM long
+            WHERE raw_value IS NOT NULL GROUP BY 1, 2)
+SELECT column_name, raw_value, {NORM.format('raw_value')} AS norm_value, row_count,
+       count(*) OVER (PARTITION BY column_name, {NORM.format('raw_value')}) AS variant_count
+FROM counted"""
+ACTIVITY_BY_BASIN_SQL = with_ctes(HISTORY_CTE + "," + STAGED_WELL_CTE, """,
+latest AS (
+  SELECT well_id, basin FROM (
+    SELECT well_id, basin, row_number() OVER (PARTITION BY well_id
+      ORDER BY source_last_updated_at DESC NULLS LAST, basin ASC NULLS LAST) AS r
+    FROM staged_well WHERE well_id IS NOT NULL) WHERE r = 1)
+SELECT CAST(date_trunc('month', h.valid_from) AS DATE) AS activity_month, l.basin,
+       count(*) AS version_count, count(DISTINCT h.well_id) AS well_count
+FROM history h LEFT JOIN latest l ON h.well_id = l.well_id
+WHERE year(h.valid_from) = 2024
+GROUP BY 1, 2""")
+FLAPPING_SQL = with_ctes(HISTORY_CTE, f""",
+cond AS (
+  SELECT well_id, valid_from, status_version_id, {NORM.format('well_condition')} AS c,
+         lag(status_version_id) OVER w AS prev_id, lag({NORM.format('well_condition')}) OVER w
+           AS prev_c
+  FROM history WINDOW w AS (PARTITION BY well_id ORDER BY valid_from, status_version_id)),
+runs AS (SELECT * FROM cond WHERE prev_id IS NULL OR c IS DISTINCT FROM prev_c),
+triples AS (
+  SELECT well_id, valid_from AS start3, c AS c3,
+         lag(valid_from, 1) OVER w AS start2, lag(c, 2) OVER w AS c1,
+         lag(status_version_id, 2) OVER w AS id1
+  FROM runs WINDOW w AS (PARTITION BY well_id ORDER BY valid_from, status_version_id))
+SELECT well_id, count(*) AS flap_count, max(start3) AS last_flap_at
+FROM triples
+WHERE id1 IS NOT NULL AND c1 IS NOT DISTINCT FROM c3
+  AND epoch_us(start3) - epoch_us(start2) <= 86400000000
+GROUP BY well_id""")

@@ -5,11 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions import MAX_DATE, MAX_TS, norm
+from strata.functions import max_date, max_ts, norm
 from strata.operators import checks
 from strata.operators.intervals import month_bin, overlapping_pairs, year_bin
 from strata.operators.sequence import neighbour, time_bucket
 from strata.plans.context import JobContext
+from strata.plans.model_sql import (
+    CURRENT_STATUS_CTE,
+    DIM_CTE,
+    FACETS as SQL_FACETS,
+    HISTORY_CTE,
+    MAX_DATE as SQL_MAX_DATE,
+    MAX_TS as SQL_MAX_TS,
+    NATIVE_LIFECYCLE_CTE,
+    NORM,
+    PERIODS_CTE,
+    RECONCILE_CTE,
+    STAGED_NATIVE_CTE,
+    STAGED_STATUS_CTE,
+    with_ctes,
+)
 from strata.plans.models import WellModels
 from strata.schemas import ACCEPTED_ACTIVE_IND, ACCEPTED_STATUS_TYPES, FACETS
 
@@ -61,7 +76,7 @@ def source_checks(m: WellModels) -> dict[str, DataFrame]:
 
 def history_overlaps(h: DataFrame) -> DataFrame:
     pairs = overlapping_pairs(h, "well_id", "valid_from", "valid_to", "status_version_id",
-                              ["valid_from", "valid_to"], MAX_TS, time_bucket("valid_from"),
+                              ["valid_from", "valid_to"], max_ts(), time_bucket("valid_from"),
                               month_bin)
     return pairs.select(
         "well_id", F.col("status_version_id_a").alias("version_a"),
@@ -73,7 +88,7 @@ def history_overlaps(h: DataFrame) -> DataFrame:
 def period_overlaps(p: DataFrame) -> DataFrame:
     pairs = overlapping_pairs(p, "well_id", "snapshot_valid_from", "snapshot_valid_to",
                               "starting_status_version_id",
-                              ["lifecycle", "snapshot_valid_from", "snapshot_valid_to"], MAX_TS,
+                              ["lifecycle", "snapshot_valid_from", "snapshot_valid_to"], max_ts(),
                               time_bucket("snapshot_valid_from"), month_bin)
     return pairs.select(
         "well_id", F.col("starting_status_version_id_a").alias("version_a"),
@@ -86,7 +101,7 @@ def period_overlaps(p: DataFrame) -> DataFrame:
 
 def native_overlaps(v: DataFrame) -> DataFrame:
     pairs = overlapping_pairs(v, "well_id", "effective_date", "expiry_date", "status_id",
-                              ["lifecycle", "effective_date", "expiry_date"], MAX_DATE,
+                              ["lifecycle", "effective_date", "expiry_date"], max_date(),
                               F.trunc("effective_date", "year"), year_bin)
     return pairs.select(
         "well_id", "status_id_a", "lifecycle_a", "effective_date_a", "expiry_date_a",
@@ -256,3 +271,120 @@ def data_quality_suite(spark: SparkSession, source_dir: str) -> DataFrame:
     stored = {name: ctx.write(df, "dq_" + name) for name, df in all_checks(ctx.models).items()}
     return checks.violation_summary(stored)
 
+
+
+# -- reference SQL (DuckDB) of the checks above ------------------------------------------
+
+
+def _nulls(table: str, column: str, where: str = "true") -> str:
+    return (f"SELECT '{table}' AS table_name, '{column}' AS column_name, "
+            f"count(*) FILTER (WHERE {column} IS NULL AND {where}) AS null_count FROM {table}")
+
+
+SOURCE_NOT_NULL_SQL = "SELECT * FROM (\n" + "\nUNION ALL\n".join([
+    _nulls("well", "uwi"),
+    *[_nulls("well_status", c) for c in ("well_status_id", "uwi", "last_updated_at")],
+    *[_nulls("well_status_native", c) for c in (
+        "status_id", "uwi", "source", "status_type", "status", "effective_date",
+        "row_changed_date")],
+    _nulls("well_status_native", "row_created_date",
+           "upper(trim(status_type, ' ')) = 'LIFECYCLE'"),
+]) + "\n) WHERE null_count > 0"
+
+
+def _repeats(table: str, column: str) -> str:
+    return (f"SELECT '{table}' AS table_name, '{column}' AS column_name, "
+            f"CAST({column} AS VARCHAR) AS value, count(*) AS record_count FROM {table} "
+            f"WHERE {column} IS NOT NULL GROUP BY {column} HAVING count(*) > 1")
+
+
+SOURCE_UNIQUE_SQL = "\nUNION ALL\n".join([
+    _repeats("well", "uwi"), _repeats("well_status", "uwi"),
+    _repeats("well_status", "well_status_id"), _repeats("well_status_native", "status_id")])
+ACCEPTED_VALUES_SQL = with_ctes(STAGED_NATIVE_CTE, """
+SELECT 'status_type' AS column_name, status_type AS value, count(*) AS record_count
+FROM staged_native
+WHERE status_type IS NOT NULL AND status_type NOT IN ('LIFECYCLE', 'CONDITION', 'PRODUCT_TYPE')
+GROUP BY status_type
+UNION ALL
+SELECT 'active_ind', active_ind, count(*) FROM staged_native
+WHERE active_ind IS NOT NULL AND active_ind NOT IN ('Y', 'N') GROUP BY active_ind""")
+SOURCE_REFERENCES_SQL = """
+SELECT 'well_status' AS table_name, uwi AS well_id, count(*) AS record_count
+FROM well_status
+WHERE uwi IS NOT NULL AND uwi NOT IN (SELECT uwi FROM well WHERE uwi IS NOT NULL)
+GROUP BY uwi
+UNION ALL
+SELECT 'well_status_native', uwi, count(*) FROM well_status_native
+WHERE uwi IS NOT NULL AND uwi NOT IN (SELECT uwi FROM well WHERE uwi IS NOT NULL)
+GROUP BY uwi"""
+ONE_CURRENT_SQL = with_ctes(HISTORY_CTE, """
+SELECT well_id, count(*) AS current_status_count FROM history WHERE is_current
+GROUP BY well_id HAVING count(*) > 1""")
+HISTORY_OVERLAP_SQL = with_ctes(HISTORY_CTE, f"""
+SELECT a.well_id, a.status_version_id AS version_a, a.valid_from AS a_valid_from,
+       a.valid_to AS a_valid_to, b.status_version_id AS version_b,
+       b.valid_from AS b_valid_from, b.valid_to AS b_valid_to
+FROM history a JOIN history b
+  ON a.well_id = b.well_id AND a.status_version_id < b.status_version_id
+ AND a.valid_from < coalesce(b.valid_to, {SQL_MAX_TS})
+ AND b.valid_from < coalesce(a.valid_to, {SQL_MAX_TS})""")
+NATIVE_OVERLAP_SQL = with_ctes(NATIVE_LIFECYCLE_CTE, f"""
+SELECT a.well_id, a.status_id AS status_id_a, a.lifecycle AS lifecycle_a,
+       a.effective_date AS effective_date_a, a.expiry_date AS expiry_date_a,
+       b.status_id AS status_id_b, b.lifecycle AS lifecycle_b,
+       b.effective_date AS effective_date_b, b.expiry_date AS expiry_date_b
+FROM native_lifecycle a JOIN native_lifecycle b
+  ON a.well_id = b.well_id AND a.status_id < b.status_id
+ AND a.effective_date < coalesce(b.expiry_date, {SQL_MAX_DATE})
+ AND b.effective_date < coalesce(a.expiry_date, {SQL_MAX_DATE})""")
+PERIOD_OVERLAP_SQL = with_ctes(PERIODS_CTE, f"""
+SELECT a.well_id, a.starting_status_version_id AS version_a, a.lifecycle AS lifecycle_a,
+       a.snapshot_valid_from AS a_valid_from, a.snapshot_valid_to AS a_valid_to,
+       b.starting_status_version_id AS version_b, b.lifecycle AS lifecycle_b,
+       b.snapshot_valid_from AS b_valid_from, b.snapshot_valid_to AS b_valid_to
+FROM periods a JOIN periods b
+  ON a.well_id = b.well_id AND a.starting_status_version_id < b.starting_status_version_id
+ AND a.snapshot_valid_from < coalesce(b.snapshot_valid_to, {SQL_MAX_TS})
+ AND b.snapshot_valid_from < coalesce(a.snapshot_valid_to, {SQL_MAX_TS})""")
+NATIVE_DATE_RANGE_SQL = with_ctes(NATIVE_LIFECYCLE_CTE, """
+SELECT * FROM native_lifecycle WHERE expiry_date IS NOT NULL AND expiry_date < effective_date""")
+MAPPING_CONSISTENCY_SQL = with_ctes(DIM_CTE, """
+SELECT * FROM dim_well
+WHERE (jv_mapping_status = 'MAPPED' AND interest_pct IS NULL)
+   OR (jv_mapping_status = 'UNMAPPED' AND interest_pct IS NOT NULL)""")
+COVERAGE_GRAIN_SQL = with_ctes(RECONCILE_CTE, """
+SELECT 'coverage' AS result_name, native_status_id, count(*) AS record_count FROM coverage
+WHERE native_status_id IS NOT NULL GROUP BY native_status_id HAVING count(*) > 1
+UNION ALL
+SELECT 'fidelity', native_status_id, count(*) FROM fidelity
+WHERE native_status_id IS NOT NULL GROUP BY native_status_id HAVING count(*) > 1""")
+_DIFFERING = " + ".join(f"CASE WHEN s.{f} IS DISTINCT FROM o.{f} THEN 1 ELSE 0 END"
+                        for f in SQL_FACETS)
+CURRENT_VS_HISTORY_SQL = with_ctes(HISTORY_CTE + "," + STAGED_STATUS_CTE, f"""
+SELECT coalesce(s.well_id, o.well_id) AS well_id, s.well_status_id,
+       s.source_last_updated_at AS current_updated_at, o.status_version_id,
+       o.source_last_updated_at AS observed_updated_at,
+       CAST(CASE WHEN s.well_status_id IS NOT NULL OR s.well_id IS NOT NULL
+                      OR s.source_last_updated_at IS NOT NULL THEN
+                 CASE WHEN o.status_version_id IS NOT NULL THEN {_DIFFERING} END
+            END AS INTEGER) AS differing_fields
+FROM (SELECT *, true AS present FROM staged_status) s
+FULL OUTER JOIN (SELECT *, true AS present FROM history WHERE is_current) o
+  ON s.well_id = o.well_id
+WHERE s.present IS NULL OR o.present IS NULL OR ({_DIFFERING}) > 0""")
+HISTORY_CONTINUITY_SQL = with_ctes(HISTORY_CTE, """
+SELECT well_id, status_version_id, valid_to, next_status_version_id, next_valid_from FROM (
+  SELECT well_id, status_version_id, valid_to,
+         lead(status_version_id) OVER w AS next_status_version_id,
+         lead(valid_from) OVER w AS next_valid_from
+  FROM history WINDOW w AS (PARTITION BY well_id ORDER BY valid_from, status_version_id))
+WHERE next_status_version_id IS NOT NULL AND valid_to IS DISTINCT FROM next_valid_from""")
+ACTIVE_FLAG_SQL = with_ctes(STAGED_NATIVE_CTE, f"""
+SELECT status_id, well_id, status_type, effective_date, expiry_date, active_ind,
+       expected_active_ind
+FROM (SELECT *, CASE WHEN effective_date <= DATE '2025-01-01'
+                      AND (expiry_date IS NULL OR expiry_date > DATE '2025-01-01')
+                     THEN 'Y' ELSE 'N' END AS expected_active_ind
+      FROM staged_native)
+WHERE {NORM.format('active_ind')} IS NULL OR {NORM.format('active_ind')} <> expected_active_ind""")

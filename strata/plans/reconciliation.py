@@ -5,10 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions import MAX_DATE, norm
+from strata.functions import max_date, norm
 from strata.operators import checks, history
 from strata.operators.intervals import days_within, midnights, uncovered_gaps
 from strata.plans.context import JobContext
+from strata.plans.model_sql import (
+    HISTORY_CTE,
+    NATIVE_LIFECYCLE_CTE,
+    NORM,
+    RECONCILE_CTE,
+    STAGED_NATIVE_CTE,
+    with_ctes,
+)
 from strata.plans.models import WellModels
 from strata.plans.quality import coverage_grain, native_overlaps, period_overlaps
 from strata.schemas import ACCEPTED_STATUS_TYPES
@@ -132,7 +140,7 @@ def native_lifecycle_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Runs of days inside a well's business lifecycle history that nothing covers."""
     v = WellModels(spark, source_dir).native_lifecycle
     return uncovered_gaps(v, "well_id", "effective_date", "expiry_date",
-                          F.trunc("effective_date", "year"), MAX_DATE)
+                          F.trunc("effective_date", "year"), max_date())
 
 
 def daily_lifecycle_agreement(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -166,3 +174,110 @@ def daily_lifecycle_agreement(spark: SparkSession, source_dir: str) -> DataFrame
                           F.coalesce("observed_wells", F.lit(0)).alias("observed_wells"),
                           F.coalesce("compared_wells", F.lit(0)).alias("compared_wells"),
                           F.coalesce("agreeing_wells", F.lit(0)).alias("agreeing_wells"))
+
+
+# -- reference SQL (DuckDB) of the jobs above ------------------------------------------
+
+NATIVE_LIFECYCLE_SQL = with_ctes(NATIVE_LIFECYCLE_CTE, "SELECT * FROM native_lifecycle")
+NATIVE_CONDITION_SQL = with_ctes(STAGED_NATIVE_CTE, """
+SELECT status_id, well_id, source_system, status_value, effective_date, expiry_date,
+       active_ind, row_changed_at
+FROM staged_native WHERE status_type = 'CONDITION'""")
+_RESOLVED_CTE = STAGED_NATIVE_CTE + """,
+candidates AS (
+  SELECT n.*, count(*) OVER (PARTITION BY well_id, status_type) AS current_record_count,
+         row_number() OVER (PARTITION BY well_id, status_type
+           ORDER BY effective_date DESC, row_changed_at DESC NULLS FIRST,
+                    status_id DESC NULLS FIRST) AS rn
+  FROM staged_native n
+  WHERE effective_date <= DATE '2025-01-01'
+    AND (expiry_date IS NULL OR expiry_date > DATE '2025-01-01')),
+resolved AS (
+  SELECT status_id, well_id, source_system, status_type, status_value, effective_date,
+         expiry_date, active_ind, remark, row_created_by, row_created_at, row_changed_by,
+         row_changed_at, current_record_count,
+         CASE WHEN current_record_count = 1 THEN 'RESOLVED'
+              ELSE 'MULTIPLE_CURRENT_RECORDS' END AS current_resolution_status
+  FROM candidates WHERE rn = 1)"""
+RESOLVED_NATIVE_SQL = with_ctes(_RESOLVED_CTE, "SELECT * FROM resolved")
+NATIVE_WIDE_SQL = with_ctes(_RESOLVED_CTE, """
+SELECT well_id,
+       max(CASE WHEN status_type = 'LIFECYCLE' THEN status_value END) AS lifecycle,
+       max(CASE WHEN status_type = 'LIFECYCLE' THEN current_resolution_status END)
+         AS lifecycle_resolution,
+       max(CASE WHEN status_type = 'CONDITION' THEN status_value END) AS condition,
+       max(CASE WHEN status_type = 'CONDITION' THEN current_resolution_status END)
+         AS condition_resolution,
+       max(CASE WHEN status_type = 'PRODUCT_TYPE' THEN status_value END) AS product_type,
+       max(CASE WHEN status_type = 'PRODUCT_TYPE' THEN current_resolution_status END)
+         AS product_type_resolution
+FROM resolved WHERE status_type IN ('LIFECYCLE', 'CONDITION', 'PRODUCT_TYPE')
+GROUP BY well_id""")
+ALIGNMENT_SQL = with_ctes(RECONCILE_CTE, "SELECT * FROM alignment")
+COVERAGE_SQL = with_ctes(RECONCILE_CTE, "SELECT * FROM coverage")
+FIDELITY_SQL = with_ctes(RECONCILE_CTE, "SELECT * FROM fidelity")
+RECONCILIATION_SUMMARY_SQL = with_ctes(RECONCILE_CTE, """
+SELECT 'alignment' AS result_name, alignment_status AS status, count(*) AS row_count,
+       count(DISTINCT native_status_id) AS native_status_count FROM alignment GROUP BY 2
+UNION ALL
+SELECT 'coverage', coverage_status, count(*), count(DISTINCT native_status_id)
+FROM coverage GROUP BY 2
+UNION ALL
+SELECT 'fidelity', reconstruction_status, count(*), count(DISTINCT native_status_id)
+FROM fidelity GROUP BY 2""")
+NATIVE_VS_OBSERVED_SQL = with_ctes(HISTORY_CTE + "," + _RESOLVED_CTE, f"""
+SELECT coalesce(r.well_id, o.well_id) AS well_id, r.status_id AS native_status_id,
+       r.status_value AS native_lifecycle, o.status_version_id,
+       o.lifecycle AS observed_lifecycle,
+       CASE WHEN r.well_id IS NULL AND r.status_id IS NULL AND r.status_type IS NULL
+              THEN 'NO_NATIVE'
+            WHEN o.status_version_id IS NULL THEN 'NO_OBSERVED'
+            WHEN r.status_value = o.lifecycle THEN 'EXACT_MATCH'
+            WHEN {NORM.format('r.status_value')} = {NORM.format('o.lifecycle')}
+              THEN 'FORMAT_ONLY_MATCH'
+            ELSE 'VALUE_MISMATCH' END AS comparison_status
+FROM (SELECT * FROM resolved WHERE status_type = 'LIFECYCLE') r
+FULL OUTER JOIN (SELECT * FROM history WHERE is_current) o ON r.well_id = o.well_id""")
+NATIVE_GAPS_SQL = with_ctes(NATIVE_LIFECYCLE_CTE, """,
+v AS (SELECT * FROM native_lifecycle WHERE well_id IS NOT NULL AND effective_date IS NOT NULL),
+bounds AS (
+  SELECT well_id, min(effective_date) AS lo,
+         max(effective_date) FILTER (WHERE expiry_date IS NULL OR expiry_date > effective_date)
+           AS hi
+  FROM v GROUP BY well_id),
+days AS (
+  SELECT b.well_id, CAST(d AS DATE) AS d
+  FROM bounds b, generate_series(b.lo, b.hi, INTERVAL 1 DAY) t(d)
+  WHERE b.hi IS NOT NULL),
+open_days AS (
+  SELECT x.well_id, x.d FROM days x
+  WHERE NOT EXISTS (SELECT 1 FROM v WHERE v.well_id = x.well_id AND v.effective_date <= x.d
+                    AND (v.expiry_date IS NULL OR v.expiry_date > x.d))),
+islands AS (
+  SELECT well_id, d, d - CAST(row_number() OVER (PARTITION BY well_id ORDER BY d) AS INTEGER)
+           AS grp
+  FROM open_days)
+SELECT well_id, min(d) AS gap_start, CAST(max(d) + 1 AS DATE) AS gap_end,
+       CAST(max(d) + 1 - min(d) AS INTEGER) AS gap_days
+FROM islands GROUP BY well_id, grp""")
+DAILY_AGREEMENT_SQL = with_ctes(HISTORY_CTE + "," + NATIVE_LIFECYCLE_CTE, f""",
+days AS (SELECT CAST(d AS DATE) AS census_date
+         FROM generate_series(DATE '2024-01-01', DATE '2024-12-31', INTERVAL 1 DAY) t(d)),
+obs AS (
+  SELECT DISTINCT census_date, h.well_id, {NORM.format('h.lifecycle')} AS v
+  FROM days JOIN history h ON h.valid_from <= CAST(census_date AS TIMESTAMP)
+   AND (h.valid_to IS NULL OR h.valid_to > CAST(census_date AS TIMESTAMP))),
+bus AS (
+  SELECT DISTINCT census_date, n.well_id, {NORM.format('n.lifecycle')} AS v
+  FROM days JOIN native_lifecycle n ON n.effective_date <= census_date
+   AND (n.expiry_date IS NULL OR n.expiry_date > census_date))
+SELECT census_date,
+       (SELECT count(DISTINCT well_id) FROM obs o WHERE o.census_date = days.census_date)
+         AS observed_wells,
+       (SELECT count(DISTINCT o.well_id) FROM obs o JOIN bus b
+          ON o.census_date = b.census_date AND o.well_id = b.well_id
+        WHERE o.census_date = days.census_date) AS compared_wells,
+       (SELECT count(DISTINCT o.well_id) FROM obs o JOIN bus b
+          ON o.census_date = b.census_date AND o.well_id = b.well_id AND o.v = b.v
+        WHERE o.census_date = days.census_date) AS agreeing_wells
+FROM days""")
