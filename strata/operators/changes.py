@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from strata.functions import change_type, empty_log_mark
 from strata.operators.history import version_history
-from strata.operators.scd2 import replay_updates
+from strata.operators.scd2 import Replay, replay_updates
 from strata.operators.sequence import neighbour, time_bucket
 from strata.schemas import CHANGE_LOG_COLUMNS, CHANGE_LOG_KEY, FACETS
 
@@ -84,7 +84,8 @@ class LookbackStep:
 
 
 def lookback_refresh(prior_snapshot: DataFrame, prior_log: DataFrame, updates: DataFrame,
-                     lookback_days: int = 7, key: str = "well_id") -> LookbackStep:
+                     lookback_days: int = 7, key: str = "well_id",
+                     replay: Replay | None = None) -> LookbackStep:
     """Exact result of snapshotting and refreshing the log after every capture batch.
 
     Running the refresh batch by batch is inherently sequential, but it reduces
@@ -98,8 +99,11 @@ def lookback_refresh(prior_snapshot: DataFrame, prior_log: DataFrame, updates: D
     starts after the cutoff of ``b``; otherwise they wait for a later recognised
     version.  Any number of batches is therefore processed in one pass, with a
     window over one row per batch (bounded by the capture schedule).
+
+    ``replay`` may carry an already computed (for example stored) replay of
+    ``updates`` onto ``prior_snapshot``.
     """
-    replay = replay_updates(prior_snapshot, updates)
+    replay = replay if replay is not None else replay_updates(prior_snapshot, updates)
     nv = replay.new_versions.select(F.col("uwi").alias(key), F.col("snapshot_version_id")
                                     .alias("status_version_id"), F.col("valid_from"), "batch_id")
     history = version_history(replay.snapshot)

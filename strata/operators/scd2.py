@@ -77,14 +77,16 @@ def replay_updates(prior: DataFrame, updates: DataFrame, c: SnapshotColumns = DE
                                .otherwise(F.lit("NULL_UPDATED_AT"))))
 
     w = Window.partitionBy(key, b).orderBy(t, s)
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ranked = valid.select(
         *updates.columns,
         F.lag(t).over(w).alias("__prev_t"),
         F.lag(s).over(w).alias("__prev_s"),
+        F.max(t).over(whole).alias("__bmax"),
     ).withColumn("__is_copy", F.coalesce(F.col("__prev_s") == F.col(s), F.lit(False))
     ).withColumn("__time_lead", F.col("__prev_t").isNull() | (F.col("__prev_t") < F.col(t)))
 
-    per_batch = ranked.groupBy(key, b).agg(F.max(t).alias("__bmax"))
+    per_batch = ranked.where(F.col("__prev_t").isNull()).select(key, b, "__bmax")
     prior_max = prior.groupBy(key).agg(F.max(t).alias("__pmax"))
     earlier = Window.partitionBy(key).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
     carry = (per_batch.join(prior_max, key, "left")
@@ -109,11 +111,12 @@ def replay_updates(prior: DataFrame, updates: DataFrame, c: SnapshotColumns = DE
                .withColumn("reason", F.when(F.col(t) == F.col("high_water"), F.lit("SAME_TIME"))
                            .otherwise(F.lit("OLDER"))))
 
-    snapshot = _close_and_append(prior, new_versions.drop(b), c)
+    snapshot = close_and_append(prior, new_versions.drop(b), c)
     return Replay(snapshot, new_versions, ignored, quarantined)
 
 
-def _close_and_append(prior: DataFrame, new_versions: DataFrame, c: SnapshotColumns) -> DataFrame:
+def close_and_append(prior: DataFrame, new_versions: DataFrame,
+                     c: SnapshotColumns = DEFAULT) -> DataFrame:
     """Close the open prior versions of keys with new versions and add those versions.
 
     Only open prior rows (about one per key) take part in the join; closed rows,
@@ -155,4 +158,4 @@ def apply_extract(prior: DataFrame, extract: DataFrame, c: SnapshotColumns = DEF
     new_versions = new.select(version_id(key, t).alias(c.version), *payload,
                               F.col(t).alias(c.valid_from),
                               F.lit(None).cast("timestamp_ntz").alias(c.valid_to))
-    return _close_and_append(prior, new_versions, c), new_versions, quarantined
+    return close_and_append(prior, new_versions, c), new_versions, quarantined

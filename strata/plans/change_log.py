@@ -21,7 +21,7 @@ LOG_TABLE = "well_status_change_log"
 def build_change_log_full(spark: SparkSession, source_dir: str) -> DataFrame:
     """Full refresh of the change log, written as ``well_status_change_log``."""
     ctx = JobContext(spark, source_dir)
-    return ctx.write(ctx.models.change_log_full, LOG_TABLE)
+    return ctx.write(changes.field_changes(ctx.models.status_history), LOG_TABLE)
 
 
 def refresh_change_log_incremental(spark: SparkSession, source_dir: str,

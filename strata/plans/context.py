@@ -11,12 +11,18 @@ from strata.sources.store import TableStore, store_root
 
 
 class JobContext:
-    """Models of ``source_dir`` plus the versioned store they are written to."""
+    """Models of ``source_dir`` plus the versioned store they are written to.
+
+    Intermediate models that several steps of a job read (the replayed
+    versions, lifecycle periods, change logs, coverage) are staged once as
+    tables in the store, which also cuts their lineage: a lost executor then
+    costs a re-read, not a recomputation from the raw feed.
+    """
 
     def __init__(self, spark: SparkSession, source_dir: str):
         self.spark = spark
         self.source_dir = source_dir
-        self.models = WellModels(spark, source_dir)
+        self.models = WellModels(spark, source_dir, stage=self.stage)
 
     @cached_property
     def store(self) -> TableStore:
@@ -25,3 +31,7 @@ class JobContext:
     def write(self, df: DataFrame, name: str) -> DataFrame:
         """Store ``df`` as a new version of table ``name`` and return the stored rows."""
         return self.store.write(df, name)
+
+    def stage(self, df: DataFrame, name: str) -> DataFrame:
+        """Store an intermediate model for reuse within this job."""
+        return self.store.write(df, "_stage_" + name)

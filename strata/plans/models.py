@@ -8,6 +8,7 @@ pruning reach the Parquet scans.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,12 +22,22 @@ LOOKUP_BROADCAST_ROWS = 100_000
 
 
 class WellModels:
-    """Lazily built models over the raw tables in ``source_dir``."""
+    """Lazily built models over the raw tables in ``source_dir``.
 
-    def __init__(self, spark: SparkSession, source_dir: str):
+    ``stage`` (optional) materialises intermediate models that several
+    consumers read: it receives a DataFrame and a name and returns the stored
+    rows.  Without it every model stays a lazy plan.
+    """
+
+    def __init__(self, spark: SparkSession, source_dir: str,
+                 stage: Callable[[DataFrame, str], DataFrame] | None = None):
         self.spark = spark
         self.source_dir = source_dir
         self.src = Sources(spark, source_dir)
+        self._stage = stage
+
+    def _kept(self, df: DataFrame, name: str) -> DataFrame:
+        return self._stage(df, name) if self._stage is not None else df
 
     # -- staging ---------------------------------------------------------------
     @cached_property
@@ -62,7 +73,13 @@ class WellModels:
     # -- observed history -------------------------------------------------------
     @cached_property
     def replay(self) -> scd2.Replay:
-        return scd2.replay_updates(self.src.snapshot, self.src.feed)
+        """The feed replayed onto the stored snapshot; new versions are staged once."""
+        r = scd2.replay_updates(self.src.snapshot, self.src.feed)
+        if self._stage is None:
+            return r
+        new = self._kept(r.new_versions, "new_versions")
+        snapshot = scd2.close_and_append(self.src.snapshot, new.drop("batch_id"))
+        return scd2.Replay(snapshot, new, r.ignored, r.quarantined)
 
     @cached_property
     def snapshot(self) -> DataFrame:
@@ -79,12 +96,12 @@ class WellModels:
 
     @cached_property
     def lifecycle_periods(self) -> DataFrame:
-        return history.collapse_periods(self.status_history)
+        return self._kept(history.collapse_periods(self.status_history), "lifecycle_periods")
 
     # -- change log ---------------------------------------------------------------
     @cached_property
     def change_log_full(self) -> DataFrame:
-        return changes.field_changes(self.status_history)
+        return self._kept(changes.field_changes(self.status_history), "change_log_full")
 
     @cached_property
     def prior_change_log(self) -> DataFrame:
@@ -93,8 +110,9 @@ class WellModels:
     @cached_property
     def lookback_log(self) -> DataFrame:
         """The change log as maintained batch by batch with the 7-day lookback."""
-        step = changes.lookback_refresh(self.src.snapshot, self.prior_change_log, self.src.feed)
-        return step.log
+        step = changes.lookback_refresh(self.src.snapshot, self.prior_change_log, self.src.feed,
+                                        replay=self.replay)
+        return self._kept(step.log, "lookback_log")
 
     # -- business history and reconciliation --------------------------------------
     @cached_property
@@ -107,7 +125,8 @@ class WellModels:
 
     @cached_property
     def coverage(self) -> DataFrame:
-        return reconcile.period_coverage(self.native_lifecycle, self.lifecycle_periods)
+        return self._kept(reconcile.period_coverage(self.native_lifecycle, self.lifecycle_periods),
+                          "coverage")
 
     @cached_property
     def fidelity(self) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from strata.functions import norm, seconds_between
 from strata.operators import scd2
-from strata.operators.history import state_as_of
+from strata.operators.history import collapse_periods, state_as_of
 from strata.operators.intervals import midnights
 from strata.operators.sequence import neighbour, time_bucket
 from strata.plans.context import JobContext
@@ -90,7 +90,8 @@ def status_as_of(spark: SparkSession, source_dir: str,
 def build_lifecycle_periods(spark: SparkSession, source_dir: str) -> DataFrame:
     """Observed lifecycle periods, written as ``well_lifecycle_history_snapshot``."""
     ctx = JobContext(spark, source_dir)
-    return ctx.write(ctx.models.lifecycle_periods, "well_lifecycle_history_snapshot")
+    return ctx.write(collapse_periods(ctx.models.status_history),
+                     "well_lifecycle_history_snapshot")
 
 
 def snapshot_current_source(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -170,7 +170,7 @@ def all_checks(m: WellModels, change_log: DataFrame | None = None) -> dict[str,
 
 
 def _models(spark, source_dir) -> WellModels:
-    return WellModels(spark, source_dir)
+    return JobContext(spark, source_dir).models
 
 
 def check_source_not_null(spark: SparkSession, source_dir: str) -> DataFrame:

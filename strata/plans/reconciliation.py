@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions import max_date, norm
-from strata.operators import checks, history
+from strata.operators import checks, history, reconcile
 from strata.operators.intervals import days_within, midnights, uncovered_gaps
 from strata.plans.context import JobContext
 from strata.plans.model_sql import (
@@ -17,20 +17,19 @@ from strata.plans.model_sql import (
     STAGED_NATIVE_CTE,
     with_ctes,
 )
-from strata.plans.models import WellModels
 from strata.plans.quality import coverage_grain, native_overlaps, period_overlaps
 from strata.schemas import ACCEPTED_STATUS_TYPES
 
 
 def build_native_lifecycle_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lifecycle periods of the business history (status type normalised)."""
-    return WellModels(spark, source_dir).native_lifecycle
+    return JobContext(spark, source_dir).models.native_lifecycle
 
 
 def build_native_facet_history(spark: SparkSession, source_dir: str,
                                facet: str = "CONDITION") -> DataFrame:
     """Periods of one business status facet, by normalised status type."""
-    n = WellModels(spark, source_dir).staged_native
+    n = JobContext(spark, source_dir).models.staged_native
     return history.facet_history(n, facet).select(
         "status_id", "well_id", "source_system", "status_value", "effective_date",
         "expiry_date", "active_ind", "row_changed_at")
@@ -39,13 +38,13 @@ def build_native_facet_history(spark: SparkSession, source_dir: str,
 def resolve_current_native_status(spark: SparkSession, source_dir: str,
                                   as_of: str = "2025-01-01") -> DataFrame:
     """One effective business row per well and status type on ``as_of``."""
-    return history.resolve_current(WellModels(spark, source_dir).staged_native, as_of)
+    return history.resolve_current(JobContext(spark, source_dir).models.staged_native, as_of)
 
 
 def native_current_status_wide(spark: SparkSession, source_dir: str,
                                as_of: str = "2025-01-01") -> DataFrame:
     """Resolved lifecycle, condition and product type side by side per well."""
-    r = history.resolve_current(WellModels(spark, source_dir).staged_native, as_of)
+    r = history.resolve_current(JobContext(spark, source_dir).models.staged_native, as_of)
     r = r.where(F.col("status_type").isin(ACCEPTED_STATUS_TYPES))
     out = []
     for t, name in (("LIFECYCLE", "lifecycle"), ("CONDITION", "condition"),
@@ -65,7 +64,9 @@ def build_snapshot_native_alignment(spark: SparkSession, source_dir: str) -> Dat
 def build_native_snapshot_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """How much of each business lifecycle period was observed."""
     ctx = JobContext(spark, source_dir)
-    return ctx.write(ctx.models.coverage, "well_lifecycle_native_snapshot_coverage")
+    m = ctx.models
+    return ctx.write(reconcile.period_coverage(m.native_lifecycle, m.lifecycle_periods),
+                     "well_lifecycle_native_snapshot_coverage")
 
 
 def build_native_snapshot_fidelity(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -83,8 +84,8 @@ def lifecycle_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     ctx = JobContext(spark, source_dir)
     m = ctx.models
-    from strata.operators import reconcile
-    periods = ctx.write(m.lifecycle_periods, "well_lifecycle_history_snapshot")
+    periods = ctx.write(history.collapse_periods(m.status_history),
+                        "well_lifecycle_history_snapshot")
     native = m.native_lifecycle
     ctx.write(reconcile.align_periods(periods, native), "well_lifecycle_snapshot_native_alignment")
     coverage = ctx.write(reconcile.period_coverage(native, periods),
@@ -101,7 +102,7 @@ def lifecycle_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def reconciliation_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Counts of every reconciliation label in alignment, coverage and fidelity."""
-    m = WellModels(spark, source_dir)
+    m = JobContext(spark, source_dir).models
 
     def count(df, name, label):
         return df.groupBy(F.col(label).alias("status")).agg(
@@ -117,7 +118,7 @@ def reconciliation_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 def native_vs_snapshot_current(spark: SparkSession, source_dir: str,
                                as_of: str = "2025-01-01") -> DataFrame:
     """Today's resolved business lifecycle against the currently observed one."""
-    m = WellModels(spark, source_dir)
+    m = JobContext(spark, source_dir).models
     r = (history.resolve_current(m.staged_native, as_of).where(F.col("status_type") == "LIFECYCLE")
          .select(F.col("well_id").alias("__rw"), F.col("status_id").alias("native_status_id"),
                  F.col("status_value").alias("native_lifecycle"), F.lit(True).alias("__r")))
@@ -138,14 +139,14 @@ def native_vs_snapshot_current(spark: SparkSession, source_dir: str,
 
 def native_lifecycle_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Runs of days inside a well's business lifecycle history that nothing covers."""
-    v = WellModels(spark, source_dir).native_lifecycle
+    v = JobContext(spark, source_dir).models.native_lifecycle
     return uncovered_gaps(v, "well_id", "effective_date", "expiry_date",
                           F.trunc("effective_date", "year"), max_date())
 
 
 def daily_lifecycle_agreement(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per day of 2024: wells observed, wells also in business history, and agreeing wells."""
-    m = WellModels(spark, source_dir)
+    m = JobContext(spark, source_dir).models
     obs = m.status_history.select(
         "well_id", norm("lifecycle").alias("v"),
         F.explode(midnights(F.col("valid_from"), F.col("valid_to"), "2024-01-01",
