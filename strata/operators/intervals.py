@@ -104,3 +104,84 @@ def days_within(start: Column, end: Column, first_day: str, last_day: str) -> Co
                  F.lit(last_day).cast("date"))
     return F.when(start.isNotNull() & (lo <= hi), F.sequence(lo, hi)) \
             .otherwise(F.array().cast("array<date>"))
+
+
+def _bins(lo: Column, hi: Column) -> Column:
+    return F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<int>"))
+
+
+def point_in_period_join(points: DataFrame, periods: DataFrame, point_key: str, period_key: str,
+                         point: Column, start: str, end: str,
+                         bin_of: Callable[[Column], Column] = year_bin) -> DataFrame:
+    """Left join each point row to the period rows of its key that contain it.
+
+    Containment is ``start <= point < end`` (null end open, null start never).
+    Periods are listed under every bin they cover between the smallest and the
+    largest point, and each point under its own bin, so the equi-join on
+    (key, bin) compares a point only with periods near it, and each match is
+    found exactly once.  A point without a period appears once with nulls.
+    """
+    p = points.withColumn("__pt", point).withColumn("__bin", bin_of(F.col("__pt")))
+    first_point = p.agg(F.min("__pt")).scalar()
+    last_point = p.agg(F.max("__pt")).scalar()
+    s, e = F.col(start), F.col(end)
+    last_inside = F.date_sub(e, 1) if _is_date(periods, end) else e - F.expr("INTERVAL 1 MICROSECOND")
+    lo = bin_of(F.greatest(s, first_point))
+    hi = bin_of(F.when(e.isNull(), last_point).otherwise(F.least(last_inside, last_point)))
+    v = (periods.where(s.isNotNull() & (e.isNull() | (e > s)))
+         .withColumn("__vbin", F.explode(_bins(lo, hi))))
+    cond = ((p[point_key] == v[period_key]) & (p["__bin"] == v["__vbin"])
+            & (v[start] <= p["__pt"]) & (v[end].isNull() | (p["__pt"] < v[end])))
+    return p.join(v, cond, "left").drop("__pt", "__bin", "__vbin")
+
+
+def _is_date(df: DataFrame, column: str) -> bool:
+    return df.schema[column].dataType.typeName() == "date"
+
+
+def overlap_join(left: DataFrame, right: DataFrame, keys: Sequence[tuple[str, str]],
+                 l_start: Column, l_end: Column, r_start: str, r_end: str, max_value: Column,
+                 bin_of: Callable[[Column], Column] = year_bin) -> DataFrame:
+    """Left join each left row to the right rows with equal keys whose periods strictly
+    overlap: ``l_start < coalesce(r_end, MAX)`` and ``r_start < coalesce(l_end, MAX)``.
+
+    Both sides are listed under the bins they cover (clamped to where a pair can
+    start) and a pair is kept only in the bin of its later start, so it is found
+    once; an empty or reversed left period is listed under its start only (only a
+    right period around that start can meet it).  Left rows without a partner are
+    restored once, with null right columns, by an anti-join on the whole left row.
+    """
+    tick = F.expr("INTERVAL 1 MICROSECOND")
+    lcols = left.columns
+    lft = (left.withColumn("__ls", l_start).withColumn("__le", F.coalesce(l_end, max_value))
+           .withColumn("__lrow", F.struct(*[F.col(c) for c in lcols])))
+    rgt = (right.withColumn("__rs", F.col(r_start))
+           .withColumn("__re", F.coalesce(F.col(r_end), max_value)))
+    first_right = rgt.agg(F.min("__rs")).scalar()
+    last_start = F.greatest(rgt.agg(F.max("__rs")).scalar(), lft.agg(F.max("__ls")).scalar())
+    ls, le, rs, re = F.col("__ls"), F.col("__le"), F.col("__rs"), F.col("__re")
+    empty = le <= ls
+    l_lo = F.when(empty, bin_of(ls)).otherwise(bin_of(F.greatest(ls, first_right)))
+    l_hi = F.when(empty, bin_of(ls)).otherwise(bin_of(F.least(le - tick, last_start)))
+    r_lo = bin_of(rs)
+    r_hi = F.when(re <= rs, bin_of(rs)).otherwise(bin_of(F.least(re - tick, last_start)))
+    lb = lft.where(ls.isNotNull()).withColumn("__bin", F.explode(_bins(l_lo, l_hi))).alias("__l")
+    rb = rgt.where(rs.isNotNull()).withColumn("__bin", F.explode(_bins(r_lo, r_hi))).alias("__r")
+
+    def lc(c):
+        return F.col(f"__l.`{c}`")
+
+    def rc(c):
+        return F.col(f"__r.`{c}`")
+
+    cond = ((lc("__bin") == rc("__bin")) & (lc("__ls") < rc("__re")) & (rc("__rs") < lc("__le"))
+            & (bin_of(F.greatest(lc("__ls"), rc("__rs"))) == lc("__bin")))
+    for lk, rk in keys:
+        cond = cond & (lc(lk) == rc(rk))
+    rcols = list(right.columns)
+    matched = lb.join(rb, cond).select(*[lc(c).alias(c) for c in lcols], lc("__lrow").alias("__lrow"),
+                                       *[rc(c).alias(c) for c in rcols])
+    unmatched = (lft.join(matched.select("__lrow"), "__lrow", "left_anti")
+                 .select(*lcols, "__lrow", *[F.lit(None).cast(right.schema[c].dataType).alias(c)
+                                             for c in rcols]))
+    return matched.unionByName(unmatched).drop("__lrow")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions import max_date, max_ts, midnight, norm
+from strata.operators.intervals import overlap_join, point_in_period_join
 
 ALIGNMENT_COLUMNS = [
     "well_id", "snapshot_lifecycle", "snapshot_valid_from", "snapshot_valid_to",
@@ -36,21 +37,22 @@ def align_periods(periods: DataFrame, native: DataFrame) -> DataFrame:
     """Match each observed period with the business rows containing its start date.
 
     Every containing row matches whatever its value, so overlapping business
-    periods multiply rows; a period with none appears once.
+    periods multiply rows; a period with none appears once.  The containment
+    join is binned by year (see :func:`point_in_period_join`), so a well with a
+    long history never compares every pair of its periods.
     """
     p = periods.select(
         "well_id", F.col("lifecycle").alias("snapshot_lifecycle"), "snapshot_valid_from",
         "snapshot_valid_to", F.col("is_current").alias("snapshot_is_current"),
-        "starting_status_version_id", F.to_date("snapshot_valid_from").alias("__d"))
+        "starting_status_version_id")
     v = native.select(
         F.col("well_id").alias("__vw"), F.col("status_id").alias("native_status_id"),
         F.col("lifecycle").alias("native_lifecycle"),
         F.col("effective_date").alias("native_effective_date"),
         F.col("expiry_date").alias("native_expiry_date"),
         F.col("active_ind").alias("native_active_ind"))
-    cond = ((p["well_id"] == v["__vw"]) & (v["native_effective_date"] <= p["__d"])
-            & (v["native_expiry_date"].isNull() | (v["native_expiry_date"] > p["__d"])))
-    j = p.join(v, cond, "left")
+    j = point_in_period_join(p, v, "well_id", "__vw", F.to_date("snapshot_valid_from"),
+                             "native_effective_date", "native_expiry_date")
     status = (F.when(F.col("__vw").isNull(), F.lit("NO_NATIVE_PERIOD"))
                .when(F.col("snapshot_lifecycle") == F.col("native_lifecycle"), F.lit("EXACT_MATCH"))
                .when(norm("snapshot_lifecycle") == norm("native_lifecycle"),
@@ -64,7 +66,8 @@ def period_coverage(native: DataFrame, periods: DataFrame) -> DataFrame:
 
     ``first`` is the well's earliest observed start (over all values).  A match
     is an observed period of the same well with the same normalised value that
-    strictly overlaps the business period, whose dates count as midnight.
+    strictly overlaps the business period, whose dates count as midnight.  The
+    overlap join is binned by year (see :func:`overlap_join`).
     """
     first = periods.groupBy(F.col("well_id").alias("__fw")).agg(
         F.min("snapshot_valid_from").alias("first_snapshot_observed_at"))
@@ -80,11 +83,9 @@ def period_coverage(native: DataFrame, periods: DataFrame) -> DataFrame:
         F.col("well_id").alias("__pw"), F.col("lifecycle").alias("snapshot_lifecycle"),
         "snapshot_valid_from", "snapshot_valid_to", "starting_status_version_id",
         norm("lifecycle").alias("__pn"))
-    start, end = midnight(v["native_effective_date"]), midnight(v["native_expiry_date"])
-    cond = ((v["well_id"] == p["__pw"]) & (v["__vn"] == p["__pn"])
-            & (start < F.coalesce(p["snapshot_valid_to"], max_ts()))
-            & (p["snapshot_valid_from"] < F.coalesce(end, max_ts())))
-    j = v.join(p, cond, "left")
+    j = overlap_join(v, p, [("well_id", "__pw"), ("__vn", "__pn")],
+                     midnight("native_effective_date"), midnight("native_expiry_date"),
+                     "snapshot_valid_from", "snapshot_valid_to", max_ts())
     first_c = F.col("first_snapshot_observed_at")
     status = (
         F.when(F.col("native_expiry_date").isNotNull()

@@ -93,3 +93,59 @@ def test_uncovered_gaps_equal_day_by_day(spark):
     df = spark.createDataFrame(data, "k string, id string, s date, e date, v string")
     got = uncovered_gaps(df, "k", "s", "e", F.trunc("s", "year"), max_date())
     assert rows(got) == rows(_brute_gaps(data))
+
+
+def _spans(seed, n, with_time=False):
+    rnd = random.Random(seed)
+    out = []
+    for i in range(n):
+        key = "HOT" if i % 2 == 0 else rnd.choice(["A", "B", None])
+        start = dt.datetime(2020, 1, 1) + dt.timedelta(hours=rnd.randint(0, 5 * 8760))
+        kind = rnd.random()
+        if kind < 0.2:
+            end = None
+        elif kind < 0.3:
+            end = start - dt.timedelta(hours=rnd.randint(0, 500))      # empty or reversed
+        else:
+            end = start + dt.timedelta(hours=rnd.randint(1, 6000))
+        if i % 37 == 0:
+            start = None
+        out.append((key, f"r{i}", start, end, rnd.choice(["X", "Y"])))
+    return out + out[:5]                                                # repeated rows
+
+
+def test_overlap_join_equals_nested_loops(spark):
+    from strata.functions import max_ts
+    from strata.operators.intervals import overlap_join
+    left, right = _spans(1, 120), _spans(2, 120)
+    schema = "k string, id string, s timestamp_ntz, e timestamp_ntz, v string"
+    ldf = spark.createDataFrame(left, schema)
+    rdf = spark.createDataFrame(right, schema).select(
+        *[F.col(c).alias("r_" + c) for c in ("k", "id", "s", "e", "v")])
+    got = overlap_join(ldf, rdf, [("k", "r_k"), ("v", "r_v")], F.col("s"), F.col("e"),
+                       "r_s", "r_e", max_ts())
+    far = dt.datetime(9999, 12, 31)
+    expected = []
+    for a in left:
+        hits = [b for b in right if a[0] is not None and a[0] == b[0] and a[4] == b[4]
+                and a[2] is not None and b[2] is not None
+                and a[2] < (b[3] or far) and b[2] < (a[3] or far)]
+        expected += [a + b for b in hits] or [a + (None,) * 5]
+    assert rows(got) == rows(expected)
+
+
+def test_point_in_period_join_equals_nested_loops(spark):
+    from strata.operators.intervals import point_in_period_join
+    rnd = random.Random(5)
+    points = [(rnd.choice(["HOT", "HOT", "A", None]),
+               dt.date(2021, 1, 1) + dt.timedelta(days=rnd.randint(0, 1500))) for _ in range(150)]
+    periods = [(k, f"p{i}", s, e) for i, (k, _, s, e, _) in enumerate(_periods(150, seed=9))]
+    pdf = spark.createDataFrame(points, "k string, d date")
+    vdf = spark.createDataFrame(periods, "vk string, id string, s date, e date")
+    got = point_in_period_join(pdf, vdf, "k", "vk", F.col("d"), "s", "e")
+    expected = []
+    for p in points:
+        hits = [v for v in periods if p[0] is not None and v[0] == p[0] and v[2] is not None
+                and v[2] <= p[1] and (v[3] is None or p[1] < v[3])]
+        expected += [p + v for v in hits] or [p + (None,) * 4]
+    assert rows(got) == rows(expected)
