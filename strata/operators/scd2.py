@@ -71,7 +71,10 @@ def replay_updates(prior: DataFrame, updates: DataFrame, c: SnapshotColumns = DE
     payload = _payload(prior.columns, c)
     key, t, b, s = c.key, c.updated_at, c.batch, c.seq
 
-    valid = updates.where(F.col(key).isNotNull() & F.col(t).isNotNull())
+    # Copies of one sequence number are identical; collapsing them first (an
+    # aggregate, combined map-side) keeps a flood of redelivered copies from
+    # landing in one window partition.
+    valid = updates.where(F.col(key).isNotNull() & F.col(t).isNotNull()).dropDuplicates([s])
     quarantined = (updates.where(F.col(key).isNull() | F.col(t).isNull())
                    .withColumn("reason", F.when(F.col(key).isNull(), F.lit("NULL_UWI"))
                                .otherwise(F.lit("NULL_UPDATED_AT"))))
@@ -81,9 +84,7 @@ def replay_updates(prior: DataFrame, updates: DataFrame, c: SnapshotColumns = DE
     ranked = valid.select(
         *updates.columns,
         F.lag(t).over(w).alias("__prev_t"),
-        F.lag(s).over(w).alias("__prev_s"),
         F.max(t).over(whole).alias("__bmax"),
-    ).withColumn("__is_copy", F.coalesce(F.col("__prev_s") == F.col(s), F.lit(False))
     ).withColumn("__time_lead", F.col("__prev_t").isNull() | (F.col("__prev_t") < F.col(t)))
 
     per_batch = ranked.where(F.col("__prev_t").isNull()).select(key, b, "__bmax")
@@ -106,7 +107,7 @@ def replay_updates(prior: DataFrame, updates: DataFrame, c: SnapshotColumns = DE
 
     high_water = F.when(F.col("__carry").isNull() | (F.col(t) > F.col("__carry")), F.col(t)) \
                   .otherwise(F.col("__carry"))
-    ignored = (judged.where(~F.col("__advances") & ~F.col("__is_copy"))
+    ignored = (judged.where(~F.col("__advances"))
                .select(s, key, t, c.captured_at, high_water.alias("high_water"))
                .withColumn("reason", F.when(F.col(t) == F.col("high_water"), F.lit("SAME_TIME"))
                            .otherwise(F.lit("OLDER"))))
