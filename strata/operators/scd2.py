@@ -94,11 +94,11 @@ def replay_updates(prior: DataFrame, updates: DataFrame, c: SnapshotColumns = DE
              .select(key, b, F.greatest(F.col("__pmax"), F.max("__bmax").over(earlier))
                      .alias("__carry")))
 
-    judged = ranked.join(carry, [key, b], "left").withColumn(
+    decided = ranked.join(carry, [key, b], "left").withColumn(
         "__advances",
         F.col("__time_lead") & (F.col("__carry").isNull() | (F.col(t) > F.col("__carry"))))
 
-    new = judged.where("__advances").select(*updates.columns)
+    new = decided.where("__advances").select(*updates.columns)
     new = neighbour(new, [key], [t], [t], time_bucket(t, bucket_unit), "next", prefix="__next_")
     new_versions = new.select(
         version_id(key, t).alias(c.version), *payload,
@@ -107,7 +107,7 @@ def replay_updates(prior: DataFrame, updates: DataFrame, c: SnapshotColumns = DE
 
     high_water = F.when(F.col("__carry").isNull() | (F.col(t) > F.col("__carry")), F.col(t)) \
                   .otherwise(F.col("__carry"))
-    ignored = (judged.where(~F.col("__advances"))
+    ignored = (decided.where(~F.col("__advances"))
                .select(s, key, t, c.captured_at, high_water.alias("high_water"))
                .withColumn("reason", F.when(F.col(t) == F.col("high_water"), F.lit("SAME_TIME"))
                            .otherwise(F.lit("OLDER"))))
