@@ -185,3 +185,30 @@ def overlap_join(left: DataFrame, right: DataFrame, keys: Sequence[tuple[str, st
                  .select(*lcols, "__lrow", *[F.lit(None).cast(right.schema[c].dataType).alias(c)
                                              for c in rcols]))
     return matched.unionByName(unmatched).drop("__lrow")
+
+
+def merge_periods(df: DataFrame, keys: Sequence[str], start: str, end: str, bucket: Column,
+                  max_value: Column) -> DataFrame:
+    """Merge overlapping or touching periods of each key into continuous spans.
+
+    Periods covering nothing (end on or before start) and rows with a null
+    start are ignored.  A period opens a new span when it starts after every
+    earlier period of its key has ended; each row's span is the latest such
+    opening at or before it.  Both steps are skew-safe running maxima, so a
+    key with very many periods is spread over its buckets.  Returns ``keys``,
+    ``span_start``, ``span_end`` (null when open) and ``period_count``.
+    """
+    v = (df.where(F.col(start).isNotNull() & (F.col(end).isNull() | (F.col(end) > F.col(start))))
+         .select(*keys, start, F.coalesce(F.col(end), max_value).alias("__e")))
+    order = [start, "__e"]
+    reach = running_max_before(v, keys, order, "__e", bucket, "__reach")
+    opens = reach.withColumn(
+        "__open", F.when(F.col("__reach").isNull() | (F.col(start) > F.col("__reach")),
+                         F.col(start)))
+    spans = running_max_before(opens, keys, order, "__open", bucket, "__open_before") \
+        .withColumn("__span", F.coalesce(F.col("__open"), F.col("__open_before")))
+    merged = spans.groupBy(*keys, "__span").agg(F.max("__e").alias("__end"),
+                                                F.count(F.lit(1)).alias("period_count"))
+    return merged.select(*keys, F.col("__span").alias("span_start"),
+                         F.when(F.col("__end") == max_value, F.lit(None))
+                          .otherwise(F.col("__end")).alias("span_end"), "period_count")

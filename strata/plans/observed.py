@@ -216,6 +216,39 @@ def monthly_status_activity_by_basin(spark: SparkSession, source_dir: str) -> Da
         F.sum("__n").alias("version_count"), F.count_distinct("well_id").alias("well_count"))
 
 
+def latest_basin(staged_well: DataFrame) -> DataFrame:
+    """Each well's basin from its latest master row (ties: smallest basin)."""
+    latest = Window.partitionBy("well_id").orderBy(
+        F.col("source_last_updated_at").desc_nulls_last(), F.col("basin").asc_nulls_last())
+    return (staged_well.where(F.col("well_id").isNotNull())
+            .select("well_id", "basin", F.row_number().over(latest).alias("__r"))
+            .where("__r = 1").select(F.col("well_id").alias("__w"), "basin"))
+
+
+def status_duration_by_basin(spark: SparkSession, source_dir: str, year: int = 2024) -> DataFrame:
+    """Observed days per basin and normalised lifecycle within one calendar year.
+
+    Each version contributes the part of its validity (open versions run to the
+    year's end) inside the year.  Time is summed per (well, lifecycle) first,
+    so the join to the well master sees one row per well and lifecycle.
+    """
+    m = JobContext(spark, source_dir).models
+    lo = F.lit(f"{year}-01-01 00:00:00").cast("timestamp_ntz")
+    hi = F.lit(f"{year + 1}-01-01 00:00:00").cast("timestamp_ntz")
+    h = m.status_history.select(
+        "well_id", norm("lifecycle").alias("lifecycle_norm"),
+        F.greatest(F.col("valid_from"), lo).alias("__s"),
+        F.least(F.coalesce(F.col("valid_to"), hi), hi).alias("__e"))
+    per_well = (h.where(F.col("__e") > F.col("__s"))
+                .groupBy("well_id", "lifecycle_norm")
+                .agg(F.sum(seconds_between("__s", "__e")).alias("__sec")))
+    basin = latest_basin(m.staged_well)
+    j = per_well.join(basin, per_well["well_id"] == basin["__w"], "left")
+    return j.groupBy("basin", "lifecycle_norm").agg(
+        F.count_distinct("well_id").alias("well_count"),
+        (F.sum("__sec") / 86400.0).alias("observed_days"))
+
+
 def flapping_wells(spark: SparkSession, source_dir: str) -> DataFrame:
     """Wells whose normalised condition leaves a value and returns within a day."""
     h = JobContext(spark, source_dir).models.status_history
@@ -355,3 +388,19 @@ FROM triples
 WHERE id1 IS NOT NULL AND c1 IS NOT DISTINCT FROM c3
   AND epoch_us(start3) - epoch_us(start2) <= 86400000000
 GROUP BY well_id""")
+DURATION_BY_BASIN_SQL = with_ctes(HISTORY_CTE + "," + STAGED_WELL_CTE, f""",
+latest AS (
+  SELECT well_id, basin FROM (
+    SELECT well_id, basin, row_number() OVER (PARTITION BY well_id
+      ORDER BY source_last_updated_at DESC NULLS LAST, basin ASC NULLS LAST) AS r
+    FROM staged_well WHERE well_id IS NOT NULL) WHERE r = 1),
+clipped AS (
+  SELECT well_id, {NORM.format('lifecycle')} AS lifecycle_norm,
+         greatest(valid_from, TIMESTAMP '2024-01-01') AS s,
+         least(coalesce(valid_to, TIMESTAMP '2025-01-01'), TIMESTAMP '2025-01-01') AS e
+  FROM history)
+SELECT l.basin, c.lifecycle_norm, count(DISTINCT c.well_id) AS well_count,
+       sum((epoch_us(c.e) - epoch_us(c.s)) / 1e6) / 86400.0 AS observed_days
+FROM clipped c LEFT JOIN latest l ON c.well_id = l.well_id
+WHERE c.e > c.s
+GROUP BY 1, 2""")

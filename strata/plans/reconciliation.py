@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from strata.functions import max_date, norm
 from strata.operators import checks, history, reconcile
-from strata.operators.intervals import days_within, midnights, uncovered_gaps
+from strata.operators.intervals import days_within, merge_periods, midnights, uncovered_gaps
 from strata.plans.context import JobContext
 from strata.plans.model_sql import (
     HISTORY_CTE,
@@ -144,6 +144,20 @@ def native_lifecycle_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
                           F.trunc("effective_date", "year"), max_date())
 
 
+def native_period_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Continuous business lifecycle spans per well and normalised value.
+
+    Overlapping or touching periods of one well with equal normalised lifecycle
+    (across sources) merge into one span, the clean timeline reconciliation
+    compares observed history against.
+    """
+    v = JobContext(spark, source_dir).models.native_lifecycle.where(F.col("well_id").isNotNull())
+    v = v.withColumn("lifecycle_norm", norm("lifecycle"))
+    return merge_periods(v, ["well_id", "lifecycle_norm"], "effective_date", "expiry_date",
+                         F.trunc("effective_date", "year"), max_date()) \
+        .select("well_id", "lifecycle_norm", "span_start", "span_end", "period_count")
+
+
 def daily_lifecycle_agreement(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per day of 2024: wells observed, wells also in business history, and agreeing wells."""
     m = JobContext(spark, source_dir).models
@@ -282,3 +296,23 @@ SELECT census_date,
           ON o.census_date = b.census_date AND o.well_id = b.well_id AND o.v = b.v
         WHERE o.census_date = days.census_date) AS agreeing_wells
 FROM days""")
+NATIVE_SPANS_SQL = with_ctes(NATIVE_LIFECYCLE_CTE, f""",
+v AS (
+  SELECT well_id, {NORM.format('lifecycle')} AS lifecycle_norm, effective_date AS s,
+         coalesce(expiry_date, DATE '9999-12-31') AS e
+  FROM native_lifecycle
+  WHERE well_id IS NOT NULL AND effective_date IS NOT NULL
+    AND (expiry_date IS NULL OR expiry_date > effective_date)),
+marked AS (
+  SELECT *, CASE WHEN max(e) OVER (PARTITION BY well_id, lifecycle_norm ORDER BY s, e
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) >= s
+                 THEN 0 ELSE 1 END AS opens
+  FROM v),
+numbered AS (
+  SELECT *, sum(opens) OVER (PARTITION BY well_id, lifecycle_norm ORDER BY s, e
+                             ROWS UNBOUNDED PRECEDING) AS span_no
+  FROM marked)
+SELECT well_id, lifecycle_norm, min(s) AS span_start,
+       CASE WHEN max(e) = DATE '9999-12-31' THEN NULL ELSE max(e) END AS span_end,
+       count(*) AS period_count
+FROM numbered GROUP BY well_id, lifecycle_norm, span_no""")

@@ -149,3 +149,28 @@ def test_point_in_period_join_equals_nested_loops(spark):
                 and v[2] <= p[1] and (v[3] is None or p[1] < v[3])]
         expected += [p + v for v in hits] or [p + (None,) * 4]
     assert rows(got) == rows(expected)
+
+
+def test_merge_periods_equal_day_union(spark):
+    from strata.operators.intervals import merge_periods
+    data = _periods(200, seed=17)
+    df = spark.createDataFrame(data, "k string, id string, s date, e date, v string")
+    got = merge_periods(df.where("k IS NOT NULL"), ["k", "v"], "s", "e",
+                        F.trunc("s", "year"), max_date())
+    spans = {}
+    for k, _, s, e, v in data:
+        if k is None or s is None or (e is not None and e <= s):
+            continue
+        spans.setdefault((k, v), []).append((s, e or MAX))
+    expected = []
+    for (k, v), items in spans.items():
+        items.sort()
+        cur_s, cur_e, n = items[0][0], items[0][1], 1
+        for s, e in items[1:]:
+            if s <= cur_e:
+                cur_e, n = max(cur_e, e), n + 1
+            else:
+                expected.append((k, v, cur_s, None if cur_e == MAX else cur_e, n))
+                cur_s, cur_e, n = s, e, 1
+        expected.append((k, v, cur_s, None if cur_e == MAX else cur_e, n))
+    assert rows(got) == rows(expected)
