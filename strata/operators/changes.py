@@ -3,7 +3,7 @@ the exact result of refreshing after every capture batch, and repair."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -85,7 +85,8 @@ class LookbackStep:
 
 def lookback_refresh(prior_snapshot: DataFrame, prior_log: DataFrame, updates: DataFrame,
                      lookback_days: int = 7, key: str = "well_id",
-                     replay: Replay | None = None) -> LookbackStep:
+                     replay: Replay | None = None,
+                     keep: Callable[[DataFrame, str], DataFrame] | None = None) -> LookbackStep:
     """Exact result of snapshotting and refreshing the log after every capture batch.
 
     Running the refresh batch by batch is inherently sequential, but it reduces
@@ -101,7 +102,8 @@ def lookback_refresh(prior_snapshot: DataFrame, prior_log: DataFrame, updates: D
     window over one row per batch (bounded by the capture schedule).
 
     ``replay`` may carry an already computed (for example stored) replay of
-    ``updates`` onto ``prior_snapshot``.
+    ``updates`` onto ``prior_snapshot``; ``keep`` may store the recomputed
+    events, which two later steps read.
     """
     replay = replay if replay is not None else replay_updates(prior_snapshot, updates)
     nv = replay.new_versions.select(F.col("uwi").alias(key), F.col("snapshot_version_id")
@@ -109,6 +111,8 @@ def lookback_refresh(prior_snapshot: DataFrame, prior_log: DataFrame, updates: D
     history = version_history(replay.snapshot)
     touched = history.join(nv.select(key).distinct(), key, "left_semi")
     events = field_changes(touched, key=key)
+    if keep is not None:
+        events = keep(events, "lookback_events")
 
     mark = F.coalesce(prior_log.agg(F.max("changed_at")).scalar(), empty_log_mark())
     per_batch_events = (events.join(nv.select("status_version_id", "batch_id"), "status_version_id")

@@ -35,7 +35,7 @@ def refresh_change_log_incremental(spark: SparkSession, source_dir: str,
     """
     ctx = JobContext(spark, source_dir)
     m = ctx.models
-    stored = ctx.write(m.prior_change_log, LOG_TABLE + "_prior")
+    stored = ctx.write(changes.field_changes(m.prior_history), LOG_TABLE + "_prior")
     merged = changes.refresh_changes(stored, m.status_history, lookback_days)
     return ctx.write(merged, LOG_TABLE)
 

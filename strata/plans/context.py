@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,16 @@ class JobContext:
         """Store ``df`` as a new version of table ``name`` and return the stored rows."""
         return self.store.write(df, name)
 
+    def write_all(self, tables: dict[str, DataFrame], parallel: int = 4) -> dict[str, DataFrame]:
+        """Store independent tables, submitting their Spark jobs concurrently.
+
+        The writes share nothing, so running them side by side lets their
+        stages fill the cluster instead of waiting on each other.
+        """
+        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+            futures = {name: pool.submit(self.write, df, name) for name, df in tables.items()}
+            return {name: f.result() for name, f in futures.items()}
+
     def stage(self, df: DataFrame, name: str) -> DataFrame:
         """Store an intermediate model for reuse within this job."""
         return self.store.write(df, "_stage_" + name)

@@ -83,11 +83,10 @@ def current_state_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     ctx = JobContext(spark, source_dir)
     m = ctx.models
-    dim = ctx.write(m.dim_well, "dim_well")
-    current = ctx.write(m.well_current_status, "well_current_status")
-    for name, df in source_checks(m).items():
-        ctx.write(df, name)
-    return publish_view(current_report(dim, current), REPORT_VIEW)
+    stored = ctx.write_all({"dim_well": m.dim_well, "well_current_status": m.well_current_status,
+                            **source_checks(m)})
+    return publish_view(current_report(stored["dim_well"], stored["well_current_status"]),
+                        REPORT_VIEW)
 
 
 def current_status_by_basin(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -105,13 +105,13 @@ class WellModels:
 
     @cached_property
     def prior_change_log(self) -> DataFrame:
-        return changes.field_changes(self.prior_history)
+        return self._kept(changes.field_changes(self.prior_history), "prior_change_log")
 
     @cached_property
     def lookback_log(self) -> DataFrame:
         """The change log as maintained batch by batch with the 7-day lookback."""
         step = changes.lookback_refresh(self.src.snapshot, self.prior_change_log, self.src.feed,
-                                        replay=self.replay)
+                                        replay=self.replay, keep=self._stage)
         return self._kept(step.log, "lookback_log")
 
     # -- business history and reconciliation --------------------------------------

@@ -78,7 +78,8 @@ def build_and_test(spark: SparkSession, source_dir: str) -> DataFrame:
         "check_coverage_grain": quality.coverage_grain(coverage, fidelity),
         "check_current_vs_history": quality.current_vs_history(m.staged_status, status_history),
     }
-    checked = [(name, "check", ctx.write(df, "dq_" + name)) for name, df in results.items()]
+    stored = ctx.write_all({"dq_" + name: df for name, df in results.items()})
+    checked = [(name, "check", stored["dq_" + name]) for name in results]
 
     steps = None
     for i, (name, kind, df) in enumerate([*built, *checked], start=1):

@@ -264,12 +264,14 @@ def check_native_active_flag(spark: SparkSession, source_dir: str,
 def data_quality_suite(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run all thirteen checks, store each one's violations, report one count per check.
 
-    Each check is written once as a table (``dq_<check>``) and counted from the
-    stored rows, so its plan runs a single time.
+    Shared models are staged once while the checks are defined; each check is
+    then written as a table (``dq_<check>``), the writes running side by side,
+    and counted from the stored rows, so every plan runs a single time.
     """
     ctx = JobContext(spark, source_dir)
-    stored = {name: ctx.write(df, "dq_" + name) for name, df in all_checks(ctx.models).items()}
-    return checks.violation_summary(stored)
+    m = ctx.models
+    stored = ctx.write_all({"dq_" + name: df for name, df in all_checks(m).items()})
+    return checks.violation_summary({name[3:]: df for name, df in stored.items()})
 
 
 

@@ -87,15 +87,17 @@ def lifecycle_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     periods = ctx.write(history.collapse_periods(m.status_history),
                         "well_lifecycle_history_snapshot")
     native = m.native_lifecycle
-    ctx.write(reconcile.align_periods(periods, native), "well_lifecycle_snapshot_native_alignment")
-    coverage = ctx.write(reconcile.period_coverage(native, periods),
-                         "well_lifecycle_native_snapshot_coverage")
+    first = ctx.write_all({
+        "well_lifecycle_snapshot_native_alignment": reconcile.align_periods(periods, native),
+        "well_lifecycle_native_snapshot_coverage": reconcile.period_coverage(native, periods),
+        "dq_check_native_overlap": native_overlaps(native),
+        "dq_check_lifecycle_period_overlap": period_overlaps(periods),
+        "dq_check_native_date_range": checks.reversed_ranges(native, "effective_date",
+                                                             "expiry_date"),
+    })
+    coverage = first["well_lifecycle_native_snapshot_coverage"]
     fidelity = ctx.write(reconcile.period_fidelity(coverage),
                          "well_lifecycle_native_snapshot_fidelity")
-    ctx.write(native_overlaps(native), "dq_check_native_overlap")
-    ctx.write(period_overlaps(periods), "dq_check_lifecycle_period_overlap")
-    ctx.write(checks.reversed_ranges(native, "effective_date", "expiry_date"),
-              "dq_check_native_date_range")
     ctx.write(coverage_grain(coverage, fidelity), "dq_check_coverage_grain")
     return fidelity
 
