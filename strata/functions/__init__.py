@@ -4,7 +4,6 @@ from strata.functions.expressions import (
     change_type,
     contains,
     distinct,
-    effective_on,
     empty_log_mark,
     max_date,
     max_ts,
@@ -17,6 +16,6 @@ from strata.functions.expressions import (
 )
 
 __all__ = [
-    "change_type", "contains", "distinct", "effective_on", "empty_log_mark", "max_date",
+    "change_type", "contains", "distinct", "empty_log_mark", "max_date",
     "max_ts", "midnight", "norm", "overlaps", "seconds_between", "ts_text", "version_id",
 ]

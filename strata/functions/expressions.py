@@ -47,11 +47,6 @@ def contains(start, end, t) -> Column:
     return (start <= t) & (end.isNull() | (end > t))
 
 
-def effective_on(start, end, t) -> Column:
-    """Like :func:`contains` but false (not null) when ``start`` is null."""
-    return F.coalesce(contains(start, end, t), F.lit(False))
-
-
 def overlaps(a_start, a_end, b_start, b_end, max_value: Column | None = None) -> Column:
     """Strict overlap of two half-open periods; touching periods do not overlap."""
     max_value = max_value if max_value is not None else max_ts()

@@ -8,9 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions import contains, distinct, norm
+from strata.functions import contains, distinct
 from strata.operators.sequence import neighbour, time_bucket
-from strata.schemas import FACETS, HISTORY_COLUMNS, RAW_TO_FACET
+from strata.schemas import HISTORY_COLUMNS, RAW_TO_FACET
 
 
 def version_history(snapshot: DataFrame) -> DataFrame:
@@ -102,11 +102,3 @@ def resolve_current(native: DataFrame, as_of, keys: Sequence[str] = ("well_id",
         F.when(F.col("current_record_count") == 1, F.lit("RESOLVED"))
          .otherwise(F.lit("MULTIPLE_CURRENT_RECORDS")).alias("current_resolution_status"),
     )
-
-
-def norm_value(c: str, alias: str | None = None) -> Column:
-    return norm(c).alias(alias or f"{c}_norm")
-
-
-__all__ = ["FACETS", "collapse_periods", "facet_history", "lifecycle_history", "norm_value",
-           "resolve_current", "state_as_of", "version_history"]

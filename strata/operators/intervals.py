@@ -97,22 +97,14 @@ def midnights(start: Column, end: Column, first_day: str, last_day: str) -> Colu
     return F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<date>"))
 
 
-def days_within(start: Column, end: Column, first_day: str, last_day: str) -> Column:
-    """Array of the days d in [first_day, last_day] with start <= d < end (null end open)."""
-    lo = F.greatest(start, F.lit(first_day).cast("date"))
-    hi = F.least(F.coalesce(F.date_sub(end, 1), F.lit(last_day).cast("date")),
-                 F.lit(last_day).cast("date"))
-    return F.when(start.isNotNull() & (lo <= hi), F.sequence(lo, hi)) \
-            .otherwise(F.array().cast("array<date>"))
-
-
 def _bins(lo: Column, hi: Column) -> Column:
     return F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<int>"))
 
 
 def point_in_period_join(points: DataFrame, periods: DataFrame, point_key: str, period_key: str,
                          point: Column, start: str, end: str,
-                         bin_of: Callable[[Column], Column] = year_bin) -> DataFrame:
+                         bin_of: Callable[[Column], Column] = year_bin,
+                         point_bounds: tuple[Column, Column] | None = None) -> DataFrame:
     """Left join each point row to the period rows of its key that contain it.
 
     Containment is ``start <= point < end`` (null end open, null start never).
@@ -120,10 +112,13 @@ def point_in_period_join(points: DataFrame, periods: DataFrame, point_key: str,
     largest point, and each point under its own bin, so the equi-join on
     (key, bin) compares a point only with periods near it, and each match is
     found exactly once.  A point without a period appears once with nulls.
+    ``point_bounds`` (smallest, largest point) spares two scans when known.
     """
     p = points.withColumn("__pt", point).withColumn("__bin", bin_of(F.col("__pt")))
-    first_point = p.agg(F.min("__pt")).scalar()
-    last_point = p.agg(F.max("__pt")).scalar()
+    if point_bounds is None:
+        first_point, last_point = p.agg(F.min("__pt")).scalar(), p.agg(F.max("__pt")).scalar()
+    else:
+        first_point, last_point = point_bounds
     s, e = F.col(start), F.col(end)
     last_inside = F.date_sub(e, 1) if _is_date(periods, end) else e - F.expr("INTERVAL 1 MICROSECOND")
     lo = bin_of(F.greatest(s, first_point))

@@ -11,7 +11,6 @@ from strata.operators.intervals import month_bin, overlapping_pairs, year_bin
 from strata.operators.sequence import neighbour, time_bucket
 from strata.plans.context import JobContext
 from strata.plans.model_sql import (
-    CURRENT_STATUS_CTE,
     DIM_CTE,
     FACETS as SQL_FACETS,
     HISTORY_CTE,

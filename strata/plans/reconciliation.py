@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from strata.functions import max_date, norm
 from strata.operators import checks, history, reconcile
-from strata.operators.intervals import days_within, merge_periods, midnights, uncovered_gaps
+from strata.operators.intervals import (
+    merge_periods,
+    midnights,
+    point_in_period_join,
+    uncovered_gaps,
+)
 from strata.plans.context import JobContext
 from strata.plans.model_sql import (
     HISTORY_CTE,
@@ -161,36 +166,35 @@ def native_period_merge(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def daily_lifecycle_agreement(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per day of 2024: wells observed, wells also in business history, and agreeing wells."""
+    """Per day of 2024: wells observed, wells also in business history, and agreeing wells.
+
+    Observed versions are expanded to the midnights they contain (one row per
+    day, well and value); each such point is then matched to the business
+    periods containing its day with the year-binned point-in-period join, so
+    long business periods are never expanded day by day.
+    """
     m = JobContext(spark, source_dir).models
+    first, last = F.lit("2024-01-01").cast("date"), F.lit("2024-12-31").cast("date")
     obs = m.status_history.select(
         "well_id", norm("lifecycle").alias("v"),
         F.explode(midnights(F.col("valid_from"), F.col("valid_to"), "2024-01-01",
-                            "2024-12-31")).alias("census_date"))
-    bus = m.native_lifecycle.select(
-        "well_id", norm("lifecycle").alias("v"),
-        F.explode(days_within(F.col("effective_date"), F.col("expiry_date"), "2024-01-01",
-                              "2024-12-31")).alias("census_date"))
-    obs_wells = obs.select("census_date", "well_id").distinct()
-    bus_wells = bus.select("census_date", "well_id").distinct()
-    compared = obs_wells.join(bus_wells, ["census_date", "well_id"])
-    agreeing = (obs.where(F.col("v").isNotNull()).select("census_date", "well_id", "v").distinct()
-                .join(bus.where(F.col("v").isNotNull()).select("census_date", "well_id", "v")
-                      .distinct(), ["census_date", "well_id", "v"])
-                .select("census_date", "well_id").distinct())
-    calendar = m.spark.range(1).select(F.explode(F.sequence(
-        F.lit("2024-01-01").cast("date"), F.lit("2024-12-31").cast("date"))).alias("census_date"))
-    per_day = (calendar
-               .join(obs_wells.groupBy("census_date").agg(F.count(F.lit(1)).alias("observed_wells")),
-                     "census_date", "left")
-               .join(compared.groupBy("census_date").agg(F.count(F.lit(1)).alias("compared_wells")),
-                     "census_date", "left")
-               .join(agreeing.groupBy("census_date").agg(F.count(F.lit(1)).alias("agreeing_wells")),
-                     "census_date", "left"))
-    return per_day.select("census_date",
-                          F.coalesce("observed_wells", F.lit(0)).alias("observed_wells"),
-                          F.coalesce("compared_wells", F.lit(0)).alias("compared_wells"),
-                          F.coalesce("agreeing_wells", F.lit(0)).alias("agreeing_wells"))
+                            "2024-12-31")).alias("census_date")).distinct()
+    bus = m.native_lifecycle.select(F.col("well_id").alias("__bw"), "effective_date",
+                                    "expiry_date", norm("lifecycle").alias("__bv"))
+    pairs = point_in_period_join(obs, bus, "well_id", "__bw", F.col("census_date"),
+                                 "effective_date", "expiry_date", point_bounds=(first, last))
+    per_well = pairs.groupBy("census_date", "well_id").agg(
+        F.max(F.col("__bw").isNotNull()).alias("__compared"),
+        F.max(F.coalesce(F.col("v") == F.col("__bv"), F.lit(False))).alias("__agrees"))
+    per_day = per_well.groupBy("census_date").agg(
+        F.count(F.lit(1)).alias("observed_wells"),
+        F.count_if("__compared").alias("compared_wells"),
+        F.count_if("__agrees").alias("agreeing_wells"))
+    calendar = spark.range(1).select(F.explode(F.sequence(first, last)).alias("census_date"))
+    return calendar.join(per_day, "census_date", "left").select(
+        "census_date",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+          for c in ("observed_wells", "compared_wells", "agreeing_wells")])
 
 
 # -- reference SQL (DuckDB) of the jobs above ------------------------------------------

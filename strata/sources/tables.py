@@ -86,10 +86,6 @@ class Sources:
         return load_lookup(self.spark, self.path("jv_interest"))
 
 
-def empty_like(spark: SparkSession, schema) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
 def row_count_at_most(df: DataFrame, limit: int) -> bool:
     """True when ``df`` has at most ``limit`` rows (reads at most ``limit + 1``)."""
     return df.limit(limit + 1).count() <= limit
