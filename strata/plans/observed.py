@@ -21,11 +21,23 @@ from strata.plans.model_sql import (
     with_ctes,
 )
 from strata.schemas import RAW_FACETS, SNAPSHOT_COLUMNS
+from strata.sources.tables import broadcast_if_small
+
+
+# The known-well list is broadcast up to this many wells.
+KNOWN_WELLS_BROADCAST_ROWS = 2_000_000
 
 
 def quarantine_rows(feed: DataFrame, well: DataFrame) -> DataFrame:
-    """Feed rows a snapshot must not trust, each with its first failing rule."""
-    known = well.where(F.col("uwi").isNotNull()).select(F.col("uwi").alias("__known")).distinct()
+    """Feed rows a snapshot must not trust, each with its first failing rule.
+
+    The well list (one row per well) is broadcast when a row count shows it is
+    small, so the busy wells of the feed are never gathered by key; beyond that
+    size the join is shuffled and adaptive execution splits skewed keys.
+    """
+    known = broadcast_if_small(
+        well.where(F.col("uwi").isNotNull()).select(F.col("uwi").alias("__known")).distinct(),
+        KNOWN_WELLS_BROADCAST_ROWS)
     j = feed.join(known, feed["uwi"] == known["__known"], "left")
     reason = (F.when(F.col("uwi").isNull(), F.lit("NULL_UWI"))
                .when(F.col("last_updated_at").isNull(), F.lit("NULL_UPDATED_AT"))
