@@ -151,3 +151,21 @@ def test_extract_rerun_changes_nothing(spark, runs):
     again, new, _ = scd2.apply_extract(snap, status_df(spark, EXTRACTS[-1]))
     assert new.count() == 0
     assert rows(again) == rows(snap)
+
+
+def test_extract_quarantines_null_and_repeated_keys(spark, runs):
+    snap, _ = runs
+    bad = [
+        dict(EXTRACTS[0][0], last_updated_at=ts("2024-03-01 00:00:00")),   # W1 twice
+        dict(EXTRACTS[0][0], last_updated_at=ts("2024-03-02 00:00:00")),
+        dict(EXTRACTS[0][1], uwi=None),
+        dict(EXTRACTS[0][2], last_updated_at=None),
+        dict(EXTRACTS[0][3], last_updated_at=ts("2024-03-01 00:00:00")),   # W4 advances
+    ]
+    new_snap, new, quarantined = scd2.apply_extract(snap, status_df(spark, bad))
+    reasons = rows(quarantined.select("uwi", "reason"))
+    assert reasons == rows([("W1", "REPEATED_KEY"), ("W1", "REPEATED_KEY"), (None, "NULL_UWI"),
+                            ("W3", "NULL_UPDATED_AT")])
+    assert rows(new.select("uwi", "valid_from")) == [("W4", ts("2024-03-01 00:00:00"))]
+    closed = new_snap.where("uwi = 'W4' AND valid_from = TIMESTAMP '2024-01-01 00:00:00'")
+    assert closed.first().valid_to == ts("2024-03-01 00:00:00")
