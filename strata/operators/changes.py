@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from strata.functions import change_type, empty_log_mark
 from strata.operators.history import version_history
-from strata.operators.scd2 import Replay, replay_updates
+from strata.operators.scd2 import Replay, close_and_append, replay_updates
 from strata.operators.sequence import neighbour, time_bucket
 from strata.schemas import CHANGE_LOG_COLUMNS, CHANGE_LOG_KEY, FACETS
 
@@ -43,9 +43,12 @@ def field_changes(history: DataFrame, fields: Sequence[str] = FACETS, key: str =
 def upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str] = CHANGE_LOG_KEY) -> DataFrame:
     """Merge ``updates`` into ``target``: replace rows with matching keys, insert the rest.
 
-    Nothing is deleted.  ``updates`` must hold each key once.
+    Nothing is deleted.  A key that occurs twice in ``updates`` fails the job.
     """
     keys = list(keys)
+    repeated = F.raise_error(F.lit(f"a merge repeats a key of {', '.join(keys)}"))
+    updates = (updates.withColumn("__copies", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
+               .where(F.when(F.col("__copies") == 1, True).otherwise(repeated.cast("boolean"))))
     kept = target.join(updates.select(*keys), keys, "left_anti").select(*target.columns)
     return kept.unionByName(updates.select(*target.columns))
 
@@ -65,15 +68,18 @@ def affected_wells(history: DataFrame, cutoff: Column, key: str = "well_id") ->
 
 
 def refresh_changes(log: DataFrame, history: DataFrame, lookback_days: int = 7,
-                    key: str = "well_id") -> DataFrame:
+                    key: str = "well_id",
+                    keep: Callable[[DataFrame, str], DataFrame] | None = None) -> DataFrame:
     """Incremental run: recompute the whole history of recently active keys, merge.
 
     The lookback selects keys, not rows, so each affected key's ``lag`` sees its
-    full history.  Events of unaffected keys stay as stored.
+    full history.  Events of unaffected keys stay as stored.  ``keep`` may store
+    the recomputed events, which the merge reads twice.
     """
     cutoff = lookback_cutoff(log, lookback_days)
     recent = history.join(affected_wells(history, cutoff, key), key, "left_semi")
-    return upsert(log, field_changes(recent, key=key))
+    events = field_changes(recent, key=key)
+    return upsert(log, keep(events, "recomputed_events") if keep is not None else events)
 
 
 @dataclass
@@ -84,9 +90,8 @@ class LookbackStep:
 
 
 def lookback_refresh(prior_snapshot: DataFrame, prior_log: DataFrame, updates: DataFrame,
-                     lookback_days: int = 7, key: str = "well_id",
-                     replay: Replay | None = None,
-                     keep: Callable[[DataFrame, str], DataFrame] | None = None) -> LookbackStep:
+                     keep: Callable[[DataFrame, str], DataFrame], lookback_days: int = 7,
+                     key: str = "well_id", replay: Replay | None = None) -> LookbackStep:
     """Exact result of snapshotting and refreshing the log after every capture batch.
 
     Running the refresh batch by batch is inherently sequential, but it reduces
@@ -102,17 +107,20 @@ def lookback_refresh(prior_snapshot: DataFrame, prior_log: DataFrame, updates: D
     window over one row per batch (bounded by the capture schedule).
 
     ``replay`` may carry an already computed (for example stored) replay of
-    ``updates`` onto ``prior_snapshot``; ``keep`` may store the recomputed
-    events, which two later steps read.
+    ``updates`` onto ``prior_snapshot``.  ``keep`` stores a table under a name and
+    returns the stored rows: later steps read the new versions, the snapshot and
+    the recomputed events several times.
     """
-    replay = replay if replay is not None else replay_updates(prior_snapshot, updates)
+    if replay is None:
+        found = replay_updates(prior_snapshot, updates)
+        new = keep(found.new_versions, "versions")
+        snapshot = keep(close_and_append(prior_snapshot, new.drop("batch_id")), "snapshot")
+        replay = Replay(snapshot, new, found.ignored, found.quarantined)
     nv = replay.new_versions.select(F.col("uwi").alias(key), F.col("snapshot_version_id")
                                     .alias("status_version_id"), F.col("valid_from"), "batch_id")
     history = version_history(replay.snapshot)
     touched = history.join(nv.select(key).distinct(), key, "left_semi")
-    events = field_changes(touched, key=key)
-    if keep is not None:
-        events = keep(events, "lookback_events")
+    events = keep(field_changes(touched, key=key), "lookback_events")
 
     mark = F.coalesce(prior_log.agg(F.max("changed_at")).scalar(), empty_log_mark())
     per_batch_events = (events.join(nv.select("status_version_id", "batch_id"), "status_version_id")

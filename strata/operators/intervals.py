@@ -4,10 +4,10 @@ and the days an interval contains.
 Overlap detection never pairs every row of a key with every other.  Sort a
 key's intervals by start; the earlier member of any overlapping pair must end
 after the start of its immediate successor ("spans" it).  In a clean timeline
-no row spans, so only the few spanning rows are expanded over coarse time bins
-up to the data's last start and equi-joined to all rows on (key, bin).  A busy
-key is thereby split across bins, and work stays proportional to the rows
-plus the pairs actually found.
+no row spans, so only the few spanning rows are expanded, over those coarse time
+bins where rows of their key start, and equi-joined to all rows on (key, bin).  A busy key is thereby split across bins, a stray far-future date adds one
+bin to its own key only, and work stays proportional to the rows plus the pairs
+actually found.
 """
 
 from __future__ import annotations
@@ -28,6 +28,16 @@ def year_bin(c: Column) -> Column:
     return F.year(c)
 
 
+def _start_bins(starts: DataFrame, keys: Sequence[str], bins: str) -> DataFrame:
+    """Per key, the distinct bins of its rows as an array; bounded by the calendar, not the rows."""
+    return starts.groupBy(*keys).agg(F.collect_set(bins).alias("__key_bins"))
+
+
+def _within(lo: Column, hi: Column) -> Column:
+    """The bins of a key from ``lo`` to ``hi``."""
+    return F.filter("__key_bins", lambda b: (b >= lo) & (b <= hi))
+
+
 def overlapping_pairs(df: DataFrame, key: str, start: str, end: str, ident: str,
                       carry: Sequence[str], max_value: Column, bucket: Column,
                       bin_of: Callable[[Column], Column] = month_bin) -> DataFrame:
@@ -45,12 +55,11 @@ def overlapping_pairs(df: DataFrame, key: str, start: str, end: str, ident: str,
     order = [start, ident, "__h"]
     spans = neighbour(d, [key], order, [start], bucket, "next", prefix="__n_") \
         .where(F.col("__n_" + start).isNotNull() & (F.col("__e") > F.col("__n_" + start)))
-    last_start = d.agg(F.max(start)).scalar()
-    a = spans.select(
+    bins = _start_bins(d.withColumn("__b", bin_of(F.col(start))), [key], "__b")
+    a = spans.join(bins, key).select(
         *[F.col(c).alias(c + "_a") for c in cols], F.col("__e").alias("__e_a"),
         F.col("__h").alias("__h_a"),
-        F.explode(F.sequence(bin_of(F.col(start)),
-                             bin_of(F.least(F.col("__e"), last_start)))).alias("__bin"))
+        F.explode(_within(bin_of(F.col(start)), bin_of(F.col("__e")))).alias("__bin"))
     b = d.select(*[F.col(c).alias(c + "_b") for c in cols], F.col("__e").alias("__e_b"),
                  F.col("__h").alias("__h_b"), bin_of(F.col(start)).alias("__bin"))
     after = (F.struct(F.col(start + "_b"), F.col(ident + "_b"), F.col("__h_b"))
@@ -88,7 +97,7 @@ def uncovered_gaps(df: DataFrame, key: str, start: str, end: str, bucket: Column
 
 def midnights(start: Column, end: Column, first_day: str, last_day: str) -> Column:
     """Array of the days d in [first_day, last_day] whose midnight lies in [start, end)."""
-    from_day = F.when(F.date_trunc("DAY", start) == start, F.to_date(start)) \
+    from_day = F.when(F.to_date(start).cast("timestamp_ntz") == start, F.to_date(start)) \
                 .otherwise(F.date_add(F.to_date(start), 1))
     to_day = F.when(end.isNull(), F.lit(last_day).cast("date")) \
               .otherwise(F.to_date(end - F.expr("INTERVAL 1 MICROSECOND")))
@@ -97,34 +106,25 @@ def midnights(start: Column, end: Column, first_day: str, last_day: str) -> Colu
     return F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<date>"))
 
 
-def _bins(lo: Column, hi: Column) -> Column:
-    return F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<int>"))
-
-
 def point_in_period_join(points: DataFrame, periods: DataFrame, point_key: str, period_key: str,
                          point: Column, start: str, end: str,
-                         bin_of: Callable[[Column], Column] = year_bin,
-                         point_bounds: tuple[Column, Column] | None = None) -> DataFrame:
+                         bin_of: Callable[[Column], Column] = year_bin) -> DataFrame:
     """Left join each point row to the period rows of its key that contain it.
 
     Containment is ``start <= point < end`` (null end open, null start never).
-    Periods are listed under every bin they cover between the smallest and the
-    largest point, and each point under its own bin, so the equi-join on
-    (key, bin) compares a point only with periods near it, and each match is
-    found exactly once.  A point without a period appears once with nulls.
-    ``point_bounds`` (smallest, largest point) spares two scans when known.
+    Periods are listed under every bin they cover in which their key has points,
+    and each point under its own bin, so the equi-join on (key, bin) compares a
+    point only with periods near it, and each match is found exactly once.  A
+    point without a period appears once with nulls.
     """
     p = points.withColumn("__pt", point).withColumn("__bin", bin_of(F.col("__pt")))
-    if point_bounds is None:
-        first_point, last_point = p.agg(F.min("__pt")).scalar(), p.agg(F.max("__pt")).scalar()
-    else:
-        first_point, last_point = point_bounds
+    bins = _start_bins(p.select(F.col(point_key).alias("__k"), "__bin"), ["__k"], "__bin")
     s, e = F.col(start), F.col(end)
     last_inside = F.date_sub(e, 1) if _is_date(periods, end) else e - F.expr("INTERVAL 1 MICROSECOND")
-    lo = bin_of(F.greatest(s, first_point))
-    hi = bin_of(F.when(e.isNull(), last_point).otherwise(F.least(last_inside, last_point)))
+    hi = F.when(e.isNull(), F.lit(2**31 - 1)).otherwise(bin_of(last_inside))
     v = (periods.where(s.isNotNull() & (e.isNull() | (e > s)))
-         .withColumn("__vbin", F.explode(_bins(lo, hi))))
+         .join(bins, F.col(period_key) == F.col("__k"))
+         .withColumn("__vbin", F.explode(_within(bin_of(s), hi))).drop("__k", "__key_bins"))
     cond = ((p[point_key] == v[period_key]) & (p["__bin"] == v["__vbin"])
             & (v[start] <= p["__pt"]) & (v[end].isNull() | (p["__pt"] < v[end])))
     return p.join(v, cond, "left").drop("__pt", "__bin", "__vbin")
@@ -140,8 +140,8 @@ def overlap_join(left: DataFrame, right: DataFrame, keys: Sequence[tuple[str, st
     """Left join each left row to the right rows with equal keys whose periods strictly
     overlap: ``l_start < coalesce(r_end, MAX)`` and ``r_start < coalesce(l_end, MAX)``.
 
-    Both sides are listed under the bins they cover (clamped to where a pair can
-    start) and a pair is kept only in the bin of its later start, so it is found
+    Both sides are listed under the bins they cover in which a row of their key
+    starts, and a pair is kept only in the bin of its later start, so it is found
     once; an empty or reversed left period is listed under its start only (only a
     right period around that start can meet it).  Left rows without a partner are
     restored once, with null right columns, by an anti-join on the whole left row.
@@ -152,16 +152,24 @@ def overlap_join(left: DataFrame, right: DataFrame, keys: Sequence[tuple[str, st
            .withColumn("__lrow", F.struct(*[F.col(c) for c in lcols])))
     rgt = (right.withColumn("__rs", F.col(r_start))
            .withColumn("__re", F.coalesce(F.col(r_end), max_value)))
-    first_right = rgt.agg(F.min("__rs")).scalar()
-    last_start = F.greatest(rgt.agg(F.max("__rs")).scalar(), lft.agg(F.max("__ls")).scalar())
-    ls, le, rs, re = F.col("__ls"), F.col("__le"), F.col("__rs"), F.col("__re")
-    empty = le <= ls
-    l_lo = F.when(empty, bin_of(ls)).otherwise(bin_of(F.greatest(ls, first_right)))
-    l_hi = F.when(empty, bin_of(ls)).otherwise(bin_of(F.least(le - tick, last_start)))
-    r_lo = bin_of(rs)
-    r_hi = F.when(re <= rs, bin_of(rs)).otherwise(bin_of(F.least(re - tick, last_start)))
-    lb = lft.where(ls.isNotNull()).withColumn("__bin", F.explode(_bins(l_lo, l_hi))).alias("__l")
-    rb = rgt.where(rs.isNotNull()).withColumn("__bin", F.explode(_bins(r_lo, r_hi))).alias("__r")
+    names = [f"__key{i}" for i in range(len(keys))]
+    starts = (lft.select(*[F.col(lk).alias(n) for n, (lk, _) in zip(names, keys)],
+                         bin_of(F.col("__ls")).alias("__b"))
+              .unionByName(rgt.select(*[F.col(rk).alias(n) for n, (_, rk) in zip(names, keys)],
+                                      bin_of(F.col("__rs")).alias("__b"))))
+    bins = _start_bins(starts.where(F.col("__b").isNotNull()), names, "__b")
+
+    def listed(side: DataFrame, own: Sequence[str], first: str, last: str) -> DataFrame:
+        """A side's rows under each bin; rows with a null key or start meet nothing."""
+        s, e = F.col(first), F.col(last)
+        same_key = [F.col(k) == F.col(n) for k, n in zip(own, names)]
+        hi = F.when(e <= s, bin_of(s)).otherwise(bin_of(e - tick))
+        return (side.where(s.isNotNull()).join(bins, same_key)
+                .withColumn("__bin", F.explode(_within(bin_of(s), hi)))
+                .drop(*names, "__key_bins"))
+
+    lb = listed(lft, [lk for lk, _ in keys], "__ls", "__le").alias("__l")
+    rb = listed(rgt, [rk for _, rk in keys], "__rs", "__re").alias("__r")
 
     def lc(c):
         return F.col(f"__l.`{c}`")

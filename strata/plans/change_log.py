@@ -36,7 +36,7 @@ def refresh_change_log_incremental(spark: SparkSession, source_dir: str,
     ctx = JobContext(spark, source_dir)
     m = ctx.models
     stored = ctx.write(changes.field_changes(m.prior_history), LOG_TABLE + "_prior")
-    merged = changes.refresh_changes(stored, m.status_history, lookback_days)
+    merged = changes.refresh_changes(stored, m.status_history, lookback_days, keep=ctx.stage)
     return ctx.write(merged, LOG_TABLE)
 
 
@@ -44,7 +44,7 @@ def refresh_affected_wells(spark: SparkSession, source_dir: str,
                            lookback_days: int = 7) -> DataFrame:
     """Plan of an incremental run: the cutoff and the wells to recompute."""
     m = JobContext(spark, source_dir).models
-    cutoff = changes.lookback_cutoff(m.prior_change_log, lookback_days)
+    cutoff = changes.lookback_cutoff(changes.field_changes(m.prior_history), lookback_days)
     h = m.status_history
     recent = F.col("valid_from") > cutoff
     per_well = h.groupBy("well_id").agg(
@@ -74,14 +74,14 @@ def recent_status_changes(spark: SparkSession, source_dir: str,
                           start: str = "2024-12-01 00:00:00",
                           end: str = "2025-01-01 00:00:00") -> DataFrame:
     """Change events taking effect in ``[start, end)``."""
-    log = JobContext(spark, source_dir).models.change_log_full
+    log = changes.field_changes(JobContext(spark, source_dir).models.status_history)
     return log.where((F.col("changed_at") >= F.lit(start).cast("timestamp_ntz"))
                      & (F.col("changed_at") < F.lit(end).cast("timestamp_ntz")))
 
 
 def field_change_summary_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Events per month, field and change type."""
-    log = JobContext(spark, source_dir).models.change_log_full
+    log = changes.field_changes(JobContext(spark, source_dir).models.status_history)
     return log.groupBy(F.trunc("changed_at", "month").alias("change_month"), "changed_field",
                        "change_type").agg(F.count(F.lit(1)).alias("change_count"),
                                           F.count_distinct("well_id").alias("well_count"))
@@ -89,7 +89,7 @@ def field_change_summary_monthly(spark: SparkSession, source_dir: str) -> DataFr
 
 def lifecycle_transition_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """How often wells moved from one (normalised) lifecycle to another."""
-    log = JobContext(spark, source_dir).models.change_log_full
+    log = changes.field_changes(JobContext(spark, source_dir).models.status_history)
     moves = log.where((F.col("changed_field") == "lifecycle")
                       & (F.col("change_type") == "VALUE_CHANGE"))
     return moves.groupBy(norm("old_value").alias("from_lifecycle"),

@@ -111,7 +111,7 @@ class WellModels:
     def lookback_log(self) -> DataFrame:
         """The change log as maintained batch by batch with the 7-day lookback."""
         step = changes.lookback_refresh(self.src.snapshot, self.prior_change_log, self.src.feed,
-                                        replay=self.replay, keep=self._stage)
+                                        keep=self._kept, replay=self.replay)
         return self._kept(step.log, "lookback_log")
 
     # -- business history and reconciliation --------------------------------------

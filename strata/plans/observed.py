@@ -146,7 +146,7 @@ def daily_lifecycle_census(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def lifecycle_time_in_status(spark: SparkSession, source_dir: str) -> DataFrame:
     """Observed time per well and normalised lifecycle, open periods cut at 2025."""
-    p = JobContext(spark, source_dir).models.lifecycle_periods
+    p = collapse_periods(JobContext(spark, source_dir).models.status_history)
     horizon = F.lit("2025-01-01 00:00:00").cast("timestamp_ntz")
     return p.groupBy("well_id", norm("lifecycle").alias("lifecycle_norm")).agg(
         F.count(F.lit(1)).alias("period_count"),
@@ -157,7 +157,7 @@ def lifecycle_time_in_status(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_period_duration_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate 50/90/99th percentile hours of closed lifecycle periods."""
-    p = JobContext(spark, source_dir).models.lifecycle_periods
+    p = collapse_periods(JobContext(spark, source_dir).models.status_history)
     hours = seconds_between(F.col("snapshot_valid_from"), F.col("snapshot_valid_to")) / 3600.0
     q = F.percentile_approx(hours, [0.5, 0.9, 0.99], 10000)
     agg = (p.where(F.col("snapshot_valid_to").isNotNull())

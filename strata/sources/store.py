@@ -38,6 +38,13 @@ def store_root(spark: SparkSession, source_dir: str) -> str:
     return f"{checkpoint_dir(spark)}/{STORE_FOLDER}/{tag}"
 
 
+def file_status(spark: SparkSession, path: str):
+    """Hadoop's status of a file or folder on any storage, or None if there is none."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    storage = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return storage.getFileStatus(place) if storage.exists(place) else None
+
+
 class TableStore:
     """Versioned tables under one root folder."""
 

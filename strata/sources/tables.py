@@ -8,26 +8,27 @@ types downstream.
 
 from __future__ import annotations
 
-import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata import schemas
+from strata.sources.store import file_status
 
 
-def table_path(source_dir: str, name: str) -> str:
+def table_path(spark: SparkSession, source_dir: str, name: str) -> str:
     """Location of table ``name`` under ``source_dir`` (``name.parquet`` or ``name/``)."""
     base = source_dir.rstrip("/")
-    candidate = f"{base}/{name}.parquet"
-    if "://" in base or os.path.exists(candidate):
-        return candidate
-    return f"{base}/{name}"
+    folder = f"{base}/{name}"
+    return folder if file_status(spark, folder) else f"{folder}.parquet"
 
 
 def read_source(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Scan one raw table with its declared schema."""
+    """Scan one raw table with its declared schema; a declared column that it lacks is an error."""
+    missing = set(schemas.RAW_SCHEMAS[name].names) - set(spark.read.parquet(path).columns)
+    if missing:
+        raise ValueError(f"{path} lacks {', '.join(sorted(missing))}")
     return spark.read.schema(schemas.RAW_SCHEMAS[name]).parquet(path)
 
 
@@ -56,7 +57,7 @@ class Sources:
         self.source_dir = source_dir
 
     def path(self, name: str) -> str:
-        return table_path(self.source_dir, name)
+        return table_path(self.spark, self.source_dir, name)
 
     def read(self, name: str) -> DataFrame:
         return read_source(self.spark, self.path(name), name)

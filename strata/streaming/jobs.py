@@ -12,8 +12,6 @@ arrived since the last committed micro-batch and returns the current result.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +19,7 @@ from strata import schemas
 from strata.operators import changes, scd2
 from strata.operators.history import version_history
 from strata.plans.observed import quarantine_rows
-from strata.sources.store import TableStore, store_root
+from strata.sources.store import TableStore, file_status, store_root
 from strata.sources.tables import Sources, table_path
 from strata.streaming.state import EpochTables
 
@@ -29,13 +27,13 @@ from strata.streaming.state import EpochTables
 def feed_stream(spark: SparkSession, source_dir: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """The captured feed as a file stream with its declared schema."""
-    path = table_path(source_dir, "well_status_feed")
+    path = table_path(spark, source_dir, "well_status_feed")
     reader = spark.readStream.schema(schemas.WELL_STATUS_FEED)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    if path.endswith(".parquet") and os.path.isfile(path):
-        return reader.option("pathGlobFilter", os.path.basename(path)) \
-                     .parquet(os.path.dirname(path))
+    if file_status(spark, path).isFile():
+        folder, _, name = path.rpartition("/")
+        return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
 
@@ -43,6 +41,13 @@ def _store(spark: SparkSession, source_dir: str) -> TableStore:
     return TableStore(spark, store_root(spark, source_dir))
 
 
+def _state_name(spark: SparkSession, source_dir: str, job: str) -> str:
+    """Name of a job's state.  A feed that is one file has a state per content of that file,
+    so a replaced file is read anew."""
+    status = file_status(spark, table_path(spark, source_dir, "well_status_feed"))
+    return f"{job}_{status.getModificationTime()}_{status.getLen()}" if status.isFile() else job
+
+
 def _run(stream_writer, checkpoint: str) -> None:
     q = (stream_writer.option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
@@ -54,23 +59,28 @@ def stream_status_snapshot(spark: SparkSession, source_dir: str,
     """Streaming snapshot of the feed, starting from the stored type-2 history.
 
     Each micro-batch is replayed in (batch, update time, sequence) order onto
-    the snapshot committed by the previous micro-batch and committed as a
-    complete new version; null-key or null-time rows go to a quarantine table.
+    an earlier snapshot and committed as a complete new version; if rows of an
+    earlier capture batch arrive late, everything since is replayed with them
+    (see :meth:`EpochTables.replay_from`).  Null-key or null-time rows go to a
+    quarantine table.
     """
     store = _store(spark, source_dir)
-    state = EpochTables(store, "stream_status_snapshot")
+    name = _state_name(spark, source_dir, "stream_status_snapshot")
+    state = EpochTables(store, name)
     initial = Sources(spark, source_dir).snapshot
 
     def apply(batch: DataFrame, epoch: int) -> None:
         if state.committed("snapshot", epoch):
             return
-        prior = state.before("snapshot", epoch)
-        replay = scd2.replay_updates(prior if prior is not None else initial, batch)
-        state.commit(replay.quarantined, "quarantine", epoch)
-        state.commit(replay.snapshot, "snapshot", epoch)
+        start, updates = state.replay_from(batch, epoch)
+        prior = initial if start is None else state.at("snapshot", start)
+        arrived = scd2.replay_updates(prior, state.at("arrived", epoch))
+        state.commit(arrived.quarantined, "quarantine", epoch)
+        new = state.commit(scd2.replay_updates(prior, updates).new_versions, "versions", epoch)
+        state.commit(scd2.close_and_append(prior, new.drop("batch_id")), "snapshot", epoch)
 
     _run(feed_stream(spark, source_dir, max_files_per_trigger).writeStream.foreachBatch(apply),
-         f"{store.root}/_streams/stream_status_snapshot")
+         f"{store.root}/_streams/{name}")
     result = state.latest("snapshot")
     return result if result is not None else initial
 
@@ -81,28 +91,32 @@ def stream_change_log(spark: SparkSession, source_dir: str, lookback_days: int =
 
     A micro-batch may hold several capture batches; :func:`changes.lookback_refresh`
     gives exactly the result of processing them one at a time in order.  The
-    snapshot and the log of a micro-batch are committed under its id, and the
-    next micro-batch starts from the pair of an earlier id, so a retry after a
-    partial commit recomputes both.
+    snapshot and the log of a micro-batch are committed under its id, and a
+    later micro-batch starts from such a pair, so a retry after a partial commit
+    recomputes both.  Late rows of an earlier capture batch are replayed with
+    everything since.  Each lookback has a state of its own.
     """
     store = _store(spark, source_dir)
-    state = EpochTables(store, "stream_change_log")
+    name = _state_name(spark, source_dir, f"stream_change_log_{int(lookback_days)}d")
+    state = EpochTables(store, name)
     initial = Sources(spark, source_dir).snapshot
     initial_log = changes.field_changes(version_history(initial))
 
     def apply(batch: DataFrame, epoch: int) -> None:
         if state.committed("log", epoch):
             return
-        prior = state.before("snapshot", epoch)
-        prior_log = state.before("log", epoch)
-        step = changes.lookback_refresh(prior if prior is not None else initial,
-                                        prior_log if prior_log is not None else initial_log,
-                                        batch, lookback_days)
-        state.commit(step.snapshot, "snapshot", epoch)
+        start, updates = state.replay_from(batch, epoch)
+        if start is None:
+            prior, prior_log = initial, state.commit(initial_log, "initial_log", epoch)
+        else:
+            prior, prior_log = state.at("snapshot", start), state.at("log", start)
+        step = changes.lookback_refresh(prior, prior_log, updates,
+                                        lambda df, table: state.commit(df, table, epoch),
+                                        lookback_days)
         state.commit(step.log, "log", epoch)
 
     _run(feed_stream(spark, source_dir, max_files_per_trigger).writeStream.foreachBatch(apply),
-         f"{store.root}/_streams/stream_change_log")
+         f"{store.root}/_streams/{name}")
     result = state.latest("log")
     return result if result is not None else initial_log
 
@@ -119,7 +133,8 @@ def stream_latest_status(spark: SparkSession, source_dir: str,
     upserted into the keyed table, committed as a new version.
     """
     store = _store(spark, source_dir)
-    state = EpochTables(store, "stream_latest_status")
+    name = _state_name(spark, source_dir, "stream_latest_status")
+    state = EpochTables(store, name)
     feed = feed_stream(spark, source_dir, max_files_per_trigger)
     valid = feed.where(F.col("uwi").isNotNull() & F.col("last_updated_at").isNotNull())
     best = valid.groupBy("uwi").agg(F.max(F.struct(
@@ -136,7 +151,7 @@ def stream_latest_status(spark: SparkSession, source_dir: str,
         state.commit(merged.select(*LATEST_COLUMNS), "table", epoch)
 
     _run(rows.writeStream.outputMode("update").foreachBatch(upsert),
-         f"{store.root}/_streams/stream_latest_status")
+         f"{store.root}/_streams/{name}")
     result = state.latest("table")
     if result is None:
         return spark.createDataFrame([], rows.schema).select(*LATEST_COLUMNS)
@@ -151,9 +166,10 @@ def stream_feed_quarantine(spark: SparkSession, source_dir: str,
     its checkpoint makes the appends exactly-once across restarts.
     """
     store = _store(spark, source_dir)
-    out = f"{store.root}/stream_feed_quarantine"
+    name = _state_name(spark, source_dir, "stream_feed_quarantine")
+    out = f"{store.root}/{name}"
     well = Sources(spark, source_dir).well
     rows = quarantine_rows(feed_stream(spark, source_dir, max_files_per_trigger), well)
     _run(rows.writeStream.format("parquet").option("path", out).outputMode("append"),
-         f"{store.root}/_streams/stream_feed_quarantine")
+         f"{store.root}/_streams/{name}")
     return spark.read.schema(rows.schema).parquet(out)

@@ -174,3 +174,32 @@ def test_merge_periods_equal_day_union(spark):
                 cur_s, cur_e, n = s, e, 1
         expected.append((k, v, cur_s, None if cur_e == MAX else cur_e, n))
     assert rows(got) == rows(expected)
+
+
+def test_far_future_date_adds_no_rows_to_other_keys(spark):
+    from strata.functions import max_ts
+    from strata.operators.intervals import _start_bins, overlap_join
+    data = [(f"W{i}", f"r{i}", dt.datetime(2020, 1, 1), None) for i in range(50)]
+    data.append(("W0", "far", dt.datetime(9998, 1, 1), None))
+    df = spark.createDataFrame(data, "k string, id string, s timestamp_ntz, e timestamp_ntz")
+    bins = {r["k"]: len(r["__key_bins"]) for r in
+            _start_bins(df.withColumn("b", year_bin(F.col("s"))), ["k"], "b").collect()}
+    assert bins == {"W0": 2} | {f"W{i}": 1 for i in range(1, 50)}
+    right = df.select(*[F.col(c).alias("r_" + c) for c in df.columns])
+    got = overlap_join(df, right, [("k", "r_k")], F.col("s"), F.col("e"), "r_s", "r_e", max_ts())
+    assert sorted((r["id"], r["r_id"]) for r in got.collect() if r["k"] == "W0") == [
+        ("far", "far"), ("far", "r0"), ("r0", "far"), ("r0", "r0")]
+    assert got.count() == 49 + 4
+
+
+def test_midnights_do_not_depend_on_the_time_zone(spark):
+    from strata.operators.intervals import midnights
+    df = spark.createDataFrame([(dt.datetime(2024, 4, 26, 1), dt.datetime(2024, 4, 27, 1))],
+                               "s timestamp_ntz, e timestamp_ntz")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Africa/Cairo")     # no midnight on 26 April 2024
+    try:
+        found = df.select(midnights(F.col("s"), F.col("e"), "2024-01-01", "2024-12-31")).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert found == [dt.date(2024, 4, 27)]

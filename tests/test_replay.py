@@ -2,11 +2,13 @@
 
 import datetime as dt
 import random
+import tempfile
 
 import pytest
 
 from strata import schemas
 from strata.operators import changes, history, scd2
+from strata.sources.store import TableStore
 from tests import replay_model
 from tests.conftest import rows
 
@@ -96,8 +98,10 @@ def test_stepwise_replay_equals_one_pass_and_is_idempotent(spark):
 def test_lookback_refresh_equals_batch_by_batch(spark, seed):
     feed, prior = _feed(seed), _prior()
     prior_df = _df(spark, prior, schemas.WELL_STATUS_SNAPSHOT)
-    prior_log = changes.field_changes(history.version_history(prior_df))
-    step = changes.lookback_refresh(prior_df, prior_log, _df(spark, feed, schemas.WELL_STATUS_FEED))
+    store = TableStore(spark, tempfile.mkdtemp(prefix="strata-lookback-"))
+    prior_log = store.write(changes.field_changes(history.version_history(prior_df)), "prior_log")
+    step = changes.lookback_refresh(prior_df, prior_log, _df(spark, feed, schemas.WELL_STATUS_FEED),
+                                    store.write)
     snap, log = replay_model.lookback_per_batch(prior, feed)
     assert rows(step.log) == rows(log)
     full = rows(changes.field_changes(history.version_history(step.snapshot)))

@@ -1,5 +1,6 @@
 """Streaming jobs equal their batch forms, however the feed is split and restarted."""
 
+import datetime as dt
 import os
 import shutil
 import tempfile
@@ -77,3 +78,52 @@ def test_streams_equal_batch_across_restart(spark, feed_parts):
 
     # a rerun with nothing new changes nothing
     assert rows(jobs.stream_change_log(spark, root)) == rows(log)
+
+
+@pytest.fixture
+def split_batches(spark, tmp_path):
+    """Two capture batches of one made-up well, cut into files that arrive out of order."""
+    for t, schema in (("well_status_snapshot", schemas.WELL_STATUS_SNAPSHOT), ("well", schemas.WELL)):
+        spark.createDataFrame([], schema).write.parquet(str(tmp_path / t))
+
+    def update(seq, batch, hour, condition):
+        at = dt.datetime(2024, 3, 1 + hour // 24, hour % 24)
+        row = {c: None for c in schemas.WELL_STATUS_FEED.names}
+        return row | {"change_seq": seq, "batch_id": batch, "captured_at": at, "uwi": "W1", "well_status_id": "S1",
+                      "condition": condition, "last_updated_at": at}
+
+    files = [[update(3, 2, 30, "IDLE")], [update(2, 1, 2, "ACTIVE")], [update(1, 1, 1, "IDLE"), update(4, 2, 31, "ACTIVE")]]
+
+    def deliver(i):
+        staged = tmp_path / f"staged-{i}"
+        spark.createDataFrame([tuple(r[c] for c in schemas.WELL_STATUS_FEED.names) for r in files[i]],
+                              schemas.WELL_STATUS_FEED).coalesce(1).write.parquet(str(staged))
+        target = tmp_path / "well_status_feed"
+        target.mkdir(exist_ok=True)
+        shutil.copy(next(staged.glob("*.parquet")), target / f"{i}.parquet")
+        os.utime(target / f"{i}.parquet", (1_700_000_000 + i, 1_700_000_000 + i))
+
+    return str(tmp_path), deliver, len(files)
+
+
+def test_batch_split_over_files_out_of_order(spark, split_batches):
+    root, deliver, n = split_batches
+    for i in range(n):                             # a restart after every file
+        deliver(i)
+        snap = jobs.stream_status_snapshot(spark, root)
+        log = jobs.stream_change_log(spark, root)
+    m = WellModels(spark, root)
+    assert snap.count() == 4
+    assert rows(snap) == rows(m.snapshot)
+    assert log.count() == 3
+    assert rows(log) == rows(m.lookback_log)
+
+
+def test_replaced_feed_file_is_read_anew(spark, data_dir, tmp_path):
+    for t in STATIC:
+        shutil.copy(os.path.join(data_dir, "sf0.001", f"{t}.parquet"), tmp_path / f"{t}.parquet")
+    feed = spark.read.schema(schemas.WELL_STATUS_FEED).parquet(os.path.join(data_dir, "sf0.001", "well_status_feed.parquet"))
+    for i, part in enumerate((feed.where("batch_id < 2000"), feed)):
+        part.coalesce(1).write.parquet(str(tmp_path / f"staged-{i}"))
+        shutil.copy(next((tmp_path / f"staged-{i}").glob("*.parquet")), tmp_path / "well_status_feed.parquet")
+        assert rows(jobs.stream_status_snapshot(spark, str(tmp_path))) == rows(WellModels(spark, str(tmp_path)).snapshot)
