@@ -55,7 +55,7 @@ def learn_profiles(docs: DataFrame, most: int = MOST_PER_LANGUAGE) -> dict[str,
     parts = Window.partitionBy("lang", F.pmod("turn", F.lit(64))).orderBy("turn", "doc_id")
     first = known.withColumn("place", F.row_number().over(parts)).filter(F.col("place") <= -(-most // 64))     # no task ranks a whole language
     chosen = first.select(F.col("lang").alias("chosen_lang"), F.col("doc_id").alias("chosen_id")).distinct()
-    sample = docs.join(F.broadcast(chosen), (F.col("doc_id") == F.col("chosen_id")) & (F.col("lang") == F.col("chosen_lang")))
+    sample = docs.select("doc_id", "lang", "text").join(F.broadcast(chosen), (F.col("doc_id") == F.col("chosen_id")) & (F.col("lang") == F.col("chosen_lang")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_slices(batches):

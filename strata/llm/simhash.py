@@ -141,9 +141,9 @@ def near_links(distinct: DataFrame, most: int = MOST_BITS) -> DataFrame:
              .withColumn("low", F.when(F.col("mask") < 0, 0).otherwise(F.least("branch", F.col("branch").bitwiseXOR(F.col("mask"))))))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches)
-        if not len(table):
+        if not (filled := [b for b in batches if b.num_rows]):
             return
+        table = pa.Table.from_batches(filled)
         trie, mask, low, turn, code = (table.column(c).to_numpy() for c in ("trie", "mask", "low", "turn", "code"))
         codes = code.view(np.uint64)
         order = np.lexsort((codes, low, mask, trie))
@@ -151,8 +151,8 @@ def near_links(distinct: DataFrame, most: int = MOST_BITS) -> DataFrame:
         fresh = np.flatnonzero(np.concatenate([[True], (trie[1:] != trie[:-1]) | (mask[1:] != mask[:-1]) | (low[1:] != low[:-1])]))
         end = np.concatenate([fresh[1:], [len(codes)]])
         # With a mask, the group holds two subtrees, one behind the other.
-        own = (codes >> np.uint64(64 - QUARTER - SPLIT_BITS)) & np.uint64((1 << SPLIT_BITS) - 1)
-        before = np.concatenate([[0], np.cumsum(own == low.astype(np.uint64))])
+        branch_of = (codes >> np.uint64(64 - QUARTER - SPLIT_BITS)) & np.uint64((1 << SPLIT_BITS) - 1)
+        before = np.concatenate([[0], np.cumsum(branch_of == low.astype(np.uint64))])
         cut = fresh + before[end] - before[fresh]
         two = mask[fresh] > 0
         roots = np.stack([fresh, np.where(two, cut, end), np.where(two, cut, fresh), end])

@@ -139,7 +139,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED)
     chosen = (labels.filter(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
               .select(F.col("doc_id").alias("label_id"), F.col("toxic").cast("int").alias("toxic"))
               .orderBy(F.xxhash64("label_id"), "label_id", "toxic").limit(most))
-    sample = stage(docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("label_id")).select("text", "toxic"), "labelled")
+    sample = stage(docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("label_id")).select("text", "toxic"), "labelled")
     sample = sample.repartition(sample.sparkSession.sparkContext.defaultParallelism)
     total = Counter({r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()})
     if not total[1]:
