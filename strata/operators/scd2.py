@@ -133,6 +133,23 @@ def close_and_append(prior: DataFrame, new_versions: DataFrame,
     return closed.unionByName(opened).unionByName(new_versions.select(*cols))
 
 
+def repair_versions(snapshot: DataFrame, c: SnapshotColumns = DEFAULT,
+                    bucket_unit: str = "hour") -> DataFrame:
+    """Close versions at the start of their key's next one where they last longer.
+
+    Adds ``repaired``.  Gaps stay gaps, and no row is added or dropped.  Afterwards
+    no two versions of a key overlap, at most the last one is open, and a second
+    repair changes nothing.
+    """
+    nxt = neighbour(snapshot, [c.key], [c.valid_from, c.version], [c.valid_from],
+                    time_bucket(c.valid_from, bucket_unit), "next", prefix="__next_")
+    start, end = F.col("__next_" + c.valid_from), F.col(c.valid_to)
+    late = start.isNotNull() & (end.isNull() | (end > start))
+    return (nxt.withColumn("repaired", late)
+            .withColumn(c.valid_to, F.when(F.col("repaired"), start).otherwise(end))
+            .select(*snapshot.columns, "repaired"))
+
+
 def apply_extract(prior: DataFrame, extract: DataFrame, c: SnapshotColumns = DEFAULT):
     """Apply one full extract of the current source to a snapshot.
 

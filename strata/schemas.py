@@ -54,7 +54,12 @@ WELL_STATUS_NATIVE = _struct(
 
 JV_INTEREST = _struct(("jv_contract_name", S), ("interest_pct", T.DecimalType(5, 2)))
 
+STORE_VERSION = T.StructType([
+    T.StructField("version_id", T.LongType()), T.StructField("table_name", T.StringType()),
+    T.StructField("committed_at", T.TimestampNTZType()), T.StructField("size_bytes", T.LongType())])
+
 RAW_SCHEMAS = {
+    "store_version": STORE_VERSION,
     "well": WELL,
     "well_status": WELL_STATUS,
     "well_status_feed": WELL_STATUS_FEED,

@@ -20,7 +20,7 @@ from strata.operators import changes, scd2
 from strata.operators.history import version_history
 from strata.plans.observed import quarantine_rows
 from strata.sources.store import TableStore, file_status, store_root
-from strata.sources.tables import Sources, table_path
+from strata.sources.tables import Sources, state_name, table_path
 from strata.streaming.state import EpochTables
 
 
@@ -41,13 +41,6 @@ def _store(spark: SparkSession, source_dir: str) -> TableStore:
     return TableStore(spark, store_root(spark, source_dir))
 
 
-def _state_name(spark: SparkSession, source_dir: str, job: str) -> str:
-    """Name of a job's state.  A feed that is one file has a state per content of that file,
-    so a replaced file is read anew."""
-    status = file_status(spark, table_path(spark, source_dir, "well_status_feed"))
-    return f"{job}_{status.getModificationTime()}_{status.getLen()}" if status.isFile() else job
-
-
 def _run(stream_writer, checkpoint: str) -> None:
     q = (stream_writer.option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
@@ -65,7 +58,7 @@ def stream_status_snapshot(spark: SparkSession, source_dir: str,
     quarantine table.
     """
     store = _store(spark, source_dir)
-    name = _state_name(spark, source_dir, "stream_status_snapshot")
+    name = state_name(spark, source_dir, "stream_status_snapshot")
     state = EpochTables(store, name)
     initial = Sources(spark, source_dir).snapshot
 
@@ -97,7 +90,7 @@ def stream_change_log(spark: SparkSession, source_dir: str, lookback_days: int =
     everything since.  Each lookback has a state of its own.
     """
     store = _store(spark, source_dir)
-    name = _state_name(spark, source_dir, f"stream_change_log_{int(lookback_days)}d")
+    name = state_name(spark, source_dir, f"stream_change_log_{int(lookback_days)}d")
     state = EpochTables(store, name)
     initial = Sources(spark, source_dir).snapshot
     initial_log = changes.field_changes(version_history(initial))
@@ -133,7 +126,7 @@ def stream_latest_status(spark: SparkSession, source_dir: str,
     upserted into the keyed table, committed as a new version.
     """
     store = _store(spark, source_dir)
-    name = _state_name(spark, source_dir, "stream_latest_status")
+    name = state_name(spark, source_dir, "stream_latest_status")
     state = EpochTables(store, name)
     feed = feed_stream(spark, source_dir, max_files_per_trigger)
     valid = feed.where(F.col("uwi").isNotNull() & F.col("last_updated_at").isNotNull())
@@ -166,7 +159,7 @@ def stream_feed_quarantine(spark: SparkSession, source_dir: str,
     its checkpoint makes the appends exactly-once across restarts.
     """
     store = _store(spark, source_dir)
-    name = _state_name(spark, source_dir, "stream_feed_quarantine")
+    name = state_name(spark, source_dir, "stream_feed_quarantine")
     out = f"{store.root}/{name}"
     well = Sources(spark, source_dir).well
     rows = quarantine_rows(feed_stream(spark, source_dir, max_files_per_trigger), well)
