@@ -82,6 +82,30 @@ def refresh_changes(log: DataFrame, history: DataFrame, lookback_days: int = 7,
     return upsert(log, keep(events, "recomputed_events") if keep is not None else events)
 
 
+def refreshed_batches(versions: DataFrame, events: DataFrame, prior_log: DataFrame,
+                      lookback_days: int = 7, key: str = "well_id") -> DataFrame:
+    """Per key and capture batch with new versions: the latest start, and whether that batch's
+    refresh recomputes the key (``recognised``).
+
+    ``versions`` has ``key``, ``status_version_id``, ``valid_from`` and ``batch_id``; ``events``
+    holds at least the new versions' events.  The mark before a batch is a running max over one
+    row per batch, a number bounded by the capture schedule.
+    """
+    mark = F.coalesce(prior_log.agg(F.max("changed_at")).scalar(), empty_log_mark())
+    per_batch_events = (events.join(versions.select("status_version_id", "batch_id"), "status_version_id")
+                        .groupBy("batch_id").agg(F.max("changed_at").alias("__y")))
+    batches = versions.select("batch_id").distinct().join(per_batch_events, "batch_id", "left")
+    earlier = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
+    cutoffs = batches.select(
+        "batch_id",
+        (F.greatest(mark, F.max("__y").over(earlier))
+         - F.expr(f"INTERVAL {int(lookback_days)} DAYS")).alias("__cutoff"))
+    return (versions.groupBy(key, "batch_id").agg(F.max("valid_from").alias("latest_start"))
+            .join(cutoffs, "batch_id")
+            .select(key, "batch_id", "latest_start",
+                    (F.col("latest_start") > F.col("__cutoff")).alias("recognised")))
+
+
 @dataclass
 class LookbackStep:
     snapshot: DataFrame
@@ -122,25 +146,39 @@ def lookback_refresh(prior_snapshot: DataFrame, prior_log: DataFrame, updates: D
     touched = history.join(nv.select(key).distinct(), key, "left_semi")
     events = keep(field_changes(touched, key=key), "lookback_events")
 
-    mark = F.coalesce(prior_log.agg(F.max("changed_at")).scalar(), empty_log_mark())
-    per_batch_events = (events.join(nv.select("status_version_id", "batch_id"), "status_version_id")
-                        .groupBy("batch_id").agg(F.max("changed_at").alias("__y")))
-    batches = nv.select("batch_id").distinct().join(per_batch_events, "batch_id", "left")
-    earlier = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
-    cutoffs = batches.select(
-        "batch_id",
-        (F.greatest(mark, F.max("__y").over(earlier))
-         - F.expr(f"INTERVAL {int(lookback_days)} DAYS")).alias("__cutoff"))
-
-    latest_per_batch = nv.groupBy(key, "batch_id").agg(F.max("valid_from").alias("__x"))
-    recognised = (latest_per_batch.join(cutoffs, "batch_id")
-                  .where(F.col("__x") > F.col("__cutoff"))
-                  .groupBy(key).agg(F.max("__x").alias("__reach")))
+    recognised = (refreshed_batches(nv, events, prior_log, lookback_days, key).where("recognised")
+                  .groupBy(key).agg(F.max("latest_start").alias("__reach")))
     entering = (events.join(recognised, key)
                 .where(F.col("changed_at") <= F.col("__reach")).select(*CHANGE_LOG_COLUMNS))
     return LookbackStep(replay.snapshot, upsert(prior_log, entering), replay.new_versions)
 
 
+def entry_delays(versions: DataFrame, events: DataFrame, prior_log: DataFrame,
+                 lookback_days: int = 7, key: str = "well_id") -> DataFrame:
+    """Per capture batch, how many hourly runs its versions waited to enter the maintained log.
+
+    Only versions with an event count.  A version enters with the first batch, from its own on,
+    whose refresh recomputes its key, and is missing if there is none.  Arguments are those of
+    :func:`refreshed_batches`.
+    """
+    changed = versions.join(events.select("status_version_id").distinct(), "status_version_id", "left_semi")
+    counts = changed.groupBy(key, "batch_id").agg(F.count(F.lit(1)).alias("__n"))
+    from_here = Window.partitionBy(key).orderBy("batch_id").rowsBetween(0, Window.unboundedFollowing)
+    entered = F.min(F.when(F.col("recognised"), F.col("batch_id"))).over(from_here)
+    waited = (refreshed_batches(versions, events, prior_log, lookback_days, key)
+              .withColumn("__delay", entered - F.col("batch_id"))
+              .join(counts, [key, "batch_id"]))
+
+    def versions_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("__n")).otherwise(0))
+
+    delay = F.col("__delay")
+    return waited.groupBy("batch_id").agg(
+        F.sum("__n").alias("version_count"), versions_where(delay == 0).alias("same_batch_count"),
+        versions_where(delay > 0).alias("later_count"), versions_where(delay.isNull()).alias("missing_count"),
+        F.max(delay).alias("max_delay_hours"))
+
+
 def late_captured_keys(updates: DataFrame, lookback_days: int = 7, key: str = "uwi") -> DataFrame:
     """Keys with an update captured more than the lookback after it was made."""
     late = F.col("captured_at") > F.col("last_updated_at") + F.expr(

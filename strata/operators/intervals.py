@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.operators.sequence import neighbour, running_max_before
@@ -190,6 +190,51 @@ def overlap_join(left: DataFrame, right: DataFrame, keys: Sequence[tuple[str, st
     return matched.unionByName(unmatched).drop("__lrow")
 
 
+def settle_periods(df: DataFrame, keys: Sequence[str], start: str, end: str,
+                   ranking: Sequence[str]) -> DataFrame:
+    """Settle overlapping periods of days into one timeline per key (nulls are a key of their own).
+
+    On each covered day the row with the latest start wins, then the one greatest in ``ranking``
+    in turn, null being greatest.  Returns ``keys``, the winner's last ranking column,
+    ``valid_from`` and ``valid_to`` per maximal run of days with that value, and whether any day
+    of the run had more than one row (``contested``).  Rows that cover no day are ignored.
+
+    The winner changes only on days when a row starts or ends.  Rows are cut at the ends of those
+    years and equal pieces are merged, so what is compared within a key and year is bounded by
+    the calendar, however many rows the key has.
+    """
+    s, e, value = F.col(start), F.col(end), ranking[-1]
+    rank = F.struct(s.alias("start"), *[
+        F.struct(F.col(c).isNull().alias("none"), F.col(c).alias("it")).alias(c) for c in ranking])
+    rows = (df.where(s.isNotNull() & (e.isNull() | (e > s)))
+            .groupBy(F.struct(*keys).alias("__k"), s.alias("__s"), e.alias("__e"))
+            .agg(F.max(rank).alias("__best"), F.count(F.lit(1)).alias("__n")))
+    turns = (rows.select("__k", F.explode(F.array("__s", "__e")).alias("__day"))
+             .where(F.col("__day").isNotNull()).distinct().withColumn("__year", F.year("__day")))
+    last_year = F.coalesce(F.year(F.date_sub("__e", 1)), F.lit(2**31 - 1))
+    pieces = (rows.join(_start_bins(turns, ["__k"], "__year"), "__k")
+              .withColumn("__year", F.explode(_within(F.year("__s"), last_year)))
+              .groupBy("__k", "__year", F.greatest("__s", F.make_date("__year", F.lit(1), F.lit(1))).alias("__s"),
+                       F.least("__e", F.make_date(F.col("__year") + 1, F.lit(1), F.lit(1))).alias("__e"))
+              .agg(F.max("__best").alias("__best"), F.sum("__n").alias("__n")))
+    days = turns.groupBy("__k", "__year").agg(F.collect_set("__day").alias("__days"))
+    covered = pieces.join(days, ["__k", "__year"]).select("__k", "__best", "__n", F.explode(F.filter(
+        "__days", lambda day: (day >= F.col("__s")) & (day < F.col("__e")))).alias("__day"))
+    free = turns.select("__k", F.lit(None).cast(covered.schema["__best"].dataType).alias("__best"),
+                        F.lit(0).cast("long").alias("__n"), "__day")
+    states = (covered.unionByName(free).groupBy("__k", "__day")
+              .agg(F.max("__best")[value]["it"].alias(value), F.sum("__n").alias("__n")))
+    in_order = Window.partitionBy("__k").orderBy("__day")     # at most one row per day of the calendar
+    state = F.struct(F.col("__n") > 0, F.col(value))
+    runs = (states.withColumn("__next", F.lead("__day").over(in_order))
+            .withColumn("__turn", (~state.eqNullSafe(F.lag(state).over(in_order))).cast("int"))
+            .withColumn("__run", F.sum("__turn").over(in_order)))
+    return (runs.where("__n > 0").groupBy("__k", "__run").agg(
+                F.min_by(value, "__day").alias(value), F.min("__day").alias("valid_from"),
+                F.max_by("__next", "__day").alias("valid_to"), (F.max("__n") > 1).alias("contested"))
+            .select(*[F.col("__k")[k].alias(k) for k in keys], value, "valid_from", "valid_to", "contested"))
+
+
 def merge_periods(df: DataFrame, keys: Sequence[str], start: str, end: str, bucket: Column,
                   max_value: Column) -> DataFrame:
     """Merge overlapping or touching periods of each key into continuous spans.

@@ -3,7 +3,8 @@
 * :func:`align_periods` - each observed period against the business rows in
   force on the date it started;
 * :func:`period_coverage` - how much of each business period was observed;
-* :func:`period_fidelity` - whether its start and end dates were reproduced.
+* :func:`period_fidelity` - whether its start and end dates were reproduced;
+* :func:`recording_delay` - how long after it took effect it was recorded.
 
 Observation is compared as instants in coverage and as dates in alignment and
 fidelity; the two are never derived from one another.
@@ -99,6 +100,29 @@ def period_coverage(native: DataFrame, periods: DataFrame) -> DataFrame:
     return j.withColumn("coverage_status", status).select(*COVERAGE_COLUMNS)
 
 
+def recording_delay(native: DataFrame, periods: DataFrame, versions: DataFrame) -> DataFrame:
+    """When each business period took effect, was recorded by the source and was captured.
+
+    The period counts as recorded at the start of its first match (see :func:`period_coverage`).
+    ``versions`` are the replayed versions with their ``captured_at``; older ones have none.
+    Business rows that repeat stay repeated.
+    """
+    row = ["native_status_id", "well_id", "native_lifecycle", "native_effective_date",
+           "native_expiry_date", "native_active_ind", "first_snapshot_observed_at"]
+    match = ["snapshot_valid_from", "starting_status_version_id"]
+    first = (period_coverage(native, periods).groupBy(*row, *match).agg(F.count(F.lit(1)).alias("copies"))
+             .groupBy(*row).agg(F.min(F.struct(*match, "copies")).alias("first"))
+             .select(*row, "first.*").withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))))
+    captured = versions.select(F.col("snapshot_version_id").alias("__version"), "captured_at")
+    observable = midnight("native_effective_date") >= F.col("first_snapshot_observed_at")
+    return (first.join(captured, F.col("starting_status_version_id") == F.col("__version"), "left")
+            .select("native_status_id", "well_id", "native_lifecycle",
+                    F.col("native_effective_date").alias("effective_date"),
+                    F.col("snapshot_valid_from").alias("source_updated_at"), "captured_at",
+                    F.datediff(F.to_date("snapshot_valid_from"), "native_effective_date").alias("days_to_source"),
+                    F.coalesce(observable, F.lit(False)).alias("start_observable")))
+
+
 def period_fidelity(coverage: DataFrame) -> DataFrame:
     """Grade whether each business period's start and end dates were reproduced."""
     matched = F.col("snapshot_lifecycle").isNotNull()

@@ -44,7 +44,7 @@ class Replay:
     """Result of replaying updates: the new snapshot plus audit tables."""
 
     snapshot: DataFrame
-    new_versions: DataFrame   # payload + version id, valid_from/valid_to and the batch
+    new_versions: DataFrame   # payload + version id, valid_from/valid_to, batch and capture time
     ignored: DataFrame        # valid updates that did not advance the update time
     quarantined: DataFrame    # updates with a null key or time
 
@@ -102,7 +102,7 @@ def replay_updates(prior: DataFrame, updates: DataFrame, c: SnapshotColumns = DE
     new = neighbour(new, [key], [t], [t], time_bucket(t, bucket_unit), "next", prefix="__next_")
     new_versions = new.select(
         version_id(key, t).alias(c.version), *payload,
-        F.col(t).alias(c.valid_from), F.col("__next_" + t).alias(c.valid_to), b,
+        F.col(t).alias(c.valid_from), F.col("__next_" + t).alias(c.valid_to), b, c.captured_at,
     )
 
     high_water = F.when(F.col("__carry").isNull() | (F.col(t) > F.col("__carry")), F.col(t)) \

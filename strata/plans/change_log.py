@@ -104,6 +104,22 @@ def lookback_missed_events(spark: SparkSession, source_dir: str) -> DataFrame:
     return changes.compare_logs(m.change_log_full, m.lookback_log)
 
 
+def change_log_latency(spark: SparkSession, source_dir: str, lookback_days: int = 7) -> DataFrame:
+    """Per capture batch, how long its versions waited to enter the maintained change log.
+
+    Beside the capture delay profile, this shows whether the lookback is long enough.
+    """
+    ctx = JobContext(spark, source_dir)
+    m = ctx.models
+    versions = m.replay.new_versions.select(
+        F.col("uwi").alias("well_id"), F.col("snapshot_version_id").alias("status_version_id"),
+        "valid_from", "batch_id")
+    touched = m.status_history.join(versions.select("well_id").distinct(), "well_id", "left_semi")
+    events = ctx.stage(changes.field_changes(touched).select("status_version_id", "changed_at").distinct(),
+                       "changed_versions")
+    return changes.entry_delays(versions, events, changes.field_changes(m.prior_history), lookback_days)
+
+
 # -- reference SQL (DuckDB) of the jobs above ------------------------------------------
 
 CHANGE_LOG_SQL = with_ctes(CHANGE_LOG_CTE, "SELECT * FROM change_log")

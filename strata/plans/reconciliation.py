@@ -11,6 +11,7 @@ from strata.operators.intervals import (
     merge_periods,
     midnights,
     point_in_period_join,
+    settle_periods,
     uncovered_gaps,
 )
 from strata.plans.context import JobContext
@@ -165,6 +166,23 @@ def native_period_merge(spark: SparkSession, source_dir: str) -> DataFrame:
         .select("well_id", "lifecycle_norm", "span_start", "span_end", "period_count")
 
 
+def build_business_status_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One authoritative timeline per well and status type from overlapping business periods.
+
+    On any date it shows the value that :func:`resolve_current_native_status` picks for it.
+    """
+    ctx = JobContext(spark, source_dir)
+    timeline = settle_periods(ctx.models.staged_native, ["well_id", "status_type"], "effective_date",
+                              "expiry_date", ["row_changed_at", "status_id", "status_value"])
+    return ctx.write(timeline, "business_status_timeline")
+
+
+def lifecycle_recording_delay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """When each business lifecycle period took effect, was recorded and was captured."""
+    m = JobContext(spark, source_dir).models
+    return reconcile.recording_delay(m.native_lifecycle, m.lifecycle_periods, m.replay.new_versions)
+
+
 def daily_lifecycle_agreement(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per day of 2024: wells observed, wells also in business history, and agreeing wells.
 
@@ -322,3 +340,43 @@ SELECT well_id, lifecycle_norm, min(s) AS span_start,
        CASE WHEN max(e) = DATE '9999-12-31' THEN NULL ELSE max(e) END AS span_end,
        count(*) AS period_count
 FROM numbered GROUP BY well_id, lifecycle_norm, span_no""")
+BUSINESS_TIMELINE_SQL = with_ctes(STAGED_NATIVE_CTE, """,
+n AS (SELECT * FROM staged_native
+      WHERE effective_date IS NOT NULL AND (expiry_date IS NULL OR expiry_date > effective_date)),
+turns AS (SELECT well_id, status_type, effective_date AS d FROM n
+          UNION SELECT well_id, status_type, expiry_date FROM n WHERE expiry_date IS NOT NULL),
+covering AS (
+  SELECT t.*, n.status_value, count(n.effective_date) OVER (PARTITION BY t.well_id, t.status_type, t.d) AS c,
+         row_number() OVER (PARTITION BY t.well_id, t.status_type, t.d
+           ORDER BY n.effective_date DESC, n.row_changed_at DESC NULLS FIRST,
+                    n.status_id DESC NULLS FIRST, n.status_value DESC NULLS FIRST) AS rn
+  FROM turns t LEFT JOIN n
+    ON t.well_id IS NOT DISTINCT FROM n.well_id AND t.status_type IS NOT DISTINCT FROM n.status_type
+   AND n.effective_date <= t.d AND (n.expiry_date IS NULL OR n.expiry_date > t.d)),
+states AS (
+  SELECT *, lead(d) OVER w AS next_d,
+         CASE WHEN lag(d) OVER w IS NULL OR (c > 0) <> (lag(c) OVER w > 0)
+                   OR status_value IS DISTINCT FROM lag(status_value) OVER w THEN 1 ELSE 0 END AS opens
+  FROM covering WHERE rn = 1 WINDOW w AS (PARTITION BY well_id, status_type ORDER BY d)),
+runs AS (SELECT *, sum(opens) OVER (PARTITION BY well_id, status_type ORDER BY d) AS run FROM states)
+SELECT well_id, status_type, max(status_value) AS status_value, min(d) AS valid_from,
+       CASE WHEN count(next_d) = count(*) THEN max(next_d) END AS valid_to, max(c) > 1 AS contested
+FROM runs WHERE c > 0 GROUP BY well_id, status_type, run""")
+RECORDING_DELAY_SQL = with_ctes(RECONCILE_CTE, f""",
+v AS (SELECT *, row_number() OVER () AS n FROM native_lifecycle),
+matches AS (
+  SELECT v.*, f.first_obs, p.snapshot_valid_from, p.starting_status_version_id,
+         row_number() OVER (PARTITION BY v.n ORDER BY p.snapshot_valid_from, p.starting_status_version_id) AS rn
+  FROM v LEFT JOIN firsts f ON v.well_id = f.well_id
+  LEFT JOIN periods p
+    ON p.well_id = v.well_id AND {NORM.format('p.lifecycle')} = {NORM.format('v.lifecycle')}
+   AND CAST(v.effective_date AS TIMESTAMP) < coalesce(p.snapshot_valid_to, TIMESTAMP '9999-12-31')
+   AND p.snapshot_valid_from < coalesce(CAST(v.expiry_date AS TIMESTAMP), TIMESTAMP '9999-12-31'))
+SELECT m.status_id AS native_status_id, m.well_id, m.lifecycle AS native_lifecycle, m.effective_date,
+       m.snapshot_valid_from AS source_updated_at, c.captured_at,
+       date_diff('day', m.effective_date, CAST(m.snapshot_valid_from AS DATE)) AS days_to_source,
+       coalesce(CAST(m.effective_date AS TIMESTAMP) >= m.first_obs, false) AS start_observable
+FROM matches m
+LEFT JOIN feed_new c ON m.starting_status_version_id
+    = md5(c.uwi || '|' || strftime(c.last_updated_at, '%Y-%m-%d %H:%M:%S.%f'))
+WHERE m.rn = 1""")

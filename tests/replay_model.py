@@ -80,3 +80,23 @@ def lookback_per_batch(prior, feed, days=7):
         for e in change_log([s for s in snap if s["uwi"] in affected]):
             log[(e[1], e[5])] = e
     return snap, list(log.values())
+
+
+def entry_delays(prior, feed, days=7):
+    """Per capture batch: versions with events, those entering the log at once, later and never, and the longest wait."""
+    captured, entered = {}, {}
+    known = {r["snapshot_version_id"] for r in prior}
+    last = max(r["batch_id"] for r in feed)
+    for b in sorted({r["batch_id"] for r in feed}):
+        snap, log = lookback_per_batch(prior, [r for r in feed if r["batch_id"] <= b], days)
+        for s in snap:
+            captured.setdefault(s["snapshot_version_id"], b)
+        for e in log:
+            entered.setdefault(e[1], b)
+        if b == last:
+            changed = {e[1] for e in change_log(snap)} - known
+    out = {}
+    for v in changed:
+        out.setdefault(captured[v], []).append(entered[v] - captured[v] if v in entered else None)
+    return [(b, len(w), w.count(0), len(w) - w.count(0) - w.count(None), w.count(None),
+             max((x for x in w if x is not None), default=None)) for b, w in out.items()]

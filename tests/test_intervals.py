@@ -7,8 +7,11 @@ import random
 from pyspark.sql import functions as F
 
 from strata.functions import max_date
-from strata.operators.intervals import overlapping_pairs, uncovered_gaps, year_bin
-from tests.conftest import rows
+from strata.operators.history import resolve_current
+from strata.operators.intervals import overlapping_pairs, settle_periods, uncovered_gaps, year_bin
+from strata.plans import wells
+from tests.conftest import d, rows
+from tests.fixtures import native_df
 
 MAX = dt.date(9999, 12, 31)
 
@@ -203,3 +206,31 @@ def test_midnights_do_not_depend_on_the_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert found == [dt.date(2024, 4, 27)]
+
+
+def test_settled_timeline_shows_what_resolution_picks(spark):
+    data = [("N1", "W1", "LIFECYCLE", "PLANNED", "2020-01-01", None),
+            ("N2", "W1", "LIFECYCLE", "DRILLING", "2021-03-01", "2021-05-01"),
+            ("N3", "W1", "LIFECYCLE", "PLANNED", "2021-05-01", "2023-01-01"),
+            ("N4", "W1", "LIFECYCLE", None, "2022-06-01", "2022-06-02"),
+            ("N5", "W1", "LIFECYCLE", "LOST", "2022-07-01", "2022-07-01"),
+            ("N6", "W2", "LIFECYCLE", "PLANNED", "2020-01-01", "2020-02-01"),
+            ("N7", "W2", "LIFECYCLE", "PLANNED", "2020-03-01", "2020-04-01"),
+            ("N8", None, "LIFECYCLE", "PLANNED", "9998-01-01", "9999-12-31")]
+    native = wells.stage_native_status(native_df(spark, data))
+    timeline = settle_periods(native, ["well_id", "status_type"], "effective_date", "expiry_date",
+                              ["row_changed_at", "status_id", "status_value"])
+    found = rows(timeline.drop("status_type"))
+    assert found == rows([
+        ("W1", "PLANNED", d("2020-01-01"), d("2021-03-01"), False),
+        ("W1", "DRILLING", d("2021-03-01"), d("2021-05-01"), True),
+        ("W1", "PLANNED", d("2021-05-01"), d("2022-06-01"), True),
+        ("W1", None, d("2022-06-01"), d("2022-06-02"), True),
+        ("W1", "PLANNED", d("2022-06-02"), None, True),
+        ("W2", "PLANNED", d("2020-01-01"), d("2020-02-01"), False),
+        ("W2", "PLANNED", d("2020-03-01"), d("2020-04-01"), False),
+        (None, "PLANNED", d("9998-01-01"), d("9999-12-31"), False)])
+    for day in ("2020-01-31", "2021-03-01", "2022-06-01", "2022-07-01", "2024-01-01"):
+        shown = timeline.where(f"valid_from <= '{day}' AND (valid_to IS NULL OR valid_to > '{day}')")
+        assert rows(shown.select("well_id", "status_value")) == rows(
+            resolve_current(native, day).select("well_id", "status_value"))

@@ -117,3 +117,23 @@ def test_ignored_updates_are_the_valid_rows_that_add_nothing(spark):
     created = r.new_versions.count()
     assert len(ignored) == r.ignored.count()
     assert len(valid) == len(ignored) + created
+
+
+@pytest.mark.parametrize("seed", [31, 32])
+def test_entry_delays_equal_batch_by_batch(spark, seed):
+    feed, prior = _feed(seed, n=200, wells=60, batches=40), _prior()
+    for i in range(3, 61):                                        # quiet wells, whose late updates still count
+        t = BASE - dt.timedelta(days=60)
+        prior.append(dict(prior[0], uwi=f"W{i}", snapshot_version_id=replay_model.version_id(f"W{i}", t),
+                          last_updated_at=t, valid_from=t, valid_to=None))
+    prior_df = _df(spark, prior, schemas.WELL_STATUS_SNAPSHOT)
+    store = TableStore(spark, tempfile.mkdtemp(prefix="strata-delays-"))
+    replay = scd2.replay_updates(prior_df, _df(spark, feed, schemas.WELL_STATUS_FEED))
+    new = store.write(replay.new_versions, "versions")
+    events = store.write(changes.field_changes(history.version_history(
+        scd2.close_and_append(prior_df, new))), "events")
+    versions = new.selectExpr("uwi AS well_id", "snapshot_version_id AS status_version_id", "valid_from", "batch_id")
+    log = changes.field_changes(history.version_history(prior_df))
+    expected = replay_model.entry_delays(prior, feed)
+    assert any(later or missing for _, _, _, later, missing, _ in expected)
+    assert rows(changes.entry_delays(versions, events, log)) == rows(expected)
