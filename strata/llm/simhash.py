@@ -80,9 +80,9 @@ def _pairs(*columns: np.ndarray) -> np.ndarray:
 def link_tries(codes: np.ndarray, roots: np.ndarray, most: int = MOST_BITS) -> np.ndarray:
     """Group labels after the self-joins of several tries.
 
-    ``codes`` holds sorted unsigned fingerprints, trie after trie. ``roots`` has the node pairs
-    to start from as columns (first and end of one node, first and end of the other); a node
-    paired with itself is a whole trie.
+    ``codes`` holds sorted distinct unsigned fingerprints, trie after trie. ``roots`` has the
+    node pairs to start from as columns (first and end of one node, first and end of the other);
+    a node paired with itself is a whole trie.
     """
     labels = np.arange(len(codes))
     waiting: list[dict[int, list[np.ndarray]]] = [{} for _ in range(most + 1)]
@@ -90,7 +90,7 @@ def link_tries(codes: np.ndarray, roots: np.ndarray, most: int = MOST_BITS) -> n
     ones: dict[int, np.ndarray] = {}
     for differing in range(most + 1):     # closest pairs first, so that later ones meet linked subtrees
         changes = np.concatenate([[0], np.cumsum(labels[1:] != labels[:-1])]) if len(labels) else labels
-        for depth in range(64):
+        for depth in range(65):     # below the last bit, every node is a single fingerprint
             if not (now := waiting[differing].pop(depth, None)):
                 continue
             a, a_end, b, b_end = pairs = np.concatenate(now, axis=1)

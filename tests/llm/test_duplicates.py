@@ -47,7 +47,8 @@ def test_links_equal_brute_force(spark, monkeypatch, large):
     for base in bits[:20] * 6:
         flips = random.choice(64, random.integers(1, 6), replace=False)
         bits.append(int(np.int64(base) ^ np.bitwise_or.reduce(np.uint64(1) << flips.astype(np.uint64)).view(np.int64)))
-    bits = sorted({*bits, 0})
+    # Two that differ in the last bit only, and one that is near the first of them only.
+    bits = sorted({*bits, 0, 1, 1 << 40 | 1 << 24 | 1 << 8})
     roots = {r["node"]: r["root"] for r in simhash.connected(simhash.near_links(spark.createDataFrame([(b,) for b in bits], "bits long"))).collect()}
     label = brute_components(bits)
     assert [roots.get(b, b) for b in bits] == [bits[k] for k in label]
