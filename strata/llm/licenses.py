@@ -1,7 +1,7 @@
 """Licence scans by sentence rules.
 
-Sentences are normalised and looked up among known licence sentences. What is left of a
-document is the sequence of its known sentences, and a licence is found where its own ordered
+Known licence sentences are looked for in the normalised text, each from a sentence's start to
+a sentence's end. What is left of a document is the sequence of its known sentences, and a licence is found where its own ordered
 sequence occurs in it. Everything is one column expression.
 """
 
@@ -29,7 +29,7 @@ SENTENCES = {
     "apache-use": "you may not use this file except in compliance with the License",
     "apache-notice": "Licensed under the Apache License, Version 2.0",
     "gpl-free": "This program is free software",
-    "gpl-2": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 2 of the License, or (at your option) any later version",
+    "gpl-2": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version",
     "gpl-3": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
     "gpl-3-notice": "This work is licensed under the GNU General Public License, version 3",
     "cc-by": "Licensed under CC BY 4.0",
@@ -59,22 +59,29 @@ RULES = {
 #: A licence whose sentences begin another's is left out where the other is found.
 LONGER = {"BSD-2-Clause": "BSD-3-Clause"}
 
-#: Marks at the end of a word, empty lines, and line ends before a capital end a sentence.
-SENTENCE_END = r"[.;:!?]+(?=\s|$)|\n\s*\n|\n(?=\s*\p{Lu})"
-NOT_PLAIN = r"[^a-z0-9\x01]+"
+#: Marks at the end of a word and empty lines end a sentence.
+SENTENCE_END = r"[.;:!?]+(?=\s|$)|\n\s*\n"
+#: A line end before a capital ends a sentence too, unless a known sentence goes on there.
+LINE_END = r"\n(?=\s*\p{Lu})"
+NOT_PLAIN = r"[^a-z0-9\x01\x02]+"
 
 
-def normalised(sentence: str) -> str:
-    """Lower-case letters and digits of a sentence, in words between single spaces."""
-    return re.sub("[^a-z0-9]+", " ", sentence.lower()).strip()
+def sentence_pattern(sentence: str) -> str:
+    """A pattern for a known sentence in plain text, where \\x01 is a sentence end and \\x02 a line end.
+
+    Lines may be wrapped anywhere, and where the sentence has a mark, a text may have any other.
+    """
+    return re.sub("[^a-z0-9]+", lambda gap: r"[ \x01\x02]+" if re.search("[,.;:]", gap[0]) else r"[ \x02]+", sentence.lower().rstrip('")'))
 
 
 def known_sentences(text: Column) -> Column:
     """Names of the known licence sentences in a text, in their order."""
-    table = F.create_map(*(F.lit(x) for name, sentence in SENTENCES.items() for x in (normalised(sentence), name)))
-    ended = F.regexp_replace(text, SENTENCE_END, "\x01")
-    plain = F.regexp_replace(F.lower(ended), NOT_PLAIN, " ")
-    return F.array_compact(F.transform(F.split(plain, "\x01"), lambda s: F.element_at(table, F.trim(s))))
+    patterns = {name: sentence_pattern(sentence) for name, sentence in SENTENCES.items()}
+    longest_first = "|".join(sorted(patterns.values(), key=len, reverse=True))
+    ended = F.regexp_replace(F.regexp_replace(text, SENTENCE_END, "\x01"), LINE_END, "\x02")
+    plain = F.concat(F.lit("\x01"), F.regexp_replace(F.lower(ended), NOT_PLAIN, " "), F.lit("\x01"))
+    found = F.regexp_extract_all(plain, F.lit(rf"[\x01\x02] ?({longest_first})(?= ?[\x01\x02])"), F.lit(1))
+    return F.transform(found, lambda s: F.coalesce(*(F.when(F.rlike(s, F.lit(f"^{p}$")), F.lit(name)) for name, p in patterns.items())))
 
 
 def find_licenses(docs: DataFrame) -> DataFrame:

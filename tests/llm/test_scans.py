@@ -92,3 +92,25 @@ def test_licences(spark, odd_docs):
     found = {r["doc_id"]: r["licenses"] for r in licenses.find_licenses(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
     assert found == {1: ["MIT"], 2: ["CC-BY-NC-4.0", "all-rights-reserved"], 3: [], 4: [], 5: [], 6: ["BSD-3-Clause"]}
     assert licenses.find_licenses(odd_docs).filter("size(licenses) > 0").count() == 0
+
+
+#: The usual notice, with a semicolon where others have a comma.
+GPL_2 = """    This program is free software; you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation; either version 2 of the License, or
+    (at your option) any later version.
+"""
+
+
+def licences_of(spark, *texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r["licenses"] for r in licenses.find_licenses(docs).orderBy("doc_id").collect()]
+
+
+def test_licence_sentences_with_marks_and_line_ends_inside(spark):
+    capital_first = WRAPPED.replace("whom the Software is\nfurnished", "whom the\nSoftware is furnished")
+    assert "the\nSoftware is furnished" in capital_first
+    one_word_a_line = "\n".join(WRAPPED.split())
+    found = licences_of(spark, GPL_2, GPL_2.replace("Foundation;", "Foundation,"), capital_first, one_word_a_line,
+                        "Some Tool\nReleased under the MIT License\nAll rights reserved", "It was never\nreleased under the MIT License")
+    assert found == [["GPL-2.0-or-later"], ["GPL-2.0-or-later"], ["MIT"], ["MIT"], ["MIT", "all-rights-reserved"], []]
