@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.shared import documents
 
-#: Sentences of licence texts and notices, by name.
+#: Sentences of licence texts and notices, by name; … stands for any words, such as a holder's name.
 SENTENCES = {
     "mit-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions",
     "mit-condition": "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software",
@@ -24,14 +24,24 @@ SENTENCES = {
     "bsd-grant": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
     "bsd-source": "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer",
     "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution",
-    "bsd-names": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
+    "bsd-advertising": "All advertising materials mentioning features or use of this software must display the following acknowledgement",
+    "bsd-names": "Neither the … may be used to endorse or promote products derived from this software without specific prior written permission",
+    "bsd-names-2": "The … may not be used to endorse or promote products derived from this software without specific prior written permission",
     "apache-grant": "Licensed under the Apache License, Version 2.0 (the \"License\")",
     "apache-use": "you may not use this file except in compliance with the License",
+    "apache-title": "Apache License Version 2.0, January 2004 http://www.apache.org/licenses",
     "apache-notice": "Licensed under the Apache License, Version 2.0",
-    "gpl-free": "This program is free software",
     "gpl-2": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version",
     "gpl-3": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
     "gpl-3-notice": "This work is licensed under the GNU General Public License, version 3",
+    "lgpl-2": "you can redistribute it and/or modify it under the terms of the GNU Library General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version",
+    "lgpl-2-lesser": "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version",
+    "lgpl-2.1": "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version",
+    "lgpl-3": "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 3 of the License, or (at your option) any later version",
+    "agpl-3": "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation; either version 3 of the License, or (at your option) any later version",
+    "lgpl-3-title": "GNU Lesser General Public License Version 3, 29 June 2007",
+    "mpl-1.1": "The contents of this file are subject to the Mozilla Public License Version 1.1 (the \"License\")",
+    "mpl-2": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     "cc-by": "Licensed under CC BY 4.0",
     "cc-by-long": "This work is licensed under a Creative Commons Attribution 4.0 International License",
     "cc-by-sa": "Licensed under CC BY-SA 4.0",
@@ -45,19 +55,27 @@ RULES = {
     "MIT": [["mit-grant", "mit-condition"], ["mit-notice"], ["mit-notice-2"]],
     "ISC": [["isc-grant"]],
     "BSD-2-Clause": [["bsd-grant", "bsd-source", "bsd-binary"]],
-    "BSD-3-Clause": [["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]],
-    "Apache-2.0": [["apache-grant", "apache-use"], ["apache-notice"]],
-    "GPL-2.0-or-later": [["gpl-free", "gpl-2"]],
-    "GPL-3.0-or-later": [["gpl-free", "gpl-3"]],
+    "BSD-3-Clause": [["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"], ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names-2"]],
+    "BSD-4-Clause": [["bsd-grant", "bsd-source", "bsd-binary", "bsd-advertising"]],
+    "Apache-2.0": [["apache-grant", "apache-use"], ["apache-notice"], ["apache-title"]],
+    "GPL-2.0-or-later": [["gpl-2"]],
+    "GPL-3.0-or-later": [["gpl-3"]],
     "GPL-3.0": [["gpl-3-notice"]],
+    "LGPL-2.0-or-later": [["lgpl-2"], ["lgpl-2-lesser"]],
+    "LGPL-2.1-or-later": [["lgpl-2.1"]],
+    "LGPL-3.0-or-later": [["lgpl-3"]],
+    "LGPL-3.0": [["lgpl-3-title"]],
+    "AGPL-3.0-or-later": [["agpl-3"]],
+    "MPL-1.1": [["mpl-1.1"]],
+    "MPL-2.0": [["mpl-2"]],
     "CC-BY-4.0": [["cc-by"], ["cc-by-long"]],
     "CC-BY-SA-4.0": [["cc-by-sa"]],
     "CC-BY-NC-4.0": [["cc-by-nc"], ["cc-by-nc-long"]],
     "Unlicense": [["unlicense"]],
     "all-rights-reserved": [["reserved"]],
 }
-#: A licence whose sentences begin another's is left out where the other is found.
-LONGER = {"BSD-2-Clause": "BSD-3-Clause"}
+#: A licence whose sentences begin others' is left out where one of them is found.
+LONGER = {"BSD-2-Clause": ["BSD-3-Clause", "BSD-4-Clause"]}
 
 #: Marks at the end of a word and empty lines end a sentence.
 SENTENCE_END = r"[.;:!?]+(?=\s|$)|\n\s*\n"
@@ -71,7 +89,12 @@ def sentence_pattern(sentence: str) -> str:
 
     Lines may be wrapped anywhere, and where the sentence has a mark, a text may have any other.
     """
-    return re.sub("[^a-z0-9]+", lambda gap: r"[ \x01\x02]+" if re.search("[,.;:]", gap[0]) else r"[ \x02]+", sentence.lower().rstrip('")'))
+    def between(gap: re.Match) -> str:
+        if "…" in gap[0]:
+            return r"(?:[ \x01\x02]+[a-z0-9]++){1,40}?[ \x01\x02]+"
+        return r"[ \x01\x02]+" if re.search("[,.;:]", gap[0]) else r"[ \x02]+"
+
+    return re.sub("[^a-z0-9]+", between, sentence.lower().rstrip('")'))
 
 
 def known_sentences(text: Column) -> Column:
@@ -97,7 +120,9 @@ def find_licenses(docs: DataFrame) -> DataFrame:
         any_rule = F.lit(False)
         for rule in RULES[licence]:
             any_rule = any_rule | F.contains(F.col("sequence"), F.lit(f"|{'|'.join(rule)}|"))
-        return any_rule & ~stated(LONGER[licence]) if licence in LONGER else any_rule
+        for longer in LONGER.get(licence, []):
+            any_rule = any_rule & ~stated(longer)
+        return any_rule
 
     names = F.array_compact(F.array(*(F.when(stated(licence), F.lit(licence)) for licence in RULES)))
     return found.withColumn("sequence", sequence).select("doc_id", "license_sentences", names.alias("licenses"))

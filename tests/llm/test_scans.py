@@ -85,10 +85,25 @@ substantial portions of the Software.
 """
 
 
+BSD_2 = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions
+are met:
+1. Redistributions of source code must retain the above copyright
+   notice, this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright
+   notice, this list of conditions and the following disclaimer in the
+   documentation and/or other materials provided with the distribution.
+"""
+BSD_3 = BSD_2 + """3. Neither the name of {} nor the names of its contributors
+   may be used to endorse or promote products derived from this software
+   without specific prior written permission.
+"""
+
+
 def test_licences(spark, odd_docs):
     own = licenses.SENTENCES
     texts = {1: WRAPPED, 2: "Text here\nLicensed under CC BY-NC 4.0.\nAll rights reserved.", 3: None, 4: "",
-             5: f"{own['mit-condition']}. {own['mit-grant']}:", 6: ". ".join(own[k] for k in ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names"))}
+             5: f"{own['mit-condition']}. {own['mit-grant']}:", 6: BSD_3.format("the copyright holder")}
     found = {r["doc_id"]: r["licenses"] for r in licenses.find_licenses(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
     assert found == {1: ["MIT"], 2: ["CC-BY-NC-4.0", "all-rights-reserved"], 3: [], 4: [], 5: [], 6: ["BSD-3-Clause"]}
     assert licenses.find_licenses(odd_docs).filter("size(licenses) > 0").count() == 0
@@ -114,3 +129,22 @@ def test_licence_sentences_with_marks_and_line_ends_inside(spark):
     found = licences_of(spark, GPL_2, GPL_2.replace("Foundation;", "Foundation,"), capital_first, one_word_a_line,
                         "Some Tool\nReleased under the MIT License\nAll rights reserved", "It was never\nreleased under the MIT License")
     assert found == [["GPL-2.0-or-later"], ["GPL-2.0-or-later"], ["MIT"], ["MIT"], ["MIT", "all-rights-reserved"], []]
+
+
+def test_bsd_licences_of_any_holder(spark):
+    advertising = "3. All advertising materials mentioning features or use of this software\n   must display the following acknowledgement:\n"
+    author = "3. The name of the author may not be used to endorse or promote products\n   derived from this software without specific prior written permission.\n"
+    found = licences_of(spark, BSD_2, *map(BSD_3.format, ("the University", "Google Inc.", "the copyright holder")), BSD_2 + author,
+                        BSD_3.format("the University").replace("3. Neither", advertising + "4. Neither"))
+    assert found == [["BSD-2-Clause"], *[["BSD-3-Clause"]] * 4, ["BSD-4-Clause"]]
+
+
+def test_weak_and_network_copyleft_notices(spark):
+    def gnu(kind, version):
+        return GPL_2.replace("GNU General", f"GNU {kind} General").replace("version 2", f"version {version}").replace("This program", "Some Tool")
+
+    mpl = "  This Source Code Form is subject to the terms of the Mozilla Public\n  License, v. 2.0. If a copy of the MPL was not distributed with this\n  file, You can obtain one at http://mozilla.org/MPL/2.0/.\n"
+    found = licences_of(spark, gnu("Library", "2"), gnu("Lesser", "2.1"), gnu("Lesser", "3"), gnu("Affero", "3"), mpl,
+                        "      GNU LESSER GENERAL PUBLIC LICENSE\n           Version 3, 29 June 2007\n\n",
+                        "The contents of this file are subject to the Mozilla Public License\nVersion 1.1 (the \"License\"); you may not use this file")
+    assert found == [["LGPL-2.0-or-later"], ["LGPL-2.1-or-later"], ["LGPL-3.0-or-later"], ["AGPL-3.0-or-later"], ["MPL-2.0"], ["LGPL-3.0"], ["MPL-1.1"]]
