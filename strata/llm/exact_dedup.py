@@ -15,23 +15,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.shared import documents, map_batches, rows_without, stage, text_slices
+from strata.llm.shared import documents, free_name, map_batches, stage, text_slices
 
 #: A text is frequent if it makes up one in so many rows; so there are at most as many of them.
 FREQUENT_PART = 1000
 SALTS = 64
 
 
-def _digests(docs: DataFrame, with_content: bool) -> DataFrame:
-    """``doc_id``, the digest of the text in lower-case ASCII, and that text if wanted."""
+def _digests(docs: DataFrame, with_content: bool, row: str | None = None) -> DataFrame:
+    """``doc_id``, the digest of the text in lower-case ASCII, that text if wanted, and the column ``row`` of row numbers if given."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_slices(batches):
             folded = [(t or b"").lower() for t in texts]     # bytes.lower changes A to Z only
             columns = {"doc_id": part.column("doc_id"), "text_sha256": pa.array([hashlib.sha256(t).hexdigest() for t in folded])}
-            yield pa.RecordBatch.from_pydict(columns | ({"content": pa.array(folded, pa.binary())} if with_content else {}))
+            yield pa.RecordBatch.from_pydict(columns | ({"content": pa.array(folded, pa.binary())} if with_content else {})
+                                             | ({row: part.column(row)} if row else {}))
 
-    schema = "doc_id long, text_sha256 string" + ", content binary" * with_content
-    return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), run, schema)
+    schema = "doc_id long, text_sha256 string" + ", content binary" * with_content + (f", {row} long" if row else "")
+    return map_batches(docs.select(F.col("doc_id").cast("long"), "text", *([row] if row else [])), run, schema)
 
 
 def _merged(rows: DataFrame, *keys: str) -> DataFrame:
@@ -39,14 +40,15 @@ def _merged(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys, "text_sha256", "content").agg(F.max("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"))
 
 
-def mark_copies(docs: DataFrame) -> DataFrame:
+def mark_copies(docs: DataFrame, row: str | None = None) -> DataFrame:
     """Per row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
     Texts are equal when identical after lower-casing A to Z; null counts as empty. The row
     with the largest ``doc_id`` stays. Rows without an id stay only if no copy has one, and
-    rows that repeat an id share its verdict.
+    copies that share the largest id are all marked as kept. ``row`` names a column of row numbers
+    to add to the result.
     """
-    digests = stage(_digests(docs, with_content=False), "digests")
+    digests = stage(_digests(docs, with_content=False, row=row), "digests")
     frequent = (digests.groupBy("text_sha256").count()
                 .filter(F.col("count") * FREQUENT_PART >= max(digests.count(), 10 * FREQUENT_PART)))
     hot = [r["text_sha256"] for r in frequent.collect()]     # at most FREQUENT_PART rows
@@ -62,12 +64,20 @@ def mark_copies(docs: DataFrame) -> DataFrame:
              .withColumn("group_size", F.when(F.col("texts") == 1, F.col("group_size"))
                          .otherwise(F.raise_error(F.lit("two different texts have the same SHA-256")).cast("long"))))
     return digests.join(found, "text_sha256").select(
-        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
+        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256", *([row] if row else []))
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that stay, with all their columns."""
-    return rows_without(docs, mark_copies(docs).filter(~F.col("kept") & F.col("doc_id").isNotNull()).select("doc_id"))
+    """One row of ``docs`` per text, with all its columns.
+
+    Ids may be null or repeated, so rows are numbered, and the numbers are written down to stay
+    the same in every read.
+    """
+    row = free_name(docs, "copy_row")
+    numbered = stage(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    marked = stage(mark_copies(numbered, row), "marked-copies")
+    stays = marked.filter("kept").groupBy("text_sha256").agg(F.max(row).alias(row))
+    return numbered.join(marked.join(stays, row, "left_anti").select(row), row, "left_anti").drop(row)
 
 
 def text_copies(spark: SparkSession, source_dir: str) -> DataFrame:

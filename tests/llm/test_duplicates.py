@@ -18,10 +18,19 @@ def test_exact_copies(spark, odd_docs):
         assert r["kept"] == (r["doc_id"] == r["keep_id"])
     kept = exact_dedup.drop_copies(odd_docs)
     assert kept.columns == odd_docs.columns
-    assert sorted(r["doc_id"] for r in kept.collect() if r["doc_id"]) == [2, 3, 4, 6, 7, 9, 9, 11, 12]
+    assert sorted(r["doc_id"] for r in kept.collect() if r["doc_id"]) == [2, 3, 4, 6, 7, 9, 11, 12]
     assert exact_dedup.mark_copies(odd_docs.limit(0)).collect() == []
 
 
+def test_one_row_per_text_stays_whatever_the_ids(spark):
+    rows = [(1, "a", "x"), (1, "b", "x"), (2, "A", "x"), (3, "c", "x"), (3, "C", "x"), (3, "c", "x"),
+            (None, "d", "x"), (None, "d", "y"), (None, "a", "x"), (None, "e", "x"), (4, None, "x"), (4, "", "y")]
+    kept = exact_dedup.drop_copies(spark.createDataFrame(rows, "doc_id long, text string, copy_row string")).collect()
+    assert all(tuple(r) in rows for r in kept)
+    found = sorted(((r["text"] or "").lower(), r["doc_id"]) for r in kept)
+    assert found == [("", 4), ("a", 2), ("b", 1), ("c", 3), ("d", None), ("e", None)]
+
+
 def test_frequent_text_is_merged_over_salts(spark):
     docs = spark.range(3000).selectExpr("id AS doc_id", "CASE WHEN id % 3 = 0 THEN 'Common Text' ELSE concat('text ', id) END AS text")
     found = exact_dedup.mark_copies(docs)
