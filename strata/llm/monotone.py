@@ -32,17 +32,19 @@ def _low(code: dict[str, np.ndarray], first: int, last: int) -> np.ndarray:
     return bits.reshape(last - first, width) @ (1 << np.arange(width, dtype=np.int64))
 
 
-def select(code: dict[str, np.ndarray], i: int) -> int:
-    """Value number ``i``, reading only the bits from the nearest sample on."""
-    near = int(code["samples"][i // SAMPLE])
-    end = int(code["samples"][i // SAMPLE + 1]) if i // SAMPLE + 1 < len(code["samples"]) else 8 * len(code["high"])
+def decode(code: dict[str, np.ndarray], first: int = 0, last: int | None = None) -> np.ndarray:
+    """The values from number ``first`` to before number ``last``, reading only the bits between the nearest samples."""
+    last = int(code["shape"][0]) if last is None else last
+    if first >= last:
+        return np.zeros(0, np.int64)
+    after = (last - 1) // SAMPLE + 1
+    near = int(code["samples"][first // SAMPLE])
+    end = int(code["samples"][after]) if after < len(code["samples"]) else 8 * len(code["high"])
     bits = np.unpackbits(code["high"][near // 8:end // 8 + 1], bitorder="little")[near % 8:]
-    place = near + int(np.flatnonzero(bits)[i % SAMPLE])
-    return (place - i << int(code["shape"][1])) + int(_low(code, i, i + 1)[0])
+    places = near + np.flatnonzero(bits)[first % SAMPLE:first % SAMPLE + last - first]
+    return (places - np.arange(first, last) << int(code["shape"][1])) + _low(code, first, last)
 
 
-def decode(code: dict[str, np.ndarray]) -> np.ndarray:
-    """All values."""
-    n, width = map(int, code["shape"])
-    places = np.flatnonzero(np.unpackbits(code["high"], bitorder="little"))
-    return (places - np.arange(n) << width) + _low(code, 0, n)
+def select(code: dict[str, np.ndarray], i: int) -> int:
+    """Value number ``i``."""
+    return int(decode(code, i, i + 1)[0])

@@ -11,7 +11,9 @@ from __future__ import annotations
 import json
 import uuid
 import zlib
+from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -94,14 +96,31 @@ class TokenFile:
         width = self.kind.itemsize
         return np.frombuffer(self.file.read_at((last - first) * width, first * width), self.kind)
 
+    def start(self, i: int) -> int:
+        """How many ids come before document number ``i``."""
+        return monotone.select(self.codes["ends"], i - 1) if i else 0
+
     def document(self, i: int) -> np.ndarray:
         """The ids of document number ``i`` of this file."""
-        return self.ids(monotone.select(self.codes["ends"], i - 1) if i else 0, monotone.select(self.codes["ends"], i))
+        return self.ids(self.start(i), self.start(i + 1))
+
+    def doc_ids(self, first: int = 0, last: int | None = None) -> list[int | None]:
+        """The ids of the documents from number ``first`` to before number ``last``, in their order."""
+        last, nulls = self.footer["documents"] if last is None else last, self.footer["null_ids"]
+        known = monotone.decode(self.codes["doc_ids"], max(first - nulls, 0), max(last - nulls, 0)) + self.footer["least_id"]
+        return [None] * (min(last, nulls) - min(first, nulls)) + known.tolist()
+
+    def blocks(self, most: int) -> Iterator[tuple[list[int | None], np.ndarray]]:
+        """Blocks of documents with at most ``most`` ids, or one longer document: their ``doc_id`` values and bounds.
 
-    def doc_ids(self) -> list[int | None]:
-        """The documents' ids, in their order."""
-        known = monotone.decode(self.codes["doc_ids"]) + self.footer["least_id"]
-        return [None] * self.footer["null_ids"] + known.tolist()
+        Only the bounds of one block are decoded at a time; there is one more than documents.
+        """
+        first, count = 0, self.footer["documents"]
+        while first < count:
+            start = self.start(first)
+            last = max(first + 1, bisect_right(range(count + 1), start + most, first + 1, key=self.start) - 1)
+            yield self.doc_ids(first, last), np.concatenate([[start], monotone.decode(self.codes["ends"], first, last)])
+            first = last
 
 
 def read_tokens(files: DataFrame, folder: str) -> DataFrame:
@@ -114,19 +133,13 @@ def read_tokens(files: DataFrame, folder: str) -> DataFrame:
         for batch in batches:
             for name, base in zip(*(batch.column(c).to_pylist() for c in ("file", "base")), strict=True):
                 source = TokenFile(target, name)
-                doc_ids, ends = source.doc_ids(), monotone.decode(source.codes["ends"])
-                starts, first = np.concatenate([[0], ends[:-1]]), 0
-                while first < len(ends):
-                    last = max(first + 1, int(np.searchsorted(ends, starts[first] + IDS_AT_ONCE, "right")))
-                    ids = source.ids(int(starts[first]), int(ends[last - 1])).astype("<u4")
-                    own = [(int(a - starts[first]), int(b - starts[first]))
-                           for a, b in zip(starts[first:last], ends[first:last], strict=True)]
+                for doc_ids, bounds in source.blocks(IDS_AT_ONCE):
+                    ids = source.ids(int(bounds[0]), int(bounds[-1])).astype("<u4")
+                    own = pairwise((bounds - bounds[0]).tolist())
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(doc_ids[first:last], pa.int64()), pa.array(base + starts[first:last]),
-                         pa.array((ends - starts)[first:last]),
+                        [pa.array(doc_ids, pa.int64()), pa.array(base + bounds[:-1]), pa.array(np.diff(bounds)),
                          pa.array([zlib.crc32(ids[a:b]) for a, b in own], pa.int64())],
                         ["doc_id", "start", "n_tokens", "ids_crc32"])
-                    first = last
 
     spread = placed.repartition(int(files.sparkSession.conf.get("spark.sql.shuffle.partitions")), "file")
     return map_batches(spread, run, "doc_id long, start long, n_tokens long, ids_crc32 long")

@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyarrow import fs
+from pyspark.sql import functions as F
 
 from strata.llm import monotone, packing, token_files
 from strata.llm.shared import shared_folder, stage
@@ -32,6 +33,7 @@ def test_monotone_codes_round_trip(values):
     code = monotone.encode(np.array(values, np.int64))
     assert monotone.decode(code).tolist() == values
     assert [monotone.select(code, i) for i in range(0, len(values), 41)] == values[::41]
+    assert all(monotone.decode(code, a, a + 300).tolist() == values[a:a + 300] for a in range(0, len(values) - 300, 41))
 
 
 def test_plan_fills_gaps_with_two_pieces():
@@ -85,6 +87,21 @@ def test_token_files_round_trip(spark, odd_docs):
     assert token_files.read_tokens(none, folder).collect() == []
 
 
+def test_reader_decodes_the_bounds_of_one_block_at_a_time(spark, monkeypatch):
+    folder = shared_folder(spark, "test-tokens")
+    docs = spark.range(1000).selectExpr("CASE WHEN id >= 30 THEN id * 7 END AS doc_id", "repeat('a b ', int(id % 40)) AS text")
+    name = token_files.write_tokens(docs.coalesce(1), folder, PATH).orderBy(F.desc("documents")).first()["file"]
+    one = token_files.TokenFile(fs.FileSystem.from_uri(folder)[0], name)
+    doc_ids, ends = one.doc_ids(), monotone.decode(one.codes["ends"]).tolist()
+    decode, sizes = monotone.decode, []
+    monkeypatch.setattr(monotone, "decode", lambda *args: sizes.append(len(found := decode(*args))) or found)
+    blocks = list(one.blocks(60))
+    assert [d for ids, _ in blocks for d in ids] == doc_ids
+    assert [int(b) for _, bounds in blocks for b in bounds[1:]] == ends
+    assert all(bounds[-1] - bounds[0] <= 60 or len(ids) == 1 for ids, bounds in blocks)
+    assert len(blocks) > 1 and max(sizes) == max(len(ids) for ids, _ in blocks)
+
+
 @pytest.mark.parametrize("counts", [{}, {2048: 5}, {1: 10_000_000}, {1500: 7, 548: 3, 300: 4}])
 def test_plan_places_every_piece_once(counts):
     places = packing.plan_sequences(counts)
