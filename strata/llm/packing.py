@@ -14,6 +14,7 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.shared import documents, map_batches, running_total, stage, text_slices
-from strata.llm.tokens import encode_texts, tokenizer_path
+from strata.llm.tokens import TEXTS_ENCODED_AT_ONCE, encode_texts, tokenizer_path
 
 SEQUENCE_TOKENS = 2048
 
@@ -35,13 +36,14 @@ def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS)
     into full pieces behind a first piece that takes the remainder.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, texts in text_slices(batches):
+        for part, texts in text_slices(batches, at_once=TEXTS_ENCODED_AT_ONCE):
             out = []
-            for doc_id, ids in zip(part.column("doc_id").to_pylist(), encode_texts(tokenizer, texts), strict=True):
-                total = len(ids) // 4
+            ids, starts = encode_texts(tokenizer, texts)
+            for doc_id, (first, last) in zip(part.column("doc_id").to_pylist(), pairwise(starts.tolist()), strict=True):
+                total = last - first
                 end = (total - 1) % capacity + 1
                 bounds = [0, *range(end, total + 1, capacity)]
-                out += [(doc_id, k, a, b - a, zlib.crc32(ids[4 * a:4 * b]))
+                out += [(doc_id, k, a, b - a, zlib.crc32(ids[first + a:first + b]))
                         for k, (a, b) in enumerate(zip(bounds, bounds[1:], strict=False))]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(column, kind) for column, kind in

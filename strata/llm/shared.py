@@ -89,9 +89,9 @@ def map_batches(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterato
     return df.mapInArrow(run, schema)
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[tuple[pa.RecordBatch, list[bytes | None]]]:
+def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", at_once: int = TEXTS_AT_ONCE) -> Iterator[tuple[pa.RecordBatch, list[bytes | None]]]:
     """Small slices of Arrow batches, each with one text column as UTF-8 bytes."""
     for batch in batches:
-        for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
-            part = batch.slice(at, TEXTS_AT_ONCE)
+        for at in range(0, batch.num_rows, at_once):
+            part = batch.slice(at, at_once)
             yield part, part.column(column).cast(pa.binary()).to_pylist()

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from strata.llm import monotone
 from strata.llm.shared import documents, map_batches, shared_folder, stage, text_slices
-from strata.llm.tokens import encode_texts, encoder, tokenizer_path
+from strata.llm.tokens import TEXTS_ENCODED_AT_ONCE, encode_texts, encoder, tokenizer_path
 
 PARTS = ("shape", "low", "high", "samples")
 #: Ids that a reader holds at once, unless one document has more.
@@ -47,10 +47,10 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str) -> DataFrame:
         kind = "<u2" if encoder(tokenizer).tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
         lengths, doc_ids = [], []
         with target.open_output_stream(name) as out:
-            for part, texts in text_slices(batches):
-                coded = encode_texts(tokenizer, texts)
-                out.write(np.frombuffer(b"".join(coded), "<u4").astype(kind).tobytes())
-                lengths += [len(ids) // 4 for ids in coded]
+            for part, texts in text_slices(batches, at_once=TEXTS_ENCODED_AT_ONCE):
+                ids, bounds = encode_texts(tokenizer, texts)
+                out.write(ids.astype(kind).tobytes())
+                lengths += np.diff(bounds).tolist()
                 doc_ids += part.column("doc_id").to_pylist()
             known = np.array([d for d in doc_ids if d is not None], np.int64)
             least = int(known[0]) if len(known) else 0

@@ -1,6 +1,7 @@
 """Tokens, packing and token files."""
 
 import zlib
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from strata.llm import monotone, packing, token_files
 from strata.llm.shared import shared_folder, stage
-from strata.llm.tokens import encode_texts, encoder, tokenizer_path
+from strata.llm.tokens import TextEncoder, encode_texts, encoder, tokenizer_path
 
 PATH = tokenizer_path()
 
