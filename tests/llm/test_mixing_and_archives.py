@@ -4,6 +4,7 @@ import base64
 import hashlib
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from strata.llm import mixing, warc
@@ -38,6 +39,45 @@ def test_mix_reaches_targets(spark):
     assert dict(zip(found["doc_id"], found["copies"], strict=True)) == dict(zip(again["doc_id"], again["copies"], strict=True))
 
 
+def recomputed(spark, sized, seed=7):
+    """Copies per document of {doc_id: (size, source)}, taken one by one down each source's ranking."""
+    chances = {r.id: (r.h % (1 << 40) + 0.5) / (1 << 40) for r in
+               spark.createDataFrame([(d,) for d in sized], "id long").select("id", F.xxhash64("id", F.lit(seed)).alias("h")).collect()}
+    totals = {s: sum(n for n, source in sized.values() if source == s) for s in sorted({s for _, s in sized.values()})}
+    copies = {}
+    for source, target in shared_out(totals).items():
+        own = {d: n for d, (n, s) in sized.items() if s == source}
+        certain = int(target / totals[source] + 1e-9)
+        left = target - certain * totals[source]
+        squares, missing = sum(n * n for n in own.values()), left
+        share = {d: max(1e-9, min(0.999, missing * n / squares)) for d, n in own.items()}
+        ranking = sorted(own, key=lambda d: chances[d] / (1 - chances[d]) * (1 - share[d]) / share[d])
+        copies |= dict.fromkeys(own, certain)
+        unfit = []
+        for d in ranking:
+            if own[d] <= left:
+                copies[d] += 1
+                left -= own[d]
+            else:
+                unfit.append(d)
+        closing = min(unfit, key=own.get, default=None)
+        if closing is not None and own[closing] - left < left:
+            copies[closing] += 1
+    return copies
+
+
+@pytest.mark.parametrize("seed", [7, 8, 9])
+def test_long_documents_do_not_keep_a_source_from_its_target(spark, seed):
+    # A source whose one long document has most of its words, and one with lengths of all kinds.
+    sized = {i: (10, "a") for i in range(2000)} | {5000: (40_000, "a")}
+    sized |= {10_000 + i: (1 + i * i % 997, "b") for i in range(400)} | {20_000 + i: (900, "c") for i in range(60)}
+    docs = spark.createDataFrame([(d, "w " * n, s) for d, (n, s) in sized.items()], "doc_id long, text string, source string")
+    found = mixing.mix(docs, seed).toPandas()
+    assert dict(zip(found["doc_id"], found["copies"], strict=True)) == recomputed(spark, sized, seed)
+    own = found[found["source"] == "a"]
+    assert abs(own["taken"].sum() - own["target"].iloc[0]) <= 10
+
+
 def test_mix_of_odd_documents(spark, odd_docs):
     found = mixing.mix(odd_docs)
     assert found.count() == odd_docs.count()
