@@ -90,3 +90,18 @@ def running_max_before(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     joined = inner.join(carry, [_K, _B], "left")
     return joined.select(*[F.col(c) for c in df.columns],
                          F.greatest(F.col("__inner"), F.col("__carry")).alias(out))
+
+
+def running_sums(df: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str],
+                 bucket: Column) -> DataFrame:
+    """Replace each of ``values`` by its sum over the key's rows up to and including this one."""
+    d = _prepare(df, keys, bucket)
+    w = (Window.partitionBy(_K, _B).orderBy(*[F.col(c) for c in order])
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    earlier = Window.partitionBy(_K).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    per_bucket = d.groupBy(_K, _B).agg(*[F.sum(v).alias(f"__sum_{i}") for i, v in enumerate(values)])
+    carry = per_bucket.select(_K, _B, *[F.coalesce(F.sum(f"__sum_{i}").over(earlier), F.lit(0)).alias(f"__carry_{i}")
+                                        for i in range(len(values))])
+    inner = d.select("*", *[F.sum(v).over(w).alias(f"__inner_{i}") for i, v in enumerate(values)])
+    summed = {v: (F.col(f"__inner_{i}") + F.col(f"__carry_{i}")).alias(v) for i, v in enumerate(values)}
+    return inner.join(carry, [_K, _B]).select(*[summed.get(c, F.col(c)) for c in df.columns])
