@@ -236,7 +236,7 @@ def settle_periods(df: DataFrame, keys: Sequence[str], start: str, end: str,
 
 
 def merge_periods(df: DataFrame, keys: Sequence[str], start: str, end: str, bucket: Column,
-                  max_value: Column) -> DataFrame:
+                  max_value: Column, amount: Column | None = None) -> DataFrame:
     """Merge overlapping or touching periods of each key into continuous spans.
 
     Periods covering nothing (end on or before start) and rows with a null
@@ -244,10 +244,12 @@ def merge_periods(df: DataFrame, keys: Sequence[str], start: str, end: str, buck
     earlier period of its key has ended; each row's span is the latest such
     opening at or before it.  Both steps are skew-safe running maxima, so a
     key with very many periods is spread over its buckets.  Returns ``keys``,
-    ``span_start``, ``span_end`` (null when open) and ``period_count``.
+    ``span_start``, ``span_end`` (null when open) and ``period_count``, which adds up
+    ``amount`` (1 per period by default).
     """
+    amount = F.lit(1) if amount is None else amount
     v = (df.where(F.col(start).isNotNull() & (F.col(end).isNull() | (F.col(end) > F.col(start))))
-         .select(*keys, start, F.coalesce(F.col(end), max_value).alias("__e")))
+         .select(*keys, start, F.coalesce(F.col(end), max_value).alias("__e"), amount.cast("long").alias("__n")))
     order = [start, "__e"]
     reach = running_max_before(v, keys, order, "__e", bucket, "__reach")
     opens = reach.withColumn(
@@ -256,7 +258,7 @@ def merge_periods(df: DataFrame, keys: Sequence[str], start: str, end: str, buck
     spans = running_max_before(opens, keys, order, "__open", bucket, "__open_before") \
         .withColumn("__span", F.coalesce(F.col("__open"), F.col("__open_before")))
     merged = spans.groupBy(*keys, "__span").agg(F.max("__e").alias("__end"),
-                                                F.count(F.lit(1)).alias("period_count"))
+                                                F.sum("__n").alias("period_count"))
     return merged.select(*keys, F.col("__span").alias("span_start"),
                          F.when(F.col("__end") == max_value, F.lit(None))
                           .otherwise(F.col("__end")).alias("span_end"), "period_count")

@@ -150,6 +150,33 @@ def repair_versions(snapshot: DataFrame, c: SnapshotColumns = DEFAULT,
             .select(*snapshot.columns, "repaired"))
 
 
+def restore_versions(snapshot: DataFrame, remembered: DataFrame, c: SnapshotColumns = DEFAULT,
+                     bucket_unit: str = "hour") -> DataFrame:
+    """Put remembered versions that a snapshot lacks back at their places in time.
+
+    A source that overwrites itself shows some states only in an extract, never in its feed.  When
+    the snapshot is replayed from the feed, those versions are missing.  One later than all others
+    of its key is added like a new version.  One between others ends where the next one starts, and
+    ends the one before it.
+    """
+    key, start, end = c.key, c.valid_from, c.valid_to
+    latest = snapshot.groupBy(key).agg(F.max(c.updated_at).alias("__latest"))
+    lost = (remembered.select(*snapshot.columns).dropDuplicates([c.version])
+            .join(snapshot.select(c.version), c.version, "left_anti").join(latest, key, "left")
+            .withColumn("__beyond", F.col("__latest").isNull() | (F.col(c.updated_at) > F.col("__latest"))))
+    bucket = time_bucket(start, bucket_unit)
+    beyond = neighbour(lost.where("__beyond").select(*snapshot.columns), [key], [start, c.version], [start], bucket, "next", prefix="__next_")
+    between = lost.where("NOT __beyond").select(*snapshot.columns)
+    rows = (snapshot.join(between.select(key).distinct(), key, "left_semi").select(*snapshot.columns).withColumn("__lost", F.lit(False))
+            .unionByName(between.withColumn("__lost", F.lit(True))))
+    placed = neighbour(rows, [key], [start, c.version], [start, "__lost"], bucket, "next", prefix="__next_")
+    nxt = F.col("__next_" + start)
+    cut = F.col("__lost") | (F.col("__next___lost") & (F.col(end).isNull() | (F.col(end) > nxt)))
+    placed = placed.withColumn(end, F.when(cut, nxt).otherwise(F.col(end))).select(*snapshot.columns)
+    others = snapshot.join(between.select(key).distinct(), key, "left_anti").select(*snapshot.columns)
+    return close_and_append(others.unionByName(placed), beyond.withColumn(end, F.col("__next_" + start)).select(*snapshot.columns), c)
+
+
 def apply_extract(prior: DataFrame, extract: DataFrame, c: SnapshotColumns = DEFAULT):
     """Apply one full extract of the current source to a snapshot.
 

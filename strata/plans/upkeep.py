@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import changes, history, scd2
@@ -19,24 +19,30 @@ from strata.plans.model_sql import (
 from strata.plans.observed import EXTRACT_APPLIED_SQL
 from strata.schemas import FACETS, SNAPSHOT_COLUMNS
 from strata.sources.tables import Sources, state_name
+from strata.streaming.jobs import stream_status_snapshot
 
 
 def scheduled_incremental_run(spark: SparkSession, source_dir: str,
                               lookback_days: int = 7) -> DataFrame:
-    """Apply the current source to the stored snapshot and merge its changes into the stored log.
+    """Take in new captures, apply the current source, and merge the changes into the stored log.
 
-    The first run starts from the replayed feed and a full change log.  Later runs
-    read what the last one stored, and recompute only wells with a version after
-    the log's latest change less the lookback.  Without new data nothing changes.
+    Captures that arrived since the last run are replayed first, late ones at their place in the
+    capture order.  The feed never held the versions that earlier runs took from the source, so
+    these are remembered and put back.  The log is recomputed only for wells with a version after
+    its latest change less the lookback.  Without new data nothing changes.
     """
     ctx = JobContext(spark, source_dir)
     name = state_name(spark, source_dir, "scheduled")
-    snapshot, log = (ctx.store.read(f"{name}_{table}") for table in ("snapshot", "change_log"))
-    if snapshot is None or log is None:
-        snapshot, log = ctx.models.snapshot, ctx.models.change_log_full
-    applied, _, quarantined = scd2.apply_extract(snapshot, ctx.models.src.well_status)
+    captured = stream_status_snapshot(spark, source_dir, job="scheduled_feed")
+    remembered, log = (ctx.store.read(f"{name}_{table}") for table in ("extract_versions", "change_log"))
+    if log is None:
+        log = ctx.stage(changes.field_changes(history.version_history(captured)), "first_change_log")
+    snapshot = captured if remembered is None else ctx.stage(scd2.restore_versions(captured, remembered), "restored_snapshot")
+    applied, added, quarantined = scd2.apply_extract(snapshot, ctx.models.src.well_status)
     ctx.write(quarantined, "extract_quarantine")
     stored = ctx.write(applied.select(*SNAPSHOT_COLUMNS), f"{name}_snapshot")
+    added = added.select(*SNAPSHOT_COLUMNS)
+    ctx.write(added if remembered is None else remembered.unionByName(added), f"{name}_extract_versions")
     merged = changes.refresh_changes(log, history.version_history(stored), lookback_days,
                                      keep=ctx.stage)
     return ctx.write(merged, f"{name}_change_log")
@@ -104,39 +110,45 @@ DECLARATIONS = {
 }
 
 
-def declared_violations(models: dict[str, DataFrame], wells: DataFrame) -> DataFrame:
-    """One row per broken declaration: ``model_name``, ``column_name``, ``check_type``, ``violation_count``.
+def failing_rows(models: dict[str, DataFrame], wells: DataFrame) -> DataFrame:
+    """The rows that break a declaration: ``model_name``, ``column_name``, ``check_type`` and the row as JSON.
 
-    Null and accepted-value checks of a model share one scan.  Repeated values are counted in
-    rows, and nulls break only the not-null checks.  ``wells`` holds the known ids as ``well_id``.
+    Null and accepted-value checks of a model share one scan.  All rows with a repeated value
+    count, and nulls break only the not-null checks.  ``wells`` holds the known ids as ``well_id``.
     """
     known = wells.where(F.col("well_id").isNotNull()).select(F.col("well_id").alias("__known")).distinct()
     found = []
     for name, model in models.items():
         not_null, unique, well, accepted = DECLARATIONS[name]
-        counts = {(c, "not_null"): F.col(c).isNull() for c in not_null}
-        counts |= {(c, "accepted_values"): ~F.col(c).isin(values) for c, values in accepted.items()}
-        one = model.agg(*[F.count_if(broken).alias(f"n{i}") for i, broken in enumerate(counts.values())])
-        found.append(one.select(F.inline(F.array(*[
-            F.struct(F.lit(c).alias("column_name"), F.lit(kind).alias("check_type"),
-                     F.col(f"n{i}").alias("violation_count")) for i, (c, kind) in enumerate(counts)]))
-        ).select(F.lit(name).alias("model_name"), "*"))
+        row = F.to_json(F.struct(*model.columns), {"ignoreNullFields": "false"}).alias("row")
+
+        def report(rows: DataFrame, column: Column, check: Column, name=name, row=row) -> DataFrame:
+            return rows.select(F.lit(name).alias("model_name"), column.alias("column_name"), check.alias("check_type"), row)
+
+        broken = {(c, "not_null"): F.col(c).isNull() for c in not_null}
+        broken |= {(c, "accepted_values"): F.coalesce(~F.col(c).isin(values), F.lit(False)) for c, values in accepted.items()}
+        checks = F.array_compact(F.array(*[F.when(condition, F.struct(F.lit(c).alias("c"), F.lit(kind).alias("k")))
+                                           for (c, kind), condition in broken.items()]))
+        found.append(report(model.withColumn("__failed", F.explode(checks)), F.col("__failed.c"), F.col("__failed.k")))
         for c in unique:
-            repeated = model.where(F.col(c).isNotNull()).groupBy(c).count().where("count > 1")
-            found.append(repeated.agg(F.sum("count").alias("violation_count")).select(
-                F.lit(name).alias("model_name"), F.lit(c).alias("column_name"),
-                F.lit("unique").alias("check_type"), "violation_count"))
+            repeated = model.where(F.col(c).isNotNull()).groupBy(F.col(c).alias("__value")).count().where("count > 1")
+            found.append(report(model.join(repeated, F.col(c) == F.col("__value"), "left_semi"), F.lit(c), F.lit("unique")))
         if well:
-            own = model.where(F.col(well).isNotNull()).groupBy(F.col(well).alias("__own")).count()
-            lost = own.join(known, F.col("__own") == F.col("__known"), "left_anti")
-            found.append(lost.agg(F.sum("count").alias("violation_count")).select(
-                F.lit(name).alias("model_name"), F.lit(well).alias("column_name"),
-                F.lit("relationships").alias("check_type"), "violation_count"))
-    return reduce(DataFrame.unionByName, found).where("violation_count > 0")
+            lost = model.where(F.col(well).isNotNull()).join(known, F.col(well) == F.col("__known"), "left_anti")
+            found.append(report(lost, F.lit(well), F.lit("relationships")))
+    return reduce(DataFrame.unionByName, found)
+
+
+def violation_counts(failed: DataFrame) -> DataFrame:
+    """One row per broken declaration, from :func:`failing_rows`."""
+    return failed.groupBy("model_name", "column_name", "check_type").agg(F.count(F.lit(1)).alias("violation_count"))
 
 
 def check_model_declarations(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Run the declared column checks on every built model; one row per failing check."""
+    """Run the declared column checks on every built model; one row per failing check.
+
+    The rows that fail are stored as ``dq_model_declaration_rows``, for inspection.
+    """
     ctx = JobContext(spark, source_dir)
     m = ctx.models
     models = {
@@ -151,7 +163,8 @@ def check_model_declarations(spark: SparkSession, source_dir: str) -> DataFrame:
         "build_change_log_full": m.change_log_full,
         "build_well_reporting_current": m.well_reporting_current,
     }
-    return ctx.write(declared_violations(models, m.staged_well), "dq_model_declarations")
+    failed = ctx.write(failing_rows(models, m.staged_well), "dq_model_declaration_rows")
+    return ctx.write(violation_counts(failed), "dq_model_declarations")
 
 
 # -- reference SQL (DuckDB) of the jobs above ------------------------------------------

@@ -24,11 +24,14 @@ def table_path(spark: SparkSession, source_dir: str, name: str) -> str:
     return folder if file_status(spark, folder) else f"{folder}.parquet"
 
 
-def state_name(spark: SparkSession, source_dir: str, job: str) -> str:
-    """Name of what a job remembers between runs.  A feed that is one file has a state per
+def state_name(spark: SparkSession, source_dir: str, job: str, tables: tuple[str, ...] = ("well_status_feed",)) -> str:
+    """Name of what a job remembers between runs.  A table that is one file has a state per
     content of that file, so a replaced file is read anew."""
-    status = file_status(spark, table_path(spark, source_dir, "well_status_feed"))
-    return f"{job}_{status.getModificationTime()}_{status.getLen()}" if status.isFile() else job
+    for table in tables:
+        status = file_status(spark, table_path(spark, source_dir, table))
+        if status.isFile():
+            job = f"{job}_{status.getModificationTime()}_{status.getLen()}"
+    return job
 
 
 def read_source(spark: SparkSession, path: str, name: str) -> DataFrame:

@@ -24,11 +24,11 @@ from strata.sources.tables import Sources, state_name, table_path
 from strata.streaming.state import EpochTables
 
 
-def feed_stream(spark: SparkSession, source_dir: str,
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """The captured feed as a file stream with its declared schema."""
-    path = table_path(spark, source_dir, "well_status_feed")
-    reader = spark.readStream.schema(schemas.WELL_STATUS_FEED)
+def feed_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None,
+                table: str = "well_status_feed") -> DataFrame:
+    """The captured feed, or another raw table, as a file stream with its declared schema."""
+    path = table_path(spark, source_dir, table)
+    reader = spark.readStream.schema(schemas.RAW_SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     if file_status(spark, path).isFile():
@@ -41,24 +41,25 @@ def _store(spark: SparkSession, source_dir: str) -> TableStore:
     return TableStore(spark, store_root(spark, source_dir))
 
 
-def _run(stream_writer, checkpoint: str) -> None:
+def run_available(stream_writer, checkpoint: str) -> None:
+    """Process what has arrived since the last committed micro-batch, then stop."""
     q = (stream_writer.option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
 
 
-def stream_status_snapshot(spark: SparkSession, source_dir: str,
-                           max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_status_snapshot(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None,
+                           job: str = "stream_status_snapshot") -> DataFrame:
     """Streaming snapshot of the feed, starting from the stored type-2 history.
 
     Each micro-batch is replayed in (batch, update time, sequence) order onto
     an earlier snapshot and committed as a complete new version; if rows of an
     earlier capture batch arrive late, everything since is replayed with them
     (see :meth:`EpochTables.replay_from`).  Null-key or null-time rows go to a
-    quarantine table.
+    quarantine table.  Each ``job`` has a state of its own.
     """
     store = _store(spark, source_dir)
-    name = state_name(spark, source_dir, "stream_status_snapshot")
+    name = state_name(spark, source_dir, job)
     state = EpochTables(store, name)
     initial = Sources(spark, source_dir).snapshot
 
@@ -72,7 +73,7 @@ def stream_status_snapshot(spark: SparkSession, source_dir: str,
         new = state.commit(scd2.replay_updates(prior, updates).new_versions, "versions", epoch)
         state.commit(scd2.close_and_append(prior, new.drop("batch_id")), "snapshot", epoch)
 
-    _run(feed_stream(spark, source_dir, max_files_per_trigger).writeStream.foreachBatch(apply),
+    run_available(feed_stream(spark, source_dir, max_files_per_trigger).writeStream.foreachBatch(apply),
          f"{store.root}/_streams/{name}")
     result = state.latest("snapshot")
     return result if result is not None else initial
@@ -108,7 +109,7 @@ def stream_change_log(spark: SparkSession, source_dir: str, lookback_days: int =
                                         lookback_days)
         state.commit(step.log, "log", epoch)
 
-    _run(feed_stream(spark, source_dir, max_files_per_trigger).writeStream.foreachBatch(apply),
+    run_available(feed_stream(spark, source_dir, max_files_per_trigger).writeStream.foreachBatch(apply),
          f"{store.root}/_streams/{name}")
     result = state.latest("log")
     return result if result is not None else initial_log
@@ -143,7 +144,7 @@ def stream_latest_status(spark: SparkSession, source_dir: str,
         merged = batch if prior is None else changes.upsert(prior, batch, ["uwi"])
         state.commit(merged.select(*LATEST_COLUMNS), "table", epoch)
 
-    _run(rows.writeStream.outputMode("update").foreachBatch(upsert),
+    run_available(rows.writeStream.outputMode("update").foreachBatch(upsert),
          f"{store.root}/_streams/{name}")
     result = state.latest("table")
     if result is None:
@@ -163,6 +164,6 @@ def stream_feed_quarantine(spark: SparkSession, source_dir: str,
     out = f"{store.root}/{name}"
     well = Sources(spark, source_dir).well
     rows = quarantine_rows(feed_stream(spark, source_dir, max_files_per_trigger), well)
-    _run(rows.writeStream.format("parquet").option("path", out).outputMode("append"),
+    run_available(rows.writeStream.format("parquet").option("path", out).outputMode("append"),
          f"{store.root}/_streams/{name}")
     return spark.read.schema(rows.schema).parquet(out)

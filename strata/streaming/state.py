@@ -61,6 +61,12 @@ class EpochTables:
                     "span", epoch)
         return start, since
 
+    def arrived_until(self, table: str, epoch: int | None = None) -> DataFrame | None:
+        """What micro-batches before ``epoch`` (or all) added to an append-only table, or None."""
+        last = {epoch_of(v): v for v in self.store.versions(self.name(table))}
+        paths = [self.store.version_path(self.name(table), v) for e, v in last.items() if epoch is None or e < epoch]
+        return self.store.spark.read.parquet(*paths) if paths else None
+
     def latest(self, table: str) -> DataFrame | None:
         return self.store.read(self.name(table))
 

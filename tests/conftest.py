@@ -6,6 +6,7 @@ import tempfile
 from pathlib import Path
 
 import pytest
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
@@ -17,11 +18,11 @@ def spark():
                .config("spark.sql.shuffle.partitions", "4")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false")
-               .config("spark.sql.adaptive.enabled", "true")
-               .getOrCreate())
+               .config("spark.sql.adaptive.enabled", "true"))
+    if "spark.checkpoint.dir" not in dict(SparkConf().getAll()):
+        session = session.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="strata-test-ckpt-"))
+    session = session.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="strata-test-ckpt-"))
     yield session
 
 
