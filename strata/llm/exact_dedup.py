@@ -15,11 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.shared import documents, free_name, map_batches, stage, text_slices
-
-#: A text is frequent if it makes up one in so many rows; so there are at most as many of them.
-FREQUENT_PART = 1000
-SALTS = 64
+from strata.llm.shared import SALTS, documents, free_name, frequent_keys, map_batches, spread_join, stage, text_slices
 
 
 def _digests(docs: DataFrame, with_content: bool, row: str | None = None) -> DataFrame:
@@ -49,9 +45,7 @@ def mark_copies(docs: DataFrame, row: str | None = None) -> DataFrame:
     to add to the result.
     """
     digests = stage(_digests(docs, with_content=False, row=row), "digests")
-    frequent = (digests.groupBy("text_sha256").count()
-                .filter(F.col("count") * FREQUENT_PART >= max(digests.count(), 10 * FREQUENT_PART)))
-    hot = [r["text_sha256"] for r in frequent.collect()]     # at most FREQUENT_PART rows
+    hot = frequent_keys(digests.groupBy("text_sha256").count(), "text_sha256", digests.count())
     rows = _digests(docs, with_content=True).select(
         "text_sha256", "content", F.col("doc_id").alias("keep_id"), F.lit(1).alias("group_size"))
     is_hot = F.col("text_sha256").isin(hot) if hot else F.lit(False)
@@ -63,7 +57,7 @@ def mark_copies(docs: DataFrame, row: str | None = None) -> DataFrame:
              .agg(F.max("keep_id").alias("keep_id"), F.max("group_size").alias("group_size"), F.count("*").alias("texts"))
              .withColumn("group_size", F.when(F.col("texts") == 1, F.col("group_size"))
                          .otherwise(F.raise_error(F.lit("two different texts have the same SHA-256")).cast("long"))))
-    return digests.join(found, "text_sha256").select(
+    return spread_join(digests, found, "text_sha256", hot, F.col("doc_id")).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256", *([row] if row else []))
 
 

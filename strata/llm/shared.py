@@ -18,6 +18,10 @@ PACKAGE = Path(__file__).parents[1]
 #: Applications whose workers have this package.
 _EQUIPPED: set[str] = set()
 
+#: A key is frequent if it makes up one in so many rows; so there are at most as many of them.
+FREQUENT_PART = 1000
+#: Parts into which the rows of a frequent key are dealt.
+SALTS = 64
 #: Rows whose texts are Python objects at the same time.
 TEXTS_AT_ONCE = 200
 
@@ -57,10 +61,23 @@ def free_name(df: DataFrame, wanted: str) -> str:
     return wanted
 
 
-def rows_without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is not in the one-column table ``dropped``."""
-    gone = dropped.toDF("gone_id")
-    return docs.join(gone, docs["doc_id"] == gone["gone_id"], "left_anti")
+def frequent_keys(counts: DataFrame, key: str, rows: int) -> list:
+    """The keys of ``counts`` (``key`` and ``count``) that make up much of ``rows``; at most ``FREQUENT_PART``."""
+    return [r[0] for r in counts.filter(F.col("count") * FREQUENT_PART >= max(rows, 10 * FREQUENT_PART)).select(key).collect()]
+
+
+def spread_join(large: DataFrame, small: DataFrame, key: str, frequent: list, spread_by: Column, how: str = "inner") -> DataFrame:
+    """Join on ``key``, with the rows of ``frequent`` keys dealt over many tasks.
+
+    ``small`` has one row per key, and only those of frequent keys are repeated. ``spread_by`` tells
+    the rows of a key apart.
+    """
+    if not frequent:
+        return large.join(small, key, how)
+    is_frequent, salt = F.col(key).isin(frequent), free_name(large, "salt")
+    return (large.withColumn(salt, F.when(is_frequent, F.pmod(F.xxhash64(spread_by), F.lit(SALTS)).cast("int")).otherwise(0))
+            .join(small.withColumn(salt, F.explode(F.when(is_frequent, F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(F.lit(0))))), [key, salt], how)
+            .drop(salt))
 
 
 def running_total(df: DataFrame, key: str, bucket: str, order: list[str | Column], value: Column, name: str) -> DataFrame:

@@ -18,14 +18,17 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.shared import documents, map_batches, rows_without, stage, text_slices
+from strata.llm.shared import documents, free_name, frequent_keys, map_batches, spread_join, stage, text_slices
 
 SHINGLE_WORDS = 3
 MOST_BITS = 3
 QUARTER = 16
 #: A trie with more fingerprints is split into pairs of subtrees, by so many further bits.
-LARGE_TRIE = 200_000
+LARGE_TRIE = 4_000_000
 SPLIT_BITS = 6
+#: Rotated fingerprints per task, and those whose tries are joined at a time, unless one trie has more.
+CODES_PER_TASK = 4_000_000
+CODES_AT_ONCE = 200_000
 #: Shingles whose bits are counted at a time.
 HASHES_AT_ONCE = 1 << 16
 
@@ -49,13 +52,13 @@ def fingerprint(text: bytes, words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and ``bits`` per row of ``doc_id`` and ``text``; a null text has no words."""
+    """``doc_id``, ``row`` and ``bits`` per row of ``doc_id``, ``row`` and ``text``; a null text has no words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_slices(batches):
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array([fingerprint(t or b"", words) for t in texts], pa.int64())], ["doc_id", "bits"])
+                [part.column("doc_id"), part.column("row"), pa.array([fingerprint(t or b"", words) for t in texts], pa.int64())], ["doc_id", "row", "bits"])
 
-    return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), run, "doc_id long, bits long")
+    return map_batches(docs.select(F.col("doc_id").cast("long"), "row", "text"), run, "doc_id long, row long, bits long")
 
 
 def _merge(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -87,7 +90,6 @@ def link_tries(codes: np.ndarray, roots: np.ndarray, most: int = MOST_BITS) -> n
     labels = np.arange(len(codes))
     waiting: list[dict[int, list[np.ndarray]]] = [{} for _ in range(most + 1)]
     waiting[0][0] = [roots]
-    ones: dict[int, np.ndarray] = {}
     for differing in range(most + 1):     # closest pairs first, so that later ones meet linked subtrees
         changes = np.concatenate([[0], np.cumsum(labels[1:] != labels[:-1])]) if len(labels) else labels
         for depth in range(65):     # below the last bit, every node is a single fingerprint
@@ -104,9 +106,8 @@ def link_tries(codes: np.ndarray, roots: np.ndarray, most: int = MOST_BITS) -> n
             a, a_end, b, b_end = pairs[:, ~linked & ~single]
             if not len(a):
                 continue
-            if depth not in ones:
-                ones[depth] = np.concatenate([[0], np.cumsum((codes >> np.uint64(63 - depth)) & np.uint64(1)).astype(np.int64)])
-            a_cut, b_cut = (end - (ones[depth][end] - ones[depth][start]) for start, end in ((a, a_end), (b, b_end)))
+            ones = np.concatenate([[0], np.cumsum((codes >> np.uint64(63 - depth)) & np.uint64(1)).astype(np.int64)])
+            a_cut, b_cut = (end - (ones[end] - ones[start]) for start, end in ((a, a_end), (b, b_end)))
             other = a != b
             same = [_pairs(a, a_cut, b, b_cut), _pairs(a_cut, a_end, b_cut, b_end)]
             cross = [_pairs(a, a_cut, b_cut, b_end), _pairs(a_cut, a_end, b, b_cut)[:, other]]
@@ -129,7 +130,7 @@ def near_links(distinct: DataFrame, most: int = MOST_BITS) -> DataFrame:
     A trie that is too large for a task is split into all pairs of its subtrees that the budget
     allows, and each pair is joined on its own.
     """
-    parts = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions")), distinct.count() * (64 // QUARTER) // CODES_PER_TASK)
     turned = (distinct.select("bits", F.explode(F.array(*map(F.lit, range(0, 64, QUARTER)))).alias("turn"))
               .withColumn("code", _rotated(F.col("bits"), F.col("turn")))
               .withColumn("trie", F.shiftrightunsigned("code", 64 - QUARTER) * 64 + F.col("turn")))
@@ -156,11 +157,17 @@ def near_links(distinct: DataFrame, most: int = MOST_BITS) -> DataFrame:
         cut = fresh + before[end] - before[fresh]
         two = mask[fresh] > 0
         roots = np.stack([fresh, np.where(two, cut, end), np.where(two, cut, fresh), end])
-        labels = link_tries(codes, roots[:, (roots[1] > roots[0]) & (roots[3] > roots[2])], most)
-        linked = np.flatnonzero(labels != np.arange(len(labels)))
-        turn = turn.astype(np.uint64)
-        bits = np.where(turn == 0, codes, (codes >> turn) | (codes << ((np.uint64(64) - turn) % np.uint64(64)))).view(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(bits[linked]), pa.array(bits[labels[linked]])], ["a", "b"])
+        first = 0
+        while first < len(fresh):
+            last = max(first + 1, int(np.searchsorted(end, fresh[first] + CODES_AT_ONCE, "right")))
+            start, own = fresh[first], slice(fresh[first], end[last - 1])
+            pairs = roots[:, first:last] - start
+            labels = link_tries(codes[own], pairs[:, (pairs[1] > pairs[0]) & (pairs[3] > pairs[2])], most)
+            linked = np.flatnonzero(labels != np.arange(len(labels)))
+            turns = turn[own].astype(np.uint64)
+            bits = np.where(turns == 0, codes[own], (codes[own] >> turns) | (codes[own] << ((np.uint64(64) - turns) % np.uint64(64)))).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(bits[linked]), pa.array(bits[labels[linked]])], ["a", "b"])
+            first = last
 
     dealt = split.select("trie", "mask", "low", "turn", "code").repartition(parts, "trie", "mask", "low")
     return map_batches(dealt, run, "a long, b long")
@@ -190,25 +197,43 @@ def connected(links: DataFrame) -> DataFrame:
     return now.select(F.col("a").alias("node"), F.col("b").alias("root"))
 
 
+def grouped_copies(rows: DataFrame, words: int = SHINGLE_WORDS, most: int = MOST_BITS) -> DataFrame:
+    """``doc_id``, ``row`` and ``bits`` per row of ``doc_id``, ``row`` and ``text``, and the ``first`` row of its component.
+
+    The first row has the smallest id of the component, if any has one, and the smallest ``row``.
+    """
+    marked = stage(fingerprints(rows, words), "fingerprints")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "row")).alias("first")
+    distinct = stage(marked.groupBy("bits").agg(first, F.count("*").alias("count")), "distinct-fingerprints")
+    roots = connected(near_links(distinct.select("bits"), most))
+    placed = distinct.join(roots, distinct["bits"] == roots["node"], "left").select("bits", "first", F.coalesce("root", "bits").alias("root"))
+    named = placed.groupBy("root").agg(F.min("first").alias("first"))
+    frequent = frequent_keys(distinct, "bits", marked.count())
+    return spread_join(marked, placed.select("bits", "root").join(named, "root").drop("root"), "bits", frequent, F.col("row"))
+
+
 def near_copies(docs: DataFrame, words: int = SHINGLE_WORDS, most: int = MOST_BITS) -> DataFrame:
     """Per row: ``doc_id``, ``fingerprint`` in hexadecimal and ``component_id``.
 
     A component holds the rows that links of at most ``most`` differing bits connect, and its
-    id is the smallest ``doc_id`` among them (null if none has one). Texts without words have
-    fingerprint zero and are linked like others.
+    id is the smallest ``doc_id`` among them (null if none has one). Null texts and texts without
+    words have fingerprint zero and are linked like others, and equal rows have equal results.
     """
-    marked = stage(fingerprints(docs, words), "fingerprints")
-    distinct = stage(marked.groupBy("bits").agg(F.min("doc_id").alias("least_id")), "distinct-fingerprints")
-    roots = connected(near_links(distinct, most))
-    placed = distinct.join(roots, distinct["bits"] == roots["node"], "left").select("bits", "least_id", F.coalesce("root", "bits").alias("root"))
-    named = placed.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    return (marked.join(placed.join(named, "root").select("bits", "component_id"), "bits")
-            .select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"))
+    rows = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
+    return grouped_copies(rows, words, most).select(
+        "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), F.col("first.doc_id").alias("component_id"))
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id names their component, and rows without an id."""
-    return rows_without(docs, near_copies(docs).filter(F.col("doc_id") != F.col("component_id")).select("doc_id"))
+    """One row of ``docs`` per component of near copies, with all its columns.
+
+    The row with the smallest ``doc_id`` stays. Ids may be null or repeated, so rows are numbered,
+    and the numbers are written down to stay the same in every read.
+    """
+    row = free_name(docs, "near_row")
+    numbered = stage(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    copies = grouped_copies(numbered.select("doc_id", "text", F.col(row).alias("row"))).filter("row != first.row")
+    return numbered.join(copies.select(F.col("row").alias(row)), row, "left_anti").drop(row)
 
 
 def near_text_copies(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.shared import map_batches, shared_folder, stage, text_slices
+from strata.llm.shared import frequent_keys, map_batches, shared_folder, spread_join, stage, text_slices
 
 #: Ranges at most this far apart are read together, up to this many bytes at a time.
 GAP_BYTES = 64 << 10
@@ -58,9 +58,10 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     body = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     rows = pages.select(F.col("page_id").cast("long"), "url", "html", F.sha1(body).alias("digest"))
-    repeated = (rows.groupBy("digest").agg(F.max("page_id").alias("latest"), F.count("*").alias("copies"))
-                .filter("copies > 1 AND latest IS NOT NULL").select(F.col("digest").alias("same"), "latest"))
-    marked = rows.join(repeated, rows["digest"] == repeated["same"], "left").select(
+    repeated = stage(rows.groupBy("digest").agg(F.max("page_id").alias("latest"), F.count("*").alias("count"))
+                     .filter("count > 1 AND latest IS NOT NULL"), "repeated-pages")
+    frequent = frequent_keys(repeated, "digest", repeated.agg(F.sum("count")).first()[0] or 0)
+    marked = spread_join(rows, repeated.drop("count"), "digest", frequent, F.struct("page_id", "url"), "left").select(
         "page_id", "url", "html", "digest", F.when(~F.col("page_id").eqNullSafe(F.col("latest")), F.col("latest")).alias("refers_to"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -51,6 +51,7 @@ def brute_components(bits):
 @pytest.mark.parametrize("large", [simhash.LARGE_TRIE, 3])
 def test_links_equal_brute_force(spark, monkeypatch, large):
     monkeypatch.setattr(simhash, "LARGE_TRIE", large)
+    monkeypatch.setattr(simhash, "CODES_AT_ONCE", 7)     # a task joins its tries in several steps
     random = np.random.default_rng(5)
     bits = random.integers(-2**63, 2**63, 60).tolist()
     for base in bits[:20] * 6:
@@ -82,3 +83,13 @@ def test_near_copies_of_odd_documents(spark, odd_docs):
     assert kept.columns == odd_docs.columns
     assert {1, 4, 5, 8} <= {r["doc_id"] for r in kept.collect()}
     assert simhash.near_copies(odd_docs.limit(0)).collect() == []
+
+
+def test_one_near_copy_stays_whatever_the_ids(spark):
+    # Two rows share id 9, of which only one is a near copy; others have no id.
+    rows = [(1, "one two three", "a"), (9, "One two three", "b"), (9, "something else entirely", "c"), (None, "no id here", "d"), (None, "no ID here", "e"),
+            (None, "something else ENTIRELY", "f"), (7, "Common words", "g")] + [(i, "common words", "h") for i in range(100, 160)]
+    kept = simhash.drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string, near_row string")).collect()
+    assert all(tuple(r) in rows for r in kept)
+    assert sorted((r["text"].lower(), r["doc_id"]) for r in kept) == [
+        ("common words", 7), ("no id here", None), ("one two three", 1), ("something else entirely", 9)]
