@@ -1,8 +1,8 @@
 """Licence scans by sentence rules.
 
 Known licence sentences are looked for in the normalised text, each from a sentence's start to
-a sentence's end. What is left of a document is the sequence of its known sentences, and a licence is found where its own ordered
-sequence occurs in it. Everything is one column expression.
+a sentence's end. What is left of a document is the sequence of its known sentences, and a licence
+is found where its own ordered sequence occurs in it. Everything is one column expression.
 """
 
 from __future__ import annotations
@@ -31,6 +31,26 @@ SENTENCES = {
     "apache-use": "you may not use this file except in compliance with the License",
     "apache-title": "Apache License Version 2.0, January 2004 http://www.apache.org/licenses",
     "apache-notice": "Licensed under the Apache License, Version 2.0",
+    "apache-notice-2": "Licensed under the Apache License 2.0",
+    "artistic-title": "The \"Artistic License\"",
+    "cc0-title": "CC0 1.0 Universal",
+    "gfdl-1.2-title": "GNU Free Documentation License Version 1.2, November 2002",
+    "gfdl-1.3-title": "GNU Free Documentation License Version 1.3, 3 November 2008",
+    "gpl-1-title": "GNU General Public License Version 1, February 1989",
+    "gpl-2-title": "GNU General Public License Version 2, June 1991",
+    "gpl-3-title": "GNU General Public License Version 3, 29 June 2007",
+    "lgpl-2-title": "GNU Library General Public License Version 2, June 1991",
+    "lgpl-2.1-title": "GNU Lesser General Public License Version 2.1, February 1999",
+    "agpl-3-title": "GNU Affero General Public License Version 3, 19 November 2007",
+    "mpl-1.1-title": "Mozilla Public License Version 1.1",
+    "mpl-2-title": "Mozilla Public License Version 2.0",
+    "sample": "To do so, attach the following notices to the program",
+    "sample-2": "To apply these terms, attach the following notices to the library",
+    "gpl-1": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 1, or (at your option) any later version",
+    "gpl-2-only": "you can redistribute it and/or modify it under the terms of the GNU General Public License version 2 as published by the Free Software Foundation",
+    "gpl-2-only-2": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; version 2 of the License",
+    "gpl-2-only-3": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License",
+    "gpl-3-only": "you can redistribute it and/or modify it under the terms of the GNU General Public License version 3 as published by the Free Software Foundation",
     "gpl-2": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version",
     "gpl-3": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
     "gpl-3-notice": "This work is licensed under the GNU General Public License, version 3",
@@ -57,23 +77,39 @@ RULES = {
     "BSD-2-Clause": [["bsd-grant", "bsd-source", "bsd-binary"]],
     "BSD-3-Clause": [["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"], ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names-2"]],
     "BSD-4-Clause": [["bsd-grant", "bsd-source", "bsd-binary", "bsd-advertising"]],
-    "Apache-2.0": [["apache-grant", "apache-use"], ["apache-notice"], ["apache-title"]],
+    "Apache-2.0": [["apache-grant", "apache-use"], ["apache-notice"], ["apache-notice-2"], ["apache-title"]],
+    "Artistic-1.0": [["artistic-title"]],
+    "CC0-1.0": [["cc0-title"]],
+    "GFDL-1.2": [["gfdl-1.2-title"]],
+    "GFDL-1.3": [["gfdl-1.3-title"]],
+    "GPL-1.0": [["gpl-1-title"]],
+    "GPL-1.0-or-later": [["gpl-1"]],
+    "GPL-2.0": [["gpl-2-title"], ["gpl-2-only"], ["gpl-2-only-2"], ["gpl-2-only-3"]],
     "GPL-2.0-or-later": [["gpl-2"]],
     "GPL-3.0-or-later": [["gpl-3"]],
-    "GPL-3.0": [["gpl-3-notice"]],
+    "GPL-3.0": [["gpl-3-title"], ["gpl-3-notice"], ["gpl-3-only"]],
+    "LGPL-2.0": [["lgpl-2-title"]],
+    "LGPL-2.1": [["lgpl-2.1-title"]],
     "LGPL-2.0-or-later": [["lgpl-2"], ["lgpl-2-lesser"]],
     "LGPL-2.1-or-later": [["lgpl-2.1"]],
     "LGPL-3.0-or-later": [["lgpl-3"]],
     "LGPL-3.0": [["lgpl-3-title"]],
+    "AGPL-3.0": [["agpl-3-title"]],
     "AGPL-3.0-or-later": [["agpl-3"]],
-    "MPL-1.1": [["mpl-1.1"]],
-    "MPL-2.0": [["mpl-2"]],
+    "MPL-1.1": [["mpl-1.1"], ["mpl-1.1-title"]],
+    "MPL-2.0": [["mpl-2"], ["mpl-2-title"]],
     "CC-BY-4.0": [["cc-by"], ["cc-by-long"]],
     "CC-BY-SA-4.0": [["cc-by-sa"]],
     "CC-BY-NC-4.0": [["cc-by-nc"], ["cc-by-nc-long"]],
     "Unlicense": [["unlicense"]],
-    "all-rights-reserved": [["reserved"]],
 }
+#: Every licence may also be named by its standard identifier.
+for _name in RULES:
+    for _suffix in ("", "-only"):
+        SENTENCES[f"spdx-{_name}{_suffix}"] = f"SPDX-License-Identifier: {_name}{_suffix}"
+        RULES[_name].append([f"spdx-{_name}{_suffix}"])
+#: What a text states that has no licence but this sentence.
+RESERVED, RESERVED_SENTENCE = "all-rights-reserved", "reserved"
 #: A licence whose sentences begin others' is left out where one of them is found.
 LONGER = {"BSD-2-Clause": ["BSD-3-Clause", "BSD-4-Clause"]}
 
@@ -81,6 +117,8 @@ LONGER = {"BSD-2-Clause": ["BSD-3-Clause", "BSD-4-Clause"]}
 SENTENCE_END = r"[.;:!?]+(?=\s|$)|\n\s*\n"
 #: A line end before a capital ends a sentence too, unless a known sentence goes on there.
 LINE_END = r"\n(?=\s*\p{Lu})"
+#: A standard identifier is a sentence of its own, wherever it stands.
+IDENTIFIER = r"(SPDX-License-Identifier:\s*[A-Za-z0-9.-]+)"
 NOT_PLAIN = r"[^a-z0-9\x01\x02]+"
 
 
@@ -101,7 +139,7 @@ def known_sentences(text: Column) -> Column:
     """Names of the known licence sentences in a text, in their order."""
     patterns = {name: sentence_pattern(sentence) for name, sentence in SENTENCES.items()}
     longest_first = "|".join(sorted(patterns.values(), key=len, reverse=True))
-    ended = F.regexp_replace(F.regexp_replace(text, SENTENCE_END, "\x01"), LINE_END, "\x02")
+    ended = F.regexp_replace(F.regexp_replace(F.regexp_replace(text, IDENTIFIER, "\x01$1\x01"), SENTENCE_END, "\x01"), LINE_END, "\x02")
     plain = F.concat(F.lit("\x01"), F.regexp_replace(F.lower(ended), NOT_PLAIN, " "), F.lit("\x01"))
     found = F.regexp_extract_all(plain, F.lit(rf"[\x01\x02] ?({longest_first})(?= ?[\x01\x02])"), F.lit(1))
     return F.transform(found, lambda s: F.coalesce(*(F.when(F.rlike(s, F.lit(f"^{p}$")), F.lit(name)) for name, p in patterns.items())))
@@ -111,10 +149,11 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``license_sentences`` and ``licenses`` per row of ``doc_id`` and ``text``.
 
     Both arrays are empty for null texts and where nothing is found. A rule's sentences must
-    follow one another, with any other text between them.
+    follow one another, with any other text between them. A notice that a licence's own text shows
+    as a sample states nothing, and reserved rights are reported only where no licence is found.
     """
     found = docs.select("doc_id", F.coalesce(known_sentences(F.col("text")), F.array().cast("array<string>")).alias("license_sentences"))
-    sequence = F.concat(F.lit("|"), F.array_join("license_sentences", "|"), F.lit("|"))
+    sequence = F.regexp_replace(F.concat(F.lit("|"), F.array_join("license_sentences", "|"), F.lit("|")), r"\|sample(-2)?\|[^|]+(?=\|)", "")
 
     def stated(licence: str) -> Column:
         any_rule = F.lit(False)
@@ -125,7 +164,9 @@ def find_licenses(docs: DataFrame) -> DataFrame:
         return any_rule
 
     names = F.array_compact(F.array(*(F.when(stated(licence), F.lit(licence)) for licence in RULES)))
-    return found.withColumn("sequence", sequence).select("doc_id", "license_sentences", names.alias("licenses"))
+    reserved = (F.size("licenses") == 0) & F.array_contains("license_sentences", RESERVED_SENTENCE)
+    return (found.withColumn("sequence", sequence).select("doc_id", "license_sentences", names.alias("licenses"))
+            .withColumn("licenses", F.when(reserved, F.array(F.lit(RESERVED))).otherwise(F.col("licenses"))))
 
 
 def document_licenses(spark: SparkSession, source_dir: str) -> DataFrame:

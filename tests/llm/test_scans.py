@@ -2,8 +2,10 @@
 
 import itertools
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
+import pytest
 
 from strata.llm import language, licenses, repetition, toxicity
 
@@ -105,7 +107,7 @@ def test_licences(spark, odd_docs):
     texts = {1: WRAPPED, 2: "Text here\nLicensed under CC BY-NC 4.0.\nAll rights reserved.", 3: None, 4: "",
              5: f"{own['mit-condition']}. {own['mit-grant']}:", 6: BSD_3.format("the copyright holder")}
     found = {r["doc_id"]: r["licenses"] for r in licenses.find_licenses(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
-    assert found == {1: ["MIT"], 2: ["CC-BY-NC-4.0", "all-rights-reserved"], 3: [], 4: [], 5: [], 6: ["BSD-3-Clause"]}
+    assert found == {1: ["MIT"], 2: ["CC-BY-NC-4.0"], 3: [], 4: [], 5: [], 6: ["BSD-3-Clause"]}
     assert licenses.find_licenses(odd_docs).filter("size(licenses) > 0").count() == 0
 
 
@@ -128,7 +130,7 @@ def test_licence_sentences_with_marks_and_line_ends_inside(spark):
     one_word_a_line = "\n".join(WRAPPED.split())
     found = licences_of(spark, GPL_2, GPL_2.replace("Foundation;", "Foundation,"), capital_first, one_word_a_line,
                         "Some Tool\nReleased under the MIT License\nAll rights reserved", "It was never\nreleased under the MIT License")
-    assert found == [["GPL-2.0-or-later"], ["GPL-2.0-or-later"], ["MIT"], ["MIT"], ["MIT", "all-rights-reserved"], []]
+    assert found == [["GPL-2.0-or-later"], ["GPL-2.0-or-later"], ["MIT"], ["MIT"], ["MIT"], []]
 
 
 def test_bsd_licences_of_any_holder(spark):
@@ -148,3 +150,23 @@ def test_weak_and_network_copyleft_notices(spark):
                         "      GNU LESSER GENERAL PUBLIC LICENSE\n           Version 3, 29 June 2007\n\n",
                         "The contents of this file are subject to the Mozilla Public License\nVersion 1.1 (the \"License\"); you may not use this file")
     assert found == [["LGPL-2.0-or-later"], ["LGPL-2.1-or-later"], ["LGPL-3.0-or-later"], ["AGPL-3.0-or-later"], ["MPL-2.0"], ["LGPL-3.0"], ["MPL-1.1"]]
+
+
+def test_short_notices_and_identifiers(spark):
+    only = "This program is free software; you can redistribute it and/or modify\nit under the terms of the GNU General Public License version 2 as\npublished by the Free Software Foundation."
+    found = licences_of(spark, "Licensed under the Apache License 2.0", "# SPDX-License-Identifier: MIT\nimport x", "// SPDX-License-Identifier: GPL-2.0-only\n", only,
+                        "/* SPDX-License-Identifier: GPL-2.0-or-later */", "All rights reserved.", "All rights reserved. Released under the MIT License.")
+    assert found == [["Apache-2.0"], ["MIT"], ["GPL-2.0"], ["GPL-2.0"], ["GPL-2.0-or-later"], ["all-rights-reserved"], ["MIT"]]
+
+
+STANDARD_TEXTS = Path("/usr/share/common-licenses")
+
+
+@pytest.mark.skipif(not STANDARD_TEXTS.is_dir(), reason="no standard licence texts on this machine")
+def test_standard_texts_have_their_licence_only(spark):
+    names = {"Apache-2.0": "Apache-2.0", "Artistic": "Artistic-1.0", "BSD": "BSD-3-Clause", "CC0-1.0": "CC0-1.0", "GFDL-1.2": "GFDL-1.2", "GFDL-1.3": "GFDL-1.3",
+             "GPL-1": "GPL-1.0", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-2": "LGPL-2.0", "LGPL-2.1": "LGPL-2.1", "LGPL-3": "LGPL-3.0",
+             "MPL-1.1": "MPL-1.1", "MPL-2.0": "MPL-2.0"}
+    own = {f: n for f, n in names.items() if (STANDARD_TEXTS / f).is_file()}
+    found = licences_of(spark, *((STANDARD_TEXTS / f).read_text(errors="replace") for f in own))
+    assert dict(zip(own, found, strict=True)) == {f: [n] for f, n in own.items()}
