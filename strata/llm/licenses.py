@@ -108,6 +108,8 @@ for _name in RULES:
     for _suffix in ("", "-only"):
         SENTENCES[f"spdx-{_name}{_suffix}"] = f"SPDX-License-Identifier: {_name}{_suffix}"
         RULES[_name].append([f"spdx-{_name}{_suffix}"])
+#: A notice behind the words that introduce a sample.
+SAMPLE = r"\|sample(-2)?\|[^|]+(?=\|)"
 #: What a text states that has no licence but this sentence.
 RESERVED, RESERVED_SENTENCE = "all-rights-reserved", "reserved"
 #: A licence whose sentences begin others' is left out where one of them is found.
@@ -145,6 +147,27 @@ def known_sentences(text: Column) -> Column:
     return F.transform(found, lambda s: F.coalesce(*(F.when(F.rlike(s, F.lit(f"^{p}$")), F.lit(name)) for name, p in patterns.items())))
 
 
+def _as_sequence(rule: list[str]) -> str:
+    return f"|{'|'.join(rule)}|"
+
+
+def stated_licenses(sentences: Column) -> Column:
+    """The licences whose rules match the names of a text's known sentences."""
+    rules = [(licence, _as_sequence(rule), [_as_sequence(r) for longer in LONGER.get(licence, []) for r in RULES[longer]])
+             for licence in RULES for rule in RULES[licence]]
+    rules.append((RESERVED, _as_sequence([RESERVED_SENTENCE]), [rule for _, rule, _ in rules]))
+    table = F.array(*(F.struct(F.lit(licence).alias("licence"), F.lit(rule).alias("rule"), F.array(*map(F.lit, unless)).cast("array<string>").alias("unless"))
+                      for licence, rule, unless in rules))
+    sequence = F.regexp_replace(F.concat(F.lit("|"), F.array_join(sentences, "|"), F.lit("|")), SAMPLE, "")
+
+    def matching(found: Column) -> Column:
+        stated = F.filter(table, lambda r: F.contains(found, r["rule"]) & ~F.exists(r["unless"], lambda other: F.contains(found, other)))
+        return F.array_distinct(F.transform(stated, lambda r: r["licence"]))
+
+    # As an element of an array, the sequence is made once and not for every rule.
+    return F.when(F.size(sentences) > 0, F.transform(F.array(sequence), matching)[0]).otherwise(F.array().cast("array<string>"))
+
+
 def find_licenses(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``license_sentences`` and ``licenses`` per row of ``doc_id`` and ``text``.
 
@@ -153,20 +176,7 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     as a sample states nothing, and reserved rights are reported only where no licence is found.
     """
     found = docs.select("doc_id", F.coalesce(known_sentences(F.col("text")), F.array().cast("array<string>")).alias("license_sentences"))
-    sequence = F.regexp_replace(F.concat(F.lit("|"), F.array_join("license_sentences", "|"), F.lit("|")), r"\|sample(-2)?\|[^|]+(?=\|)", "")
-
-    def stated(licence: str) -> Column:
-        any_rule = F.lit(False)
-        for rule in RULES[licence]:
-            any_rule = any_rule | F.contains(F.col("sequence"), F.lit(f"|{'|'.join(rule)}|"))
-        for longer in LONGER.get(licence, []):
-            any_rule = any_rule & ~stated(longer)
-        return any_rule
-
-    names = F.array_compact(F.array(*(F.when(stated(licence), F.lit(licence)) for licence in RULES)))
-    reserved = (F.size("licenses") == 0) & F.array_contains("license_sentences", RESERVED_SENTENCE)
-    return (found.withColumn("sequence", sequence).select("doc_id", "license_sentences", names.alias("licenses"))
-            .withColumn("licenses", F.when(reserved, F.array(F.lit(RESERVED))).otherwise(F.col("licenses"))))
+    return found.select("doc_id", "license_sentences", stated_licenses(F.col("license_sentences")).alias("licenses"))
 
 
 def document_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
