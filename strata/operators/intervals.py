@@ -5,9 +5,9 @@ Overlap detection never pairs every row of a key with every other.  Sort a
 key's intervals by start; the earlier member of any overlapping pair must end
 after the start of its immediate successor ("spans" it).  In a clean timeline
 no row spans, so only the few spanning rows are expanded, over those coarse time
-bins where rows of their key start, and equi-joined to all rows on (key, bin).  A busy key is thereby split across bins, a stray far-future date adds one
-bin to its own key only, and work stays proportional to the rows plus the pairs
-actually found.
+bins where any row starts, and equi-joined to all rows on (key, bin).  The bins in
+use are bounded by the calendar and known before the join, so nothing is ever
+gathered by key alone, and a busy key is spread over its bins.
 """
 
 from __future__ import annotations
@@ -28,14 +28,20 @@ def year_bin(c: Column) -> Column:
     return F.year(c)
 
 
+def _bins_in_use(starts: DataFrame) -> Column:
+    """The distinct bins of a one-column table as an array; their number is bounded by the calendar."""
+    found = sorted(r[0] for r in starts.distinct().collect() if r[0] is not None)
+    return F.array(*map(F.lit, found)) if found else F.array().cast("array<int>")
+
+
 def _start_bins(starts: DataFrame, keys: Sequence[str], bins: str) -> DataFrame:
     """Per key, the distinct bins of its rows as an array; bounded by the calendar, not the rows."""
     return starts.groupBy(*keys).agg(F.collect_set(bins).alias("__key_bins"))
 
 
-def _within(lo: Column, hi: Column) -> Column:
-    """The bins of a key from ``lo`` to ``hi``."""
-    return F.filter("__key_bins", lambda b: (b >= lo) & (b <= hi))
+def _within(bins: Column | str, lo: Column, hi: Column) -> Column:
+    """Those of an array of bins from ``lo`` to ``hi``."""
+    return F.filter(bins, lambda b: (b >= lo) & (b <= hi))
 
 
 def overlapping_pairs(df: DataFrame, key: str, start: str, end: str, ident: str,
@@ -55,11 +61,11 @@ def overlapping_pairs(df: DataFrame, key: str, start: str, end: str, ident: str,
     order = [start, ident, "__h"]
     spans = neighbour(d, [key], order, [start], bucket, "next", prefix="__n_") \
         .where(F.col("__n_" + start).isNotNull() & (F.col("__e") > F.col("__n_" + start)))
-    bins = _start_bins(d.withColumn("__b", bin_of(F.col(start))), [key], "__b")
-    a = spans.join(bins, key).select(
+    bins = _bins_in_use(d.select(bin_of(F.col(start))))
+    a = spans.select(
         *[F.col(c).alias(c + "_a") for c in cols], F.col("__e").alias("__e_a"),
         F.col("__h").alias("__h_a"),
-        F.explode(_within(bin_of(F.col(start)), bin_of(F.col("__e")))).alias("__bin"))
+        F.explode(_within(bins, bin_of(F.col(start)), bin_of(F.col("__e")))).alias("__bin"))
     b = d.select(*[F.col(c).alias(c + "_b") for c in cols], F.col("__e").alias("__e_b"),
                  F.col("__h").alias("__h_b"), bin_of(F.col(start)).alias("__bin"))
     after = (F.struct(F.col(start + "_b"), F.col(ident + "_b"), F.col("__h_b"))
@@ -112,19 +118,18 @@ def point_in_period_join(points: DataFrame, periods: DataFrame, point_key: str,
     """Left join each point row to the period rows of its key that contain it.
 
     Containment is ``start <= point < end`` (null end open, null start never).
-    Periods are listed under every bin they cover in which their key has points,
+    Periods are listed under every bin they cover in which there are points,
     and each point under its own bin, so the equi-join on (key, bin) compares a
     point only with periods near it, and each match is found exactly once.  A
     point without a period appears once with nulls.
     """
     p = points.withColumn("__pt", point).withColumn("__bin", bin_of(F.col("__pt")))
-    bins = _start_bins(p.select(F.col(point_key).alias("__k"), "__bin"), ["__k"], "__bin")
+    bins = _bins_in_use(p.select("__bin"))
     s, e = F.col(start), F.col(end)
     last_inside = F.date_sub(e, 1) if _is_date(periods, end) else e - F.expr("INTERVAL 1 MICROSECOND")
     hi = F.when(e.isNull(), F.lit(2**31 - 1)).otherwise(bin_of(last_inside))
     v = (periods.where(s.isNotNull() & (e.isNull() | (e > s)))
-         .join(bins, F.col(period_key) == F.col("__k"))
-         .withColumn("__vbin", F.explode(_within(bin_of(s), hi))).drop("__k", "__key_bins"))
+         .withColumn("__vbin", F.explode(_within(bins, bin_of(s), hi))))
     cond = ((p[point_key] == v[period_key]) & (p["__bin"] == v["__vbin"])
             & (v[start] <= p["__pt"]) & (v[end].isNull() | (p["__pt"] < v[end])))
     return p.join(v, cond, "left").drop("__pt", "__bin", "__vbin")
@@ -140,8 +145,7 @@ def overlap_join(left: DataFrame, right: DataFrame, keys: Sequence[tuple[str, st
     """Left join each left row to the right rows with equal keys whose periods strictly
     overlap: ``l_start < coalesce(r_end, MAX)`` and ``r_start < coalesce(l_end, MAX)``.
 
-    Both sides are listed under the bins they cover in which a row of their key
-    starts, and a pair is kept only in the bin of its later start, so it is found
+    Both sides are listed under the bins they cover in which any row starts, and a pair is kept only in the bin of its later start, so it is found
     once; an empty or reversed left period is listed under its start only (only a
     right period around that start can meet it).  Left rows without a partner are
     restored once, with null right columns, by an anti-join on the whole left row.
@@ -152,24 +156,16 @@ def overlap_join(left: DataFrame, right: DataFrame, keys: Sequence[tuple[str, st
            .withColumn("__lrow", F.struct(*[F.col(c) for c in lcols])))
     rgt = (right.withColumn("__rs", F.col(r_start))
            .withColumn("__re", F.coalesce(F.col(r_end), max_value)))
-    names = [f"__key{i}" for i in range(len(keys))]
-    starts = (lft.select(*[F.col(lk).alias(n) for n, (lk, _) in zip(names, keys)],
-                         bin_of(F.col("__ls")).alias("__b"))
-              .unionByName(rgt.select(*[F.col(rk).alias(n) for n, (_, rk) in zip(names, keys)],
-                                      bin_of(F.col("__rs")).alias("__b"))))
-    bins = _start_bins(starts.where(F.col("__b").isNotNull()), names, "__b")
-
-    def listed(side: DataFrame, own: Sequence[str], first: str, last: str) -> DataFrame:
-        """A side's rows under each bin; rows with a null key or start meet nothing."""
+    bins = _bins_in_use(lft.select(bin_of(F.col("__ls"))).union(rgt.select(bin_of(F.col("__rs")))))
+
+    def listed(side: DataFrame, first: str, last: str) -> DataFrame:
+        """A side's rows under each bin; rows with a null start meet nothing."""
         s, e = F.col(first), F.col(last)
-        same_key = [F.col(k) == F.col(n) for k, n in zip(own, names)]
         hi = F.when(e <= s, bin_of(s)).otherwise(bin_of(e - tick))
-        return (side.where(s.isNotNull()).join(bins, same_key)
-                .withColumn("__bin", F.explode(_within(bin_of(s), hi)))
-                .drop(*names, "__key_bins"))
+        return side.where(s.isNotNull()).withColumn("__bin", F.explode(_within(bins, bin_of(s), hi)))
 
-    lb = listed(lft, [lk for lk, _ in keys], "__ls", "__le").alias("__l")
-    rb = listed(rgt, [rk for _, rk in keys], "__rs", "__re").alias("__r")
+    lb = listed(lft, "__ls", "__le").alias("__l")
+    rb = listed(rgt, "__rs", "__re").alias("__r")
 
     def lc(c):
         return F.col(f"__l.`{c}`")
@@ -213,7 +209,7 @@ def settle_periods(df: DataFrame, keys: Sequence[str], start: str, end: str,
              .where(F.col("__day").isNotNull()).distinct().withColumn("__year", F.year("__day")))
     last_year = F.coalesce(F.year(F.date_sub("__e", 1)), F.lit(2**31 - 1))
     pieces = (rows.join(_start_bins(turns, ["__k"], "__year"), "__k")
-              .withColumn("__year", F.explode(_within(F.year("__s"), last_year)))
+              .withColumn("__year", F.explode(_within("__key_bins", F.year("__s"), last_year)))
               .groupBy("__k", "__year", F.greatest("__s", F.make_date("__year", F.lit(1), F.lit(1))).alias("__s"),
                        F.least("__e", F.make_date(F.col("__year") + 1, F.lit(1), F.lit(1))).alias("__e"))
               .agg(F.max("__best").alias("__best"), F.sum("__n").alias("__n")))

@@ -61,12 +61,14 @@ def backfill_change_log(spark: SparkSession, source_dir: str,
     """Repair the maintained log for wells with updates captured too late.
 
     Wells with an update captured more than the lookback after it was made get
-    exactly the full refresh's events; every other well keeps the log as is.
+    exactly the full refresh's events; every other well keeps the log as is, and its
+    history is not read again.
     """
     ctx = JobContext(spark, source_dir)
     m = ctx.models
-    late = changes.late_captured_keys(m.src.feed, lookback_days)
-    repaired = changes.backfill_changes(m.lookback_log, m.change_log_full, late)
+    late = ctx.stage(changes.late_captured_keys(m.src.feed, lookback_days), "late_wells")
+    recomputed = changes.field_changes(m.status_history.join(late, "well_id", "left_semi"))
+    repaired = changes.backfill_changes(m.lookback_log, recomputed, late)
     return ctx.write(repaired, LOG_TABLE)
 
 

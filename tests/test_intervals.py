@@ -3,6 +3,7 @@
 import datetime as dt
 import itertools
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -234,3 +235,22 @@ def test_settled_timeline_shows_what_resolution_picks(spark):
         shown = timeline.where(f"valid_from <= '{day}' AND (valid_to IS NULL OR valid_to > '{day}')")
         assert rows(shown.select("well_id", "status_value")) == rows(
             resolve_current(native, day).select("well_id", "status_value"))
+
+
+def test_busy_key_is_spread_by_every_interval_join(spark):
+    """No exchange of the interval joins deals rows by the key alone."""
+    from strata.functions import max_ts
+    from strata.operators.intervals import overlap_join, point_in_period_join
+    schema = "k string, id string, s timestamp_ntz, e timestamp_ntz, v string"
+    left, right = (spark.createDataFrame(_spans(seed, 60), schema) for seed in (1, 2))
+    right = right.select(*[F.col(c).alias("r_" + c) for c in right.columns])
+    joins = [overlap_join(left, right, [("k", "r_k")], F.col("s"), F.col("e"), "r_s", "r_e", max_ts()),
+             point_in_period_join(left, right, "k", "r_k", F.col("s"), "r_s", "r_e")]
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    for joined in joins:
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        dealt = re.findall(r"hashpartitioning\(([^)]*)\)", plan)
+        assert all("__bin" in keys or "__vbin" in keys or "__lrow" in keys or "struct" in keys for keys in dealt), dealt
+        assert dealt
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
