@@ -40,6 +40,24 @@ def field_changes(history: DataFrame, fields: Sequence[str] = FACETS, key: str =
                  .select(*CHANGE_LOG_COLUMNS)
 
 
+def timeline_changes(timeline: DataFrame, keys: Sequence[str], value: str, start: str = "valid_from",
+                     end: str = "valid_to") -> DataFrame:
+    """Days on which the value of a settled timeline changes, one row per key and day.
+
+    A gap and the end of the timeline clear the value; the first run of a key is no change.  Runs
+    of a key do not overlap, so a key has at most one per day of the calendar.
+    """
+    in_order = Window.partitionBy(*keys).orderBy(start)
+    v, s, e = F.col(value), F.col(start), F.col(end)
+    runs = timeline.select(*keys, v, s, e, F.lag(s).over(in_order).alias("__earlier"), F.lead(s).over(in_order).alias("__later"),
+                           F.when(F.lag(e).over(in_order) == s, F.lag(v).over(in_order)).alias("__before"))
+    begins = F.when(F.col("__earlier").isNotNull(), F.struct(s.alias("changed_on"), F.col("__before").alias("old_value"), v.alias("new_value")))
+    ends = F.when(e.isNotNull() & ~e.eqNullSafe(F.col("__later")),
+                  F.struct(e.alias("changed_on"), v.alias("old_value"), F.lit(None).cast("string").alias("new_value")))
+    changed = F.filter(F.array_compact(F.array(begins, ends)), lambda x: ~x["old_value"].eqNullSafe(x["new_value"]))
+    return runs.select(*keys, F.inline(changed)).withColumn("change_type", change_type("old_value", "new_value"))
+
+
 def upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str] = CHANGE_LOG_KEY) -> DataFrame:
     """Merge ``updates`` into ``target``: replace rows with matching keys, insert the rest.
 

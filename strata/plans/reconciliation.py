@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions import max_date, norm
-from strata.operators import checks, history, reconcile
+from strata.operators import changes, checks, history, reconcile
 from strata.operators.intervals import (
     merge_periods,
     midnights,
@@ -171,12 +171,25 @@ def build_business_status_timeline(spark: SparkSession, source_dir: str) -> Data
 
     On any date it shows the value that :func:`resolve_current_native_status` picks for it.
     """
-    ctx = JobContext(spark, source_dir)
+    return _business_timeline(JobContext(spark, source_dir))
+
+
+def _business_timeline(ctx: JobContext) -> DataFrame:
     timeline = settle_periods(ctx.models.staged_native, ["well_id", "status_type"], "effective_date",
                               "expiry_date", ["row_changed_at", "status_id", "status_value"])
     return ctx.write(timeline, "business_status_timeline")
 
 
+def build_business_change_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Changes of each business status on the day they took effect, from the authoritative timeline.
+
+    Unlike the log of observed changes, it also has those that the overwritten source never showed.
+    """
+    ctx = JobContext(spark, source_dir)
+    events = changes.timeline_changes(_business_timeline(ctx), ["well_id", "status_type"], "status_value")
+    return ctx.write(events, "business_status_change_log")
+
+
 def lifecycle_recording_delay(spark: SparkSession, source_dir: str) -> DataFrame:
     """When each business lifecycle period took effect, was recorded and was captured."""
     m = JobContext(spark, source_dir).models
@@ -362,6 +375,21 @@ runs AS (SELECT *, sum(opens) OVER (PARTITION BY well_id, status_type ORDER BY d
 SELECT well_id, status_type, max(status_value) AS status_value, min(d) AS valid_from,
        CASE WHEN count(next_d) = count(*) THEN max(next_d) END AS valid_to, max(c) > 1 AS contested
 FROM runs WHERE c > 0 GROUP BY well_id, status_type, run""")
+BUSINESS_CHANGES_SQL = f"""
+WITH t AS ({BUSINESS_TIMELINE_SQL}),
+turns AS (SELECT well_id, status_type, valid_from AS d FROM t UNION SELECT well_id, status_type, valid_to FROM t WHERE valid_to IS NOT NULL),
+days AS (SELECT *, min(d) OVER (PARTITION BY well_id, status_type) AS first_day FROM turns),
+pairs AS (
+  SELECT d.well_id, d.status_type, d.d AS changed_on, o.status_value AS old_value, n.status_value AS new_value
+  FROM days d
+  LEFT JOIN t o ON o.well_id IS NOT DISTINCT FROM d.well_id AND o.status_type IS NOT DISTINCT FROM d.status_type
+    AND o.valid_from <= d.d - 1 AND (o.valid_to IS NULL OR o.valid_to > d.d - 1)
+  LEFT JOIN t n ON n.well_id IS NOT DISTINCT FROM d.well_id AND n.status_type IS NOT DISTINCT FROM d.status_type
+    AND n.valid_from <= d.d AND (n.valid_to IS NULL OR n.valid_to > d.d)
+  WHERE d.d > d.first_day)
+SELECT *, CASE WHEN old_value IS NULL THEN 'VALUE_POPULATED' WHEN new_value IS NULL THEN 'VALUE_CLEARED'
+               WHEN {NORM.format('old_value')} = {NORM.format('new_value')} THEN 'FORMAT_ONLY_CHANGE' ELSE 'VALUE_CHANGE' END
+FROM pairs WHERE old_value IS DISTINCT FROM new_value"""
 RECORDING_DELAY_SQL = with_ctes(RECONCILE_CTE, f""",
 v AS (SELECT *, row_number() OVER () AS n FROM native_lifecycle),
 matches AS (

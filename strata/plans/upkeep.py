@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import changes, history, scd2
+from strata.operators.identifiers import find_replacements, replace_identifiers
 from strata.plans.context import JobContext
 from strata.plans.model_sql import (
     CHANGE_LOG_CTE,
@@ -18,7 +19,8 @@ from strata.plans.model_sql import (
 )
 from strata.plans.observed import EXTRACT_APPLIED_SQL
 from strata.schemas import FACETS, SNAPSHOT_COLUMNS
-from strata.sources.tables import Sources, state_name
+from strata.sources.landing import LandedFeed, day_report
+from strata.sources.tables import Sources, broadcast_if_small, state_name
 from strata.streaming.jobs import stream_status_snapshot
 
 
@@ -62,6 +64,32 @@ def repair_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return stored
 
 
+def repair_well_identifiers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bring status history under misspelt well identifiers into the history of the right well.
+
+    Each replaced identifier is stored with its replacement as ``replaced_well_identifiers``.  The
+    feed is then replayed with the right identifiers, so updates of both spellings count in one order.
+    """
+    ctx = JobContext(spark, source_dir)
+    src = ctx.models.src
+    replaced = ctx.write(find_replacements(src.snapshot.select("uwi").unionByName(src.feed.select("uwi")), src.well),
+                         "replaced_well_identifiers")
+    replaced = broadcast_if_small(replaced)
+    replay = scd2.replay_updates(replace_identifiers(src.snapshot, replaced), replace_identifiers(src.feed, replaced))
+    return ctx.write(replay.snapshot.select(*SNAPSHOT_COLUMNS), "well_status_snapshot")
+
+
+def land_status_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the captured feed by day of capture and report what each day holds.
+
+    Later runs add what has been delivered since.
+    """
+    ctx = JobContext(spark, source_dir)
+    feed = ctx.models.src.feed
+    landed = LandedFeed(spark, ctx.store.table_dir(state_name(spark, source_dir, "landed_feed")))
+    return day_report(landed.land(feed), feed)
+
+
 def store_version_expiry(spark: SparkSession, source_dir: str, as_of: str = "2025-02-01 00:00:00",
                          retention_days: int = 30) -> DataFrame:
     """Committed table versions older than the retention, but never a table's current one."""
@@ -187,6 +215,15 @@ SELECT * EXCLUDE (nxt) REPLACE (CASE WHEN nxt IS NOT NULL AND (valid_to IS NULL
                                      THEN nxt ELSE valid_to END AS valid_to),
        nxt IS NOT NULL AND (valid_to IS NULL OR valid_to > nxt) AS repaired
 FROM n""")
+_RIGHT_UWI = """CASE WHEN uwi IN (SELECT uwi FROM well) THEN uwi
+  ELSE coalesce((SELECT min(w.uwi) FROM well w WHERE upper(trim(w.uwi, ' ')) = upper(trim(x.uwi, ' ')) HAVING count(DISTINCT w.uwi) = 1), uwi) END AS uwi"""
+REPAIRED_IDENTIFIERS_SQL = with_ctes(
+    "".join(f"{t} AS (SELECT * REPLACE ({_RIGHT_UWI}) FROM main.{t} x)," for t in ("well_status_feed", "well_status_snapshot"))
+    + SNAPSHOT_CTE, "SELECT * FROM snapshot")
+LANDED_DAYS_SQL = """
+SELECT CAST(captured_at AS DATE), count(DISTINCT change_seq), count(*) - count(DISTINCT change_seq), min(change_seq), max(change_seq),
+       min(last_updated_at)
+FROM well_status_feed GROUP BY 1"""
 EXPIRED_VERSIONS_SQL = """
 WITH v AS (SELECT DISTINCT * FROM store_version WHERE committed_at IS NOT NULL),
 r AS (SELECT *, row_number() OVER (PARTITION BY table_name ORDER BY committed_at DESC, version_id DESC) AS age
