@@ -44,5 +44,5 @@ class JobContext:
             return {name: f.result() for name, f in futures.items()}
 
     def stage(self, df: DataFrame, name: str) -> DataFrame:
-        """Store an intermediate model for reuse within this job."""
-        return self.store.write(df, "_stage_" + name)
+        """Store an intermediate model for reuse within this job; it goes when the application ends."""
+        return self.store.stage(df, name)

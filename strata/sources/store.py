@@ -45,6 +45,15 @@ def file_status(spark: SparkSession, path: str):
     return storage.getFileStatus(place) if storage.exists(place) else None
 
 
+def write_temporary(df: DataFrame, parent: str, label: str) -> str:
+    """Write ``df`` to a new folder below ``parent``, which is removed when the application ends."""
+    spark, path = df.sparkSession, f"{parent}/{label}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(place)
+    return path
+
+
 class TableStore:
     """Versioned tables under one root folder."""
 
@@ -101,6 +110,10 @@ class TableStore:
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
+    def stage(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` for this application alone and return it read back."""
+        return self.spark.read.parquet(write_temporary(df, f"{self.root}/_staged", name))
+
     def read(self, name: str, version: str | None = None) -> DataFrame | None:
         """The given or latest committed version of ``name``, or None."""
         version = version or self.latest_version(name)
