@@ -12,11 +12,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.sources.store import checkpoint_dir
+from strata.sources.store import checkpoint_dir, write_temporary
 
 PACKAGE = Path(__file__).parents[1]
 #: Applications whose workers have this package.
 _EQUIPPED: set[str] = set()
+#: The open ``StagedTables`` blocks.
+_OPEN: list[StagedTables] = []
 
 #: A key is frequent if it makes up one in so many rows; so there are at most as many of them.
 FREQUENT_PART = 1000
@@ -26,8 +28,8 @@ SALTS = 64
 TEXTS_AT_ONCE = 200
 
 
-def shared_folder(spark: SparkSession, label: str) -> str:
-    """A new folder name below ``spark.checkpoint.dir``, which driver and executors all reach.
+def shared_root(spark: SparkSession) -> str:
+    """The corpus folder below ``spark.checkpoint.dir``, which driver and executors all reach.
 
     Only a local session without that setting gets a temporary folder of its own.
     """
@@ -38,13 +40,45 @@ def shared_folder(spark: SparkSession, label: str) -> str:
             raise
         root = tempfile.mkdtemp(prefix="strata-corpus-")
         spark.sparkContext.setCheckpointDir(root)
-    return f"{root}/strata-corpus/{label}-{uuid.uuid4().hex}"
+    return f"{root}/strata-corpus"
+
+
+def shared_folder(spark: SparkSession, label: str) -> str:
+    """A new folder name in the corpus folder."""
+    return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+class StagedTables:
+    """A block that notes the tables which ``stage`` writes in it, so that they can go early."""
+
+    def __enter__(self) -> StagedTables:
+        self._written: list[tuple[SparkSession, str]] = []
+        _OPEN.append(self)
+        return self
+
+    def __exit__(self, *_) -> None:
+        _OPEN.remove(self)
+
+    def note(self, spark: SparkSession, path: str) -> None:
+        self._written.append((spark, path))
+
+    def keep_last(self) -> None:
+        """Remove all tables of this block but the last, once nothing reads them any more."""
+        *used, last = self._written
+        for spark, path in used:
+            place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
+        self._written = [last]
 
 
 def stage(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` to the shared folder and read it back, which cuts its lineage."""
-    path = shared_folder(df.sparkSession, label)
-    df.write.parquet(path)
+    """Write ``df`` to the shared folder and read it back, which cuts its lineage.
+
+    The files stay until the application ends.
+    """
+    path = write_temporary(df, shared_root(df.sparkSession), label)
+    for block in _OPEN:
+        block.note(df.sparkSession, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
