@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from strata.functions import norm
 from strata.operators import checks
+from strata.operators.similarity import similar_names
 from strata.plans.context import JobContext
 from strata.plans.model_sql import (
     CURRENT_STATUS_CTE,
@@ -123,6 +124,21 @@ def unmapped_jv_contracts(spark: SparkSession, source_dir: str) -> DataFrame:
             .select("jv_contract_name", "well_count", "candidate_name")
 
 
+def contract_name_candidates(spark: SparkSession, source_dir: str, percent: int = 50) -> DataFrame:
+    """Lookup contracts whose names resemble a contract name that the lookup misses.
+
+    One row per missing name and candidate, for whoever repairs the well master or extends the lookup.
+    A name without a candidate has one row with nulls: it is probably a new contract.
+    """
+    m = JobContext(spark, source_dir).models
+    known = m.jv_interest.select(F.col("jv_contract_name").alias("name"))
+    missing = (m.staged_well.where(F.col("jv_contract_name").isNotNull())
+               .groupBy(F.col("jv_contract_name").alias("name")).agg(F.count(F.lit(1)).alias("well_count"))
+               .join(broadcast_if_small(known), "name", "left_anti"))
+    return missing.join(similar_names(missing, known, percent), "name", "left").select(
+        F.col("name").alias("jv_contract_name"), "well_count", F.col("similar_name").alias("candidate_name"), "similarity")
+
+
 # -- reference SQL (DuckDB) of the jobs above ------------------------------------------
 
 STAGED_WELL_SQL = with_ctes(STAGED_WELL_CTE, "SELECT * FROM staged_well")
@@ -154,3 +170,17 @@ WHERE w.jv_contract_name IS NOT NULL
   AND w.jv_contract_name NOT IN (SELECT jv_contract_name FROM jv_interest
                                  WHERE jv_contract_name IS NOT NULL)
 GROUP BY w.jv_contract_name""")
+_GRAMS = "list_distinct([substr({0}, i, 3) for i in range(1, greatest(length({0}) - 2, 1) + 1)])".format(NORM.format("{0}"))
+CONTRACT_CANDIDATES_SQL = with_ctes(STAGED_WELL_CTE, f""",
+known AS (SELECT DISTINCT jv_contract_name AS candidate_name, {_GRAMS.format('jv_contract_name')} AS grams
+          FROM jv_interest WHERE {NORM.format('jv_contract_name')} <> ''),
+missing AS (SELECT jv_contract_name, count(*) AS well_count, {_GRAMS.format('jv_contract_name')} AS grams
+            FROM staged_well w
+            WHERE jv_contract_name IS NOT NULL
+              AND NOT EXISTS (SELECT 1 FROM jv_interest j WHERE j.jv_contract_name = w.jv_contract_name)
+            GROUP BY jv_contract_name),
+pairs AS (SELECT m.jv_contract_name, k.candidate_name, len(list_intersect(m.grams, k.grams)) AS shared,
+                 len(m.grams) + len(k.grams) - shared AS every
+          FROM missing m, known k WHERE {NORM.format('m.jv_contract_name')} <> '')
+SELECT m.jv_contract_name, m.well_count, p.candidate_name, p.shared / p.every AS similarity
+FROM missing m LEFT JOIN pairs p ON p.jv_contract_name = m.jv_contract_name AND 2 * p.shared >= p.every""")
