@@ -5,11 +5,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions import contains, distinct
-from strata.operators.sequence import neighbour, time_bucket
+from strata.operators.sequence import busy_rows, by_key_size, spread_neighbour, time_bucket
 from strata.schemas import HISTORY_COLUMNS, RAW_TO_FACET
 
 
@@ -43,13 +43,23 @@ def collapse_periods(history: DataFrame, key: str = "well_id", value: str = "lif
     period stays open.
     """
     start = order[0]
-    bucket = time_bucket(start, bucket_unit)
-    with_prev = neighbour(history, [key], list(order), [value, "status_version_id"], bucket,
-                          "previous", prefix="__prev_")
-    kept = with_prev.where(F.col("__prev_status_version_id").isNull()
-                           | distinct(value, "__prev_" + value))
-    kept = neighbour(kept.select(*history.columns), [key], list(order), [start], bucket,
-                     "next", prefix="__next_")
+    in_order = Window.partitionBy(key).orderBy(*order)
+    starts = F.col("__prev_status_version_id").isNull() | distinct(value, "__prev_" + value)
+
+    def whole(rows: DataFrame) -> DataFrame:
+        with_prev = rows.select("*", *[F.lag(c).over(in_order).alias("__prev_" + c)
+                                       for c in (value, "status_version_id")])
+        return with_prev.where(starts).select(*history.columns,
+                                              F.lead(start).over(in_order).alias("__next_" + start))
+
+    def spread(rows: DataFrame) -> DataFrame:
+        bucket = time_bucket(start, bucket_unit)
+        with_prev = spread_neighbour(rows, [key], list(order), [value, "status_version_id"], bucket,
+                                     "previous", "__prev_")
+        return spread_neighbour(with_prev.where(starts).select(*history.columns), [key], list(order),
+                                [start], bucket, "next", "__next_")
+
+    kept = by_key_size(history, busy_rows(history, [key]), whole, spread)
     return kept.select(
         key, value,
         F.col(start).alias("snapshot_valid_from"),

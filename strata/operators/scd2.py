@@ -15,11 +15,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from strata.functions import version_id
-from strata.operators.sequence import neighbour, time_bucket
+from strata.operators.sequence import busy_rows, by_key_size, neighbour, spread_neighbour, time_bucket
 
 
 @dataclass
@@ -62,53 +62,36 @@ def replay_updates(prior: DataFrame, updates: DataFrame, c: SnapshotColumns = DE
     every earlier update of the key and every prior version.  Copies of one
     sequence number count once.
 
-    Within one capture batch the order is by update time, so an update advances
-    the key exactly when it is the first with its time in the batch and its time
-    exceeds the *carry*: the greatest time of the prior versions and of all
-    earlier batches.  The carry is a running max over one row per (key, batch),
-    so a busy key is spread over its batches instead of one task.
+    The updates of an ordinary key are decided and closed in one ordered pass, so the
+    feed is shuffled once.  A busy key is spread over its batches.
     """
     payload = _payload(prior.columns, c)
     key, t, b, s = c.key, c.updated_at, c.batch, c.seq
-
-    # Copies of one sequence number are identical; collapsing them first (an
-    # aggregate, combined map-side) keeps a flood of redelivered copies from
-    # landing in one window partition.
-    valid = updates.where(F.col(key).isNotNull() & F.col(t).isNotNull()).dropDuplicates([s])
+    valid = updates.where(F.col(key).isNotNull() & F.col(t).isNotNull())
     quarantined = (updates.where(F.col(key).isNull() | F.col(t).isNull())
                    .withColumn("reason", F.when(F.col(key).isNull(), F.lit("NULL_UWI"))
                                .otherwise(F.lit("NULL_UPDATED_AT"))))
+    busy = busy_rows(valid, [key])
+    prior_max = prior.where(F.col(key).isNotNull()).groupBy(key).agg(F.max(t).alias(t))
+    in_order = Window.partitionBy(key).orderBy("__update", b, t, s)
 
-    w = Window.partitionBy(key, b).orderBy(t, s)
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = valid.select(
-        *updates.columns,
-        F.lag(t).over(w).alias("__prev_t"),
-        F.max(t).over(whole).alias("__bmax"),
-    ).withColumn("__time_lead", F.col("__prev_t").isNull() | (F.col("__prev_t") < F.col(t)))
-
-    per_batch = ranked.where(F.col("__prev_t").isNull()).select(key, b, "__bmax")
-    prior_max = prior.groupBy(key).agg(F.max(t).alias("__pmax"))
-    earlier = Window.partitionBy(key).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
-    carry = (per_batch.join(prior_max, key, "left")
-             .select(key, b, F.greatest(F.col("__pmax"), F.max("__bmax").over(earlier))
-                     .alias("__carry")))
+    def close_in_order(rows: DataFrame) -> DataFrame:
+        return (_decide_in_order(rows, prior_max, in_order, c).where("__advances")
+                .select(*updates.columns, F.lead(t).over(in_order).alias("__next_" + t)))
 
-    decided = ranked.join(carry, [key, b], "left").withColumn(
-        "__advances",
-        F.col("__time_lead") & (F.col("__carry").isNull() | (F.col(t) > F.col("__carry"))))
+    def close_spread(rows: DataFrame) -> DataFrame:
+        new = _decide_spread(rows, prior_max, c).where("__advances").select(*updates.columns)
+        return spread_neighbour(new, [key], [t], [t], time_bucket(t, bucket_unit), "next", "__next_")
 
-    new = decided.where("__advances").select(*updates.columns)
-    new = neighbour(new, [key], [t], [t], time_bucket(t, bucket_unit), "next", prefix="__next_")
-    new_versions = new.select(
+    new_versions = by_key_size(valid, busy, close_in_order, close_spread).select(
         version_id(key, t).alias(c.version), *payload,
         F.col(t).alias(c.valid_from), F.col("__next_" + t).alias(c.valid_to), b, c.captured_at,
     )
 
-    high_water = F.when(F.col("__carry").isNull() | (F.col(t) > F.col("__carry")), F.col(t)) \
-                  .otherwise(F.col("__carry"))
+    decided = by_key_size(valid, busy, lambda rows: _decide_in_order(rows, prior_max, in_order, c).drop("__update"),
+                          lambda rows: _decide_spread(rows, prior_max, c))
     ignored = (decided.where(~F.col("__advances"))
-               .select(s, key, t, c.captured_at, high_water.alias("high_water"))
+               .select(s, key, t, c.captured_at, "high_water")
                .withColumn("reason", F.when(F.col(t) == F.col("high_water"), F.lit("SAME_TIME"))
                            .otherwise(F.lit("OLDER"))))
 
@@ -116,6 +99,46 @@ def replay_updates(prior: DataFrame, updates: DataFrame, c: SnapshotColumns = DE
     return Replay(snapshot, new_versions, ignored, quarantined)
 
 
+def _decide_in_order(valid: DataFrame, prior_max: DataFrame, in_order: WindowSpec, c: SnapshotColumns) -> DataFrame:
+    """Mark updates that advance their key and add the greatest time before each.
+
+    A key's greatest prior time goes first as a row of its own.  Copies of a sequence
+    number are neighbours and only the first one stays.
+    """
+    t = c.updated_at
+    place = F.struct(c.batch, t, c.seq)
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    rows = (valid.withColumn("__update", F.lit(True))
+            .unionByName(prior_max.withColumn("__update", F.lit(False)), allowMissingColumns=True))
+    return (rows.select("*", F.max(t).over(before).alias("high_water"),
+                        (F.lag("__update").over(in_order) & F.lag(place).over(in_order).eqNullSafe(place)).alias("__copy"))
+            .where(F.col("__update") & ~F.coalesce("__copy", F.lit(False))).drop("__copy")
+            .withColumn("__advances", F.col("high_water").isNull() | (F.col(t) > F.col("high_water"))))
+
+
+def _decide_spread(valid: DataFrame, prior_max: DataFrame, c: SnapshotColumns) -> DataFrame:
+    """:func:`_decide_in_order` for busy keys, spread over their capture batches.
+
+    Within one capture batch the order is by update time, so an update advances
+    the key exactly when it is the first with its time in the batch and its time
+    exceeds the *carry*: the greatest time of the prior versions and of all
+    earlier batches.  The carry is a running max over one row per (key, batch).
+    """
+    key, t, b, s = c.key, c.updated_at, c.batch, c.seq
+    w = Window.partitionBy(key, b).orderBy(t, s)
+    # Copies of one sequence number are identical; collapsing them first (an
+    # aggregate, combined map-side) keeps a flood of redelivered copies from
+    # landing in one window partition.
+    ranked = valid.dropDuplicates([s]).select("*", F.lag(t).over(w).alias("__prev_t"))
+    earlier = Window.partitionBy(key).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    carry = (valid.groupBy(key, b).agg(F.max(t).alias("__bmax"))
+             .join(prior_max.withColumnRenamed(t, "__pmax"), key, "left")
+             .select(key, b, F.greatest(F.col("__pmax"), F.max("__bmax").over(earlier)).alias("__carry")))
+    return (ranked.join(carry, [key, b], "left")
+            .select(*valid.columns, F.greatest("__carry", "__prev_t").alias("high_water"))
+            .withColumn("__advances", F.col("high_water").isNull() | (F.col(t) > F.col("high_water"))))
+
+
 def close_and_append(prior: DataFrame, new_versions: DataFrame,
                      c: SnapshotColumns = DEFAULT) -> DataFrame:
     """Close the open prior versions of keys with new versions and add those versions.

@@ -1,11 +1,13 @@
 """Skew-safe ordered operations per key: previous row, next row, running max.
 
-A plain ``Window.partitionBy(key)`` sends every row of one key to one task.  A
-busy key (an automated well can produce a third of all updates) then becomes a
-single task that sorts a third of the data.  These operators split each key's
-ordered rows into consecutive *buckets* (for example the hour of the first
-ordering column), run the window per ``(key, bucket)`` and repair the first or
-last row of each bucket with a value carried across bucket edges.
+A plain ``Window.partitionBy(key)`` sends every row of one key to one task.  That
+is the cheapest way for ordinary keys: their rows are shuffled once.  A busy key
+(an automated well can produce a third of all updates) would become a single
+task that sorts a third of the data.  Keys with more than ``BUSY_KEY_ROWS`` rows
+are therefore handled apart (:func:`by_key_size`): their ordered rows are split
+into consecutive *buckets* (for example the hour of the first ordering column),
+the window runs per ``(key, bucket)`` and the first or last row of each bucket is
+repaired with a value carried across bucket edges.
 
 The carry comes from a per-``(key, bucket)`` aggregate (partial aggregation, so
 map-side combined), ordered by a second window over buckets.  That window sees
@@ -20,11 +22,15 @@ along that order.  Keys may be null (compared null-safely via a struct).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# A key with more rows than this is spread over several tasks.
+BUSY_KEY_ROWS = 500_000
+
 _K = "__seq_key"
 _B = "__seq_bucket"
 
@@ -35,6 +41,25 @@ def time_bucket(col: str | Column, unit: str = "hour") -> Column:
     return F.date_trunc(unit, c)
 
 
+def busy_rows(df: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Condition on ``keys`` that holds for the rows of busy keys, or None if there are none.
+
+    Counts the rows per key, reading only ``keys``.  There is at most one busy key per
+    ``BUSY_KEY_ROWS`` rows, so their values fit a filter, which reaches the scans below ``df``.
+    """
+    busy = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__rows")).where(F.col("__rows") > BUSY_KEY_ROWS)
+    found = [reduce(Column.__and__, (F.col(k).eqNullSafe(F.lit(row[k])) for k in keys)) for row in busy.collect()]
+    return reduce(Column.__or__, found) if found else None
+
+
+def by_key_size(df: DataFrame, busy: Column | None, whole: Callable[[DataFrame], DataFrame],
+                spread: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``spread`` to the rows that ``busy`` selects (see :func:`busy_rows`) and ``whole`` to the rest."""
+    if busy is None:
+        return whole(df)
+    return whole(df.where(~busy)).unionByName(spread(df.where(busy)))
+
+
 def _prepare(df: DataFrame, keys: Sequence[str], bucket: Column) -> DataFrame:
     return (df.withColumn(_K, F.struct(*[F.col(k) for k in keys]))
               .withColumn(_B, F.struct(bucket.alias("b"))))
@@ -53,6 +78,18 @@ def neighbour(df: DataFrame, keys: Sequence[str], order: Sequence[str], columns:
     prev = direction == "previous"
     prefix = prefix if prefix is not None else ("prev_" if prev else "next_")
     shift = F.lag if prev else F.lead
+    in_order = Window.partitionBy(*keys).orderBy(*order)
+    return by_key_size(
+        df, busy_rows(df, keys),
+        lambda d: d.select("*", *[shift(c).over(in_order).alias(prefix + c) for c in columns]),
+        lambda d: spread_neighbour(d, keys, order, columns, bucket, direction, prefix))
+
+
+def spread_neighbour(df: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str],
+                     bucket: Column, direction: str, prefix: str) -> DataFrame:
+    """:func:`neighbour` with every key spread over its buckets."""
+    prev = direction == "previous"
+    shift = F.lag if prev else F.lead
     d = _prepare(df, keys, bucket)
     w = Window.partitionBy(_K, _B).orderBy(*[F.col(c) for c in order])
 
@@ -78,6 +115,14 @@ def neighbour(df: DataFrame, keys: Sequence[str], order: Sequence[str], columns:
 def running_max_before(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
                        bucket: Column, out: str) -> DataFrame:
     """Add ``out`` = max of ``value`` over the key's strictly earlier rows (null if none)."""
+    earlier = (Window.partitionBy(*keys).orderBy(*order)
+               .rowsBetween(Window.unboundedPreceding, -1))
+    return by_key_size(df, busy_rows(df, keys), lambda d: d.select("*", F.max(value).over(earlier).alias(out)),
+                       lambda d: _spread_running_max(d, keys, order, value, bucket, out))
+
+
+def _spread_running_max(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
+                        bucket: Column, out: str) -> DataFrame:
     d = _prepare(df, keys, bucket)
     w = (Window.partitionBy(_K, _B).orderBy(*[F.col(c) for c in order])
          .rowsBetween(Window.unboundedPreceding, -1))
@@ -95,6 +140,16 @@ def running_max_before(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 def running_sums(df: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str],
                  bucket: Column) -> DataFrame:
     """Replace each of ``values`` by its sum over the key's rows up to and including this one."""
+    so_far = (Window.partitionBy(*keys).orderBy(*order)
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return by_key_size(
+        df, busy_rows(df, keys),
+        lambda d: d.select(*[F.sum(c).over(so_far).alias(c) if c in values else F.col(c) for c in d.columns]),
+        lambda d: _spread_running_sums(d, keys, order, values, bucket))
+
+
+def _spread_running_sums(df: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str],
+                         bucket: Column) -> DataFrame:
     d = _prepare(df, keys, bucket)
     w = (Window.partitionBy(_K, _B).orderBy(*[F.col(c) for c in order])
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))

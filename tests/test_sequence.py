@@ -6,10 +6,22 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from strata.operators.sequence import neighbour, running_max_before, time_bucket
+import pytest
+
+from strata.operators import scd2, sequence
+from strata.operators.history import collapse_periods, version_history
+from strata.operators.sequence import neighbour, running_max_before, running_sums, time_bucket
+from strata.sources.tables import Sources
 from tests.conftest import rows
 
 
+@pytest.fixture(params=["ordinary keys", "busy keys"], autouse=True)
+def key_sizes(request, monkeypatch):
+    """Every test runs with all keys whole and with the larger ones spread over buckets."""
+    if request.param == "busy keys":
+        monkeypatch.setattr(sequence, "BUSY_KEY_ROWS", 20)
+
+
 def _events(spark, n=600, seed=7):
     rnd = random.Random(seed)
     base = dt.datetime(2024, 1, 1)
@@ -41,3 +53,28 @@ def test_running_max_before_equals_window(spark):
     expected = df.select("*", F.max("x").over(w).alias("m"))
     got = running_max_before(df, ["k"], ["t", "id"], "x", time_bucket("t", "day"), "m")
     assert rows(got) == rows(expected)
+
+
+def test_running_sums_equal_window(spark):
+    df = _events(spark).withColumn("x", F.hour("t"))
+    expected = df.withColumn("x", F.sum("x").over(Window.partitionBy("k").orderBy("t", "id")))
+    got = running_sums(df, ["k"], ["t", "id"], ["x"], time_bucket("t", "day"))
+    assert rows(got) == rows(expected)
+
+
+def test_ordinary_keys_are_shuffled_once(spark, monkeypatch):
+    monkeypatch.setattr(sequence, "BUSY_KEY_ROWS", 1000)
+    found = neighbour(_events(spark), ["k"], ["t", "id"], ["v"], time_bucket("t"), "previous")
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
+def test_busy_wells_have_the_same_history(spark, data_dir, monkeypatch):
+    sources = Sources(spark, data_dir)
+
+    def results():
+        replay = scd2.replay_updates(sources.snapshot, sources.feed)
+        return [rows(df) for df in (replay.new_versions, replay.ignored, collapse_periods(version_history(replay.snapshot)))]
+
+    expected = results()
+    monkeypatch.setattr(sequence, "BUSY_KEY_ROWS", 5)
+    assert results() == expected
