@@ -10,7 +10,7 @@ from strata.functions import norm, seconds_between
 from strata.operators import scd2
 from strata.operators.history import collapse_periods, state_as_of
 from strata.operators.intervals import midnights
-from strata.operators.sequence import neighbour, time_bucket
+from strata.operators.sequence import neighbour, running_max_before, time_bucket
 from strata.plans.context import JobContext
 from strata.plans.model_sql import (
     HISTORY_CTE,
@@ -136,12 +136,34 @@ def top_changing_wells(spark: SparkSession, source_dir: str, n: int = 20) -> Dat
 
 def daily_lifecycle_census(spark: SparkSession, source_dir: str) -> DataFrame:
     """Wells per normalised lifecycle at each midnight of 2024."""
-    h = JobContext(spark, source_dir).models.status_history
-    days = h.select("well_id", norm("lifecycle").alias("lifecycle_norm"),
-                    F.explode(midnights(F.col("valid_from"), F.col("valid_to"), "2024-01-01",
-                                        "2024-12-31")).alias("census_date"))
-    return days.groupBy("census_date", "lifecycle_norm").agg(
-        F.count_distinct("well_id").alias("well_count"))
+    return wells_per_midnight(JobContext(spark, source_dir).models.status_history, "2024-01-01", "2024-12-31")
+
+
+def wells_per_midnight(history: DataFrame, first_day: str, last_day: str) -> DataFrame:
+    """Distinct wells per normalised lifecycle at each midnight from ``first_day`` to ``last_day``.
+
+    A version adds the days that no earlier version of its well and lifecycle covers.  Only the
+    ends of these stretches are counted, so a long one costs no more than a short one.
+    """
+    days = midnights(F.col("valid_from"), F.col("valid_to"), first_day, last_day)
+    spans = (history.select("well_id", norm("lifecycle").alias("lifecycle_norm"), days.alias("__days"))
+             .where(F.size("__days") > 0)
+             .select("well_id", "lifecycle_norm", F.col("__days")[0].alias("__first"),
+                     F.element_at("__days", -1).alias("__last")))
+    reached = running_max_before(spans, ["well_id", "lifecycle_norm"], ["__first", "__last"], "__last",
+                                 F.col("__first"), "__reached")
+    start, end = F.greatest(F.col("__first"), F.date_add("__reached", 1)), F.date_add("__last", 1)
+    well = F.col("well_id").isNotNull().cast("long")
+    edges = reached.where(start < end).select("lifecycle_norm", F.inline(F.array(
+        F.struct(start.alias("__day"), well.alias("__wells"), F.lit(1).alias("__keys")),
+        F.struct(end.alias("__day"), (-well).alias("__wells"), F.lit(-1).alias("__keys")))))
+    # One row per lifecycle and day of the calendar from here on.
+    steps = edges.groupBy("lifecycle_norm", "__day").agg(F.sum("__wells").alias("__wells"), F.sum("__keys").alias("__keys"))
+    in_order = Window.partitionBy("lifecycle_norm").orderBy("__day")
+    levels = steps.select("lifecycle_norm", "__day", F.lead("__day").over(in_order).alias("__next"),
+                          F.sum("__wells").over(in_order).alias("well_count"), F.sum("__keys").over(in_order).alias("__keys"))
+    return levels.where("__keys > 0").select(
+        F.explode(F.sequence("__day", F.date_sub("__next", 1))).alias("census_date"), "lifecycle_norm", "well_count")
 
 
 def lifecycle_time_in_status(spark: SparkSession, source_dir: str) -> DataFrame:
