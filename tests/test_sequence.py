@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 import pytest
 
+from strata import schemas
 from strata.operators import scd2, sequence
 from strata.operators.history import collapse_periods, version_history
 from strata.operators.sequence import neighbour, running_max_before, running_sums, time_bucket
-from strata.sources.tables import Sources
 from tests.conftest import rows
+from tests.test_replay import _df, _feed, _prior
 
 
 @pytest.fixture(params=["ordinary keys", "busy keys"], autouse=True)
@@ -68,11 +69,12 @@ def test_ordinary_keys_are_shuffled_once(spark, monkeypatch):
     assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
 
 
-def test_busy_wells_have_the_same_history(spark, data_dir, monkeypatch):
-    sources = Sources(spark, data_dir)
+def test_busy_wells_have_the_same_history(spark, monkeypatch):
+    monkeypatch.setattr(sequence, "BUSY_KEY_ROWS", 1000)
+    prior, feed = _df(spark, _prior(), schemas.WELL_STATUS_SNAPSHOT), _df(spark, _feed(3), schemas.WELL_STATUS_FEED)
 
     def results():
-        replay = scd2.replay_updates(sources.snapshot, sources.feed)
+        replay = scd2.replay_updates(prior, feed)
         return [rows(df) for df in (replay.new_versions, replay.ignored, collapse_periods(version_history(replay.snapshot)))]
 
     expected = results()
