@@ -13,16 +13,16 @@ from strata.operators.sequence import busy_rows, by_key_size, spread_neighbour,
 from strata.schemas import HISTORY_COLUMNS, RAW_TO_FACET
 
 
-def version_history(snapshot: DataFrame) -> DataFrame:
-    """Give snapshot rows business names and an ``is_current`` flag."""
+def version_history(snapshot: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Give snapshot rows business names and an ``is_current`` flag; ``carry`` names columns to keep as they are."""
     return snapshot.select(
         F.col("uwi").alias("well_id"), "well_status_id",
         *[F.col(raw).alias(biz) for raw, biz in RAW_TO_FACET.items()],
         "valid_from", "valid_to",
         F.col("valid_to").isNull().alias("is_current"),
         F.col("last_updated_at").alias("source_last_updated_at"),
-        F.col("snapshot_version_id").alias("status_version_id"),
-    ).select(*HISTORY_COLUMNS)
+        F.col("snapshot_version_id").alias("status_version_id"), *carry,
+    ).select(*HISTORY_COLUMNS, *carry)
 
 
 def state_as_of(history: DataFrame, as_of, start: str = "valid_from",
@@ -34,13 +34,13 @@ def state_as_of(history: DataFrame, as_of, start: str = "valid_from",
 
 def collapse_periods(history: DataFrame, key: str = "well_id", value: str = "lifecycle",
                      order: Sequence[str] = ("valid_from", "status_version_id"),
-                     bucket_unit: str = "hour") -> DataFrame:
+                     bucket_unit: str = "hour", busy: Column | bool | None = None) -> DataFrame:
     """Merge consecutive versions with one (raw, null-safe) value into periods.
 
     A version starts a period when it is its key's first or its value is
     distinct from the previous version's.  A period ends where the next period
     starts, so gaps are bridged, the input's own end is ignored and the last
-    period stays open.
+    period stays open.  ``busy`` tells which keys are busy, if that is known.
     """
     start = order[0]
     in_order = Window.partitionBy(key).orderBy(*order)
@@ -59,7 +59,7 @@ def collapse_periods(history: DataFrame, key: str = "well_id", value: str = "lif
         return spread_neighbour(with_prev.where(starts).select(*history.columns), [key], list(order),
                                 [start], bucket, "next", "__next_")
 
-    kept = by_key_size(history, busy_rows(history, [key]), whole, spread)
+    kept = by_key_size(history, busy_rows(history, [key]) if busy is None else busy, whole, spread)
     return kept.select(
         key, value,
         F.col(start).alias("snapshot_valid_from"),

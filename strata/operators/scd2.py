@@ -13,12 +13,14 @@ Both are pure functions: callers write the result as a new table version.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from strata.functions import version_id
+from strata.functions import contains, version_id
 from strata.operators.sequence import busy_rows, by_key_size, neighbour, spread_neighbour, time_bucket
 
 
@@ -63,7 +65,8 @@ def replay_updates(prior: DataFrame, updates: DataFrame, c: SnapshotColumns = DE
     sequence number count once.
 
     The updates of an ordinary key are decided and closed in one ordered pass, so the
-    feed is shuffled once.  A busy key is spread over its batches.
+    feed is shuffled once.  A busy key is spread over its batches.  The snapshot does not
+    read the new versions: it comes from such a pass over prior versions and updates.
     """
     payload = _payload(prior.columns, c)
     key, t, b, s = c.key, c.updated_at, c.batch, c.seq
@@ -95,10 +98,89 @@ def replay_updates(prior: DataFrame, updates: DataFrame, c: SnapshotColumns = DE
                .withColumn("reason", F.when(F.col(t) == F.col("high_water"), F.lit("SAME_TIME"))
                            .otherwise(F.lit("OLDER"))))
 
-    snapshot = close_and_append(prior, new_versions.drop(b), c)
+    snapshot = replay_snapshot(prior, updates, busy, c, bucket_unit).select(*prior.columns)
     return Replay(snapshot, new_versions, ignored, quarantined)
 
 
+def replay_snapshot(prior: DataFrame, updates: DataFrame, busy: Column | bool, c: SnapshotColumns = DEFAULT,
+                    bucket_unit: str = "hour") -> DataFrame:
+    """The snapshot after ``updates``, as :func:`replay_updates` defines it, and the batch of each new version.
+
+    ``busy`` tells which keys are busy (see :func:`by_key_size`).  The result for ordinary keys is
+    partitioned by key, so ordered steps per key that follow need no further shuffle.
+    """
+    if not isinstance(busy, bool):
+        return (replay_snapshot(prior.where(~busy), updates.where(~busy), False, c, bucket_unit)
+                .unionByName(replay_snapshot(prior.where(busy), updates.where(busy), True, c, bucket_unit)))
+    key, t, b = c.key, c.updated_at, c.batch
+    payload = _payload(prior.columns, c)
+    valid = updates.where(F.col(key).isNotNull() & F.col(t).isNotNull())
+    if busy:
+        prior_max = prior.where(F.col(key).isNotNull()).groupBy(key).agg(F.max(t).alias(t))
+        new = _decide_spread(valid, prior_max, c).where("__advances").select(*payload, b)
+        new = spread_neighbour(new, [key], [t], [t], time_bucket(t, bucket_unit), "next", "__next_").select(
+            version_id(key, t).alias(c.version), *payload, F.col(t).alias(c.valid_from),
+            F.col("__next_" + t).alias(c.valid_to), b)
+        return close_and_append(prior.withColumn(b, F.lit(None).cast(updates.schema[b].dataType)), new, c)
+    in_order = Window.partitionBy(key).orderBy("__update", b, t, c.seq)
+    high_water = F.max(t).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    rows = (prior.withColumn("__update", F.lit(False))
+            .unionByName(valid.select(*payload, b, c.seq, F.lit(True).alias("__update")), allowMissingColumns=True)
+            .withColumn("__high_water", high_water)
+            .where(~F.col("__update") | F.col("__high_water").isNull() | (F.col(t) > F.col("__high_water"))))
+    first_new = F.min(F.when(F.col("__update"), F.col(t))).over(Window.partitionBy(key))
+    new = F.col("__update")
+    return rows.withColumns({"__next": F.lead(t).over(in_order), "__first_new": first_new}).select(
+        F.when(new, version_id(key, t)).otherwise(F.col(c.version)).alias(c.version), *payload,
+        F.when(new, F.col(t)).otherwise(F.col(c.valid_from)).alias(c.valid_from),
+        F.when(new, F.col("__next")).otherwise(F.coalesce(c.valid_to, "__first_new")).alias(c.valid_to), b)
+
+
+def known_versions(prior: DataFrame, updates: DataFrame, instants: Sequence[str], busy: Column | bool,
+                   c: SnapshotColumns = DEFAULT) -> DataFrame:
+    """The versions in force at each of ``instants``, as the captures up to then showed them (``known_at``).
+
+    Equal to one replay per instant of what had been captured, but ordinary keys are read and
+    ordered once for all instants.  ``busy`` tells which keys are busy.
+    """
+    if not isinstance(busy, bool):
+        return (known_versions(prior.where(~busy), updates.where(~busy), instants, False, c)
+                .unionByName(known_versions(prior.where(busy), updates.where(busy), instants, True, c)))
+    times = [F.lit(at).cast("timestamp_ntz") for at in instants]
+    if busy:
+        return reduce(DataFrame.unionByName, (
+            replay_snapshot(prior, updates.where(F.col(c.captured_at) <= at), True, c).select(*prior.columns)
+            .where(contains(c.valid_from, c.valid_to, at)).withColumn("known_at", at) for at in times))
+    key, t, start, end = c.key, c.updated_at, c.valid_from, c.valid_to
+    payload, new = _payload(prior.columns, c), F.col("__update")
+    in_order = Window.partitionBy(key).orderBy("__update", c.batch, t, c.seq)
+    before, whole = in_order.rowsBetween(Window.unboundedPreceding, -1), Window.partitionBy(key)
+    valid = updates.where(F.col(key).isNotNull() & F.col(t).isNotNull())
+    rows = (prior.withColumn("__update", F.lit(False))
+            .unionByName(valid.select(*payload, c.batch, c.seq, c.captured_at, F.lit(True).alias("__update")), allowMissingColumns=True))
+    marks = rows.select("*", *[F.max(F.when(~new | (F.col(c.captured_at) <= at), F.col(t))).over(before).alias(f"__mark_{i}")
+                               for i, at in enumerate(times)])
+    advances = [new & (F.col(c.captured_at) <= at) & (F.col(f"__mark_{i}").isNull() | (F.col(t) > F.col(f"__mark_{i}")))
+                for i, at in enumerate(times)]
+    decided = (marks.select(*rows.columns, *[a.alias(f"__new_{i}") for i, a in enumerate(advances)])
+               .where(~new | reduce(Column.__or__, (F.col(f"__new_{i}") for i in range(len(times))))))
+    bounds = []
+    for i, at in enumerate(times):
+        time = F.when(F.col(f"__new_{i}"), F.col(t))
+        bounds += [F.min(time).over(whole).alias(f"__first_{i}"), F.max(F.when(time <= at, time)).over(whole).alias(f"__last_{i}"),
+                   F.min(F.when(time > at, time)).over(whole).alias(f"__next_{i}")]
+    found = []
+    for i, at in enumerate(times):
+        closed = F.coalesce(F.col(end), F.col(f"__first_{i}"))
+        found += [F.when(F.col(f"__new_{i}") & (F.col(t) == F.col(f"__last_{i}")),
+                         F.struct(at.alias("known_at"), F.col(t).alias(start), F.col(f"__next_{i}").alias(end))),
+                  F.when(~new & contains(F.col(start), closed, at), F.struct(at.alias("known_at"), F.col(start).alias(start), closed.alias(end)))]
+    return (decided.select("*", *bounds)
+            .select(F.when(new, version_id(key, t)).otherwise(F.col(c.version)).alias(c.version), *payload,
+                    F.inline(F.array_compact(F.array(*found))))
+            .select(*prior.columns, "known_at"))
+
+
 def _decide_in_order(valid: DataFrame, prior_max: DataFrame, in_order: WindowSpec, c: SnapshotColumns) -> DataFrame:
     """Mark updates that advance their key and add the greatest time before each.
 

@@ -41,22 +41,26 @@ def time_bucket(col: str | Column, unit: str = "hour") -> Column:
     return F.date_trunc(unit, c)
 
 
-def busy_rows(df: DataFrame, keys: Sequence[str]) -> Column | None:
-    """Condition on ``keys`` that holds for the rows of busy keys, or None if there are none.
+def busy_rows(df: DataFrame, keys: Sequence[str]) -> Column | bool:
+    """Condition on ``keys`` that holds for the rows of busy keys, or False if there are none.
 
     Counts the rows per key, reading only ``keys``.  There is at most one busy key per
     ``BUSY_KEY_ROWS`` rows, so their values fit a filter, which reaches the scans below ``df``.
     """
     busy = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__rows")).where(F.col("__rows") > BUSY_KEY_ROWS)
     found = [reduce(Column.__and__, (F.col(k).eqNullSafe(F.lit(row[k])) for k in keys)) for row in busy.collect()]
-    return reduce(Column.__or__, found) if found else None
+    return reduce(Column.__or__, found) if found else False
 
 
-def by_key_size(df: DataFrame, busy: Column | None, whole: Callable[[DataFrame], DataFrame],
+def by_key_size(df: DataFrame, busy: Column | bool, whole: Callable[[DataFrame], DataFrame],
                 spread: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Apply ``spread`` to the rows that ``busy`` selects (see :func:`busy_rows`) and ``whole`` to the rest."""
-    if busy is None:
-        return whole(df)
+    """Apply ``spread`` to the rows that ``busy`` selects (see :func:`busy_rows`) and ``whole`` to the rest.
+
+    Every split reads ``df`` twice.  Jobs of several steps therefore split once and tell each
+    step with True or False which rows it gets.
+    """
+    if isinstance(busy, bool):
+        return spread(df) if busy else whole(df)
     return whole(df.where(~busy)).unionByName(spread(df.where(busy)))
 
 
@@ -66,12 +70,14 @@ def _prepare(df: DataFrame, keys: Sequence[str], bucket: Column) -> DataFrame:
 
 
 def neighbour(df: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str],
-              bucket: Column, direction: str = "previous", prefix: str | None = None) -> DataFrame:
+              bucket: Column, direction: str = "previous", prefix: str | None = None,
+              busy: Column | bool | None = None) -> DataFrame:
     """Add the values of ``columns`` on the previous or next row of the same key.
 
     Equivalent to ``F.lag(c)`` / ``F.lead(c)`` over
     ``Window.partitionBy(*keys).orderBy(*order)``, including nulls for a key's
-    first (or last) row.  ``order`` should be unique per key.
+    first (or last) row.  ``order`` should be unique per key.  Rows are counted per key
+    unless ``busy`` tells which keys are busy.
     """
     if direction not in ("previous", "next"):
         raise ValueError("direction must be 'previous' or 'next'")
@@ -80,7 +86,7 @@ def neighbour(df: DataFrame, keys: Sequence[str], order: Sequence[str], columns:
     shift = F.lag if prev else F.lead
     in_order = Window.partitionBy(*keys).orderBy(*order)
     return by_key_size(
-        df, busy_rows(df, keys),
+        df, busy_rows(df, keys) if busy is None else busy,
         lambda d: d.select("*", *[shift(c).over(in_order).alias(prefix + c) for c in columns]),
         lambda d: spread_neighbour(d, keys, order, columns, bucket, direction, prefix))
 
@@ -138,12 +144,12 @@ def _spread_running_max(df: DataFrame, keys: Sequence[str], order: Sequence[str]
 
 
 def running_sums(df: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str],
-                 bucket: Column) -> DataFrame:
+                 bucket: Column, busy: Column | bool | None = None) -> DataFrame:
     """Replace each of ``values`` by its sum over the key's rows up to and including this one."""
     so_far = (Window.partitionBy(*keys).orderBy(*order)
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return by_key_size(
-        df, busy_rows(df, keys),
+        df, busy_rows(df, keys) if busy is None else busy,
         lambda d: d.select(*[F.sum(c).over(so_far).alias(c) if c in values else F.col(c) for c in d.columns]),
         lambda d: _spread_running_sums(d, keys, order, values, bucket))
 

@@ -14,6 +14,8 @@ from strata.plans.model_sql import (
     PRIOR_CHANGE_LOG_CTE,
     with_ctes,
 )
+from strata.plans.models import WELLS_BROADCAST_ROWS
+from strata.sources.tables import broadcast_if_small
 
 LOG_TABLE = "well_status_change_log"
 
@@ -21,7 +23,7 @@ LOG_TABLE = "well_status_change_log"
 def build_change_log_full(spark: SparkSession, source_dir: str) -> DataFrame:
     """Full refresh of the change log, written as ``well_status_change_log``."""
     ctx = JobContext(spark, source_dir)
-    return ctx.write(changes.field_changes(ctx.models.status_history), LOG_TABLE)
+    return ctx.write(ctx.models.observed_changes(), LOG_TABLE)
 
 
 def refresh_change_log_incremental(spark: SparkSession, source_dir: str,
@@ -36,8 +38,12 @@ def refresh_change_log_incremental(spark: SparkSession, source_dir: str,
     ctx = JobContext(spark, source_dir)
     m = ctx.models
     stored = ctx.write(changes.field_changes(m.prior_history), LOG_TABLE + "_prior")
-    merged = changes.refresh_changes(stored, m.status_history, lookback_days, keep=ctx.stage)
-    return ctx.write(merged, LOG_TABLE)
+    cutoff = changes.lookback_cutoff(stored, lookback_days)
+    events = ctx.stage(m.in_order(lambda rows, busy: changes.recomputed_changes(rows, cutoff, busy=busy, carry=["batch_id"])),
+                       "recomputed_events")
+    # New versions are not in the stored log yet.
+    kept = changes.unmatched(stored, events.where("batch_id IS NULL"))
+    return ctx.write(kept.unionByName(events.select(*kept.columns)), LOG_TABLE)
 
 
 def refresh_affected_wells(spark: SparkSession, source_dir: str,
@@ -61,14 +67,12 @@ def backfill_change_log(spark: SparkSession, source_dir: str,
     """Repair the maintained log for wells with updates captured too late.
 
     Wells with an update captured more than the lookback after it was made get
-    exactly the full refresh's events; every other well keeps the log as is, and its
-    history is not read again.
+    exactly the full refresh's events; every other well keeps the log as is.
     """
     ctx = JobContext(spark, source_dir)
     m = ctx.models
     late = ctx.stage(changes.late_captured_keys(m.src.feed, lookback_days), "late_wells")
-    recomputed = changes.field_changes(m.status_history.join(late, "well_id", "left_semi"))
-    repaired = changes.backfill_changes(m.lookback_log, recomputed, late)
+    repaired = changes.backfill_changes(m.lookback_log, m.change_log_full, broadcast_if_small(late, WELLS_BROADCAST_ROWS))
     return ctx.write(repaired, LOG_TABLE)
 
 
@@ -76,14 +80,14 @@ def recent_status_changes(spark: SparkSession, source_dir: str,
                           start: str = "2024-12-01 00:00:00",
                           end: str = "2025-01-01 00:00:00") -> DataFrame:
     """Change events taking effect in ``[start, end)``."""
-    log = changes.field_changes(JobContext(spark, source_dir).models.status_history)
+    log = JobContext(spark, source_dir).models.observed_changes()
     return log.where((F.col("changed_at") >= F.lit(start).cast("timestamp_ntz"))
                      & (F.col("changed_at") < F.lit(end).cast("timestamp_ntz")))
 
 
 def field_change_summary_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Events per month, field and change type."""
-    log = changes.field_changes(JobContext(spark, source_dir).models.status_history)
+    log = JobContext(spark, source_dir).models.observed_changes()
     return log.groupBy(F.trunc("changed_at", "month").alias("change_month"), "changed_field",
                        "change_type").agg(F.count(F.lit(1)).alias("change_count"),
                                           F.count_distinct("well_id").alias("well_count"))
@@ -91,9 +95,8 @@ def field_change_summary_monthly(spark: SparkSession, source_dir: str) -> DataFr
 
 def lifecycle_transition_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """How often wells moved from one (normalised) lifecycle to another."""
-    log = changes.field_changes(JobContext(spark, source_dir).models.status_history)
-    moves = log.where((F.col("changed_field") == "lifecycle")
-                      & (F.col("change_type") == "VALUE_CHANGE"))
+    log = JobContext(spark, source_dir).models.observed_changes(["lifecycle"])
+    moves = log.where(F.col("change_type") == "VALUE_CHANGE")
     return moves.groupBy(norm("old_value").alias("from_lifecycle"),
                          norm("new_value").alias("to_lifecycle")).agg(
         F.count(F.lit(1)).alias("transition_count"),
@@ -102,8 +105,9 @@ def lifecycle_transition_counts(spark: SparkSession, source_dir: str) -> DataFra
 
 def lookback_missed_events(spark: SparkSession, source_dir: str) -> DataFrame:
     """What the lookback cost: the maintained log against a full refresh."""
-    m = JobContext(spark, source_dir).models
-    return changes.compare_logs(m.change_log_full, m.lookback_log)
+    # Events that entered the log are the same in both.
+    maintained = JobContext(spark, source_dir).models.maintained
+    return changes.compare_logs(maintained.missed, maintained.kept)
 
 
 def change_log_latency(spark: SparkSession, source_dir: str, lookback_days: int = 7) -> DataFrame:
@@ -113,13 +117,8 @@ def change_log_latency(spark: SparkSession, source_dir: str, lookback_days: int
     """
     ctx = JobContext(spark, source_dir)
     m = ctx.models
-    versions = m.replay.new_versions.select(
-        F.col("uwi").alias("well_id"), F.col("snapshot_version_id").alias("status_version_id"),
-        "valid_from", "batch_id")
-    touched = m.status_history.join(versions.select("well_id").distinct(), "well_id", "left_semi")
-    events = ctx.stage(changes.field_changes(touched).select("status_version_id", "changed_at").distinct(),
-                       "changed_versions")
-    return changes.entry_delays(versions, events, changes.field_changes(m.prior_history), lookback_days)
+    changed = ctx.stage(m.in_order(lambda rows, busy: changes.changed_versions(rows, busy=busy)), "changed_versions")
+    return changes.entry_delays(m.latest_starts, changed, changes.field_changes(m.prior_history), lookback_days)
 
 
 # -- reference SQL (DuckDB) of the jobs above ------------------------------------------

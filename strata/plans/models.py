@@ -8,17 +8,21 @@ pruning reach the Parquet scans.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import cached_property
+from collections.abc import Callable, Sequence
+from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from strata.operators import changes, history, reconcile, scd2
+from strata.operators.sequence import busy_rows
 from strata.plans import wells
+from strata.schemas import CHANGE_LOG_COLUMNS, FACETS
 from strata.sources.tables import Sources, broadcast_if_small
 
 # A lookup larger than this is joined without a broadcast hint.
 LOOKUP_BROADCAST_ROWS = 100_000
+# A list of well identifiers is broadcast up to this length.
+WELLS_BROADCAST_ROWS = 1_000_000
 
 
 class WellModels:
@@ -73,13 +77,34 @@ class WellModels:
     # -- observed history -------------------------------------------------------
     @cached_property
     def replay(self) -> scd2.Replay:
-        """The feed replayed onto the stored snapshot; new versions are staged once."""
-        r = scd2.replay_updates(self.src.snapshot, self.src.feed)
-        if self._stage is None:
-            return r
-        new = self._kept(r.new_versions, "new_versions")
-        snapshot = scd2.close_and_append(self.src.snapshot, new.drop("batch_id"))
-        return scd2.Replay(snapshot, new, r.ignored, r.quarantined)
+        """The feed replayed onto the stored snapshot."""
+        return scd2.replay_updates(self.src.snapshot, self.src.feed)
+
+    @cached_property
+    def busy_wells(self) -> Column | bool:
+        """Condition on ``uwi`` for wells with very many updates or versions, or False if there are none."""
+        updates = self.src.feed.where("last_updated_at IS NOT NULL AND uwi IS NOT NULL")
+        return busy_rows(updates.select("uwi").unionByName(self.src.snapshot.select("uwi")), ["uwi"])
+
+    @cached_property
+    def history_parts(self) -> list[tuple[DataFrame, bool]]:
+        """The version history with capture batches: that of ordinary wells, and apart that of busy wells.
+
+        The first is never stored: replay and the ordered steps after it share one shuffle.
+        """
+        prior, feed, busy = self.src.snapshot, self.src.feed, self.busy_wells
+
+        def part(chosen: Column | None, is_busy: bool) -> DataFrame:
+            old, new = (prior, feed) if chosen is None else (prior.where(chosen), feed.where(chosen))
+            return history.version_history(scd2.replay_snapshot(old, new, is_busy), ["batch_id"])
+
+        if busy is False:
+            return [(part(None, False), False)]
+        return [(part(~busy, False), False), (self._kept(part(busy, True), "busy_history"), True)]
+
+    def in_order(self, step: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:
+        """Apply an ordered step per well, which is told whether it gets busy wells, to the version history."""
+        return reduce(DataFrame.unionByName, (step(rows, busy) for rows, busy in self.history_parts))
 
     @cached_property
     def snapshot(self) -> DataFrame:
@@ -87,7 +112,7 @@ class WellModels:
 
     @cached_property
     def status_history(self) -> DataFrame:
-        return history.version_history(self.snapshot)
+        return self.in_order(lambda rows, busy: rows.drop("batch_id"))
 
     @cached_property
     def prior_history(self) -> DataFrame:
@@ -96,23 +121,45 @@ class WellModels:
 
     @cached_property
     def lifecycle_periods(self) -> DataFrame:
-        return self._kept(history.collapse_periods(self.status_history), "lifecycle_periods")
+        return self._kept(self.observed_periods, "lifecycle_periods")
+
+    @cached_property
+    def observed_periods(self) -> DataFrame:
+        return self.in_order(lambda rows, busy: history.collapse_periods(rows, busy=busy))
 
     # -- change log ---------------------------------------------------------------
     @cached_property
     def change_log_full(self) -> DataFrame:
-        return self._kept(changes.field_changes(self.status_history), "change_log_full")
+        return self.change_events.select(*CHANGE_LOG_COLUMNS)
+
+    @cached_property
+    def change_events(self) -> DataFrame:
+        """The full change log with the capture batch of each event's version."""
+        return self._kept(self.observed_changes(carry=["batch_id"]), "change_events")
+
+    def observed_changes(self, fields: Sequence[str] = FACETS, carry: Sequence[str] = ()) -> DataFrame:
+        return self.in_order(lambda rows, busy: changes.field_changes(rows, fields, busy=busy, carry=carry))
 
     @cached_property
     def prior_change_log(self) -> DataFrame:
         return self._kept(changes.field_changes(self.prior_history), "prior_change_log")
 
+    @cached_property
+    def latest_starts(self) -> DataFrame:
+        return self._kept(self.in_order(lambda rows, busy: changes.latest_starts(rows)), "latest_starts")
+
+    @cached_property
+    def maintained(self) -> changes.MaintainedLog:
+        """The change log as maintained batch by batch with the 7-day lookback, by :func:`changes.lookback_refresh`.
+
+        Events of wells that the feed does not touch are those of the prior log, so they may enter again.
+        """
+        waiting = self._kept(changes.waiting_keys(self.latest_starts, self.change_events, self.prior_change_log), "waiting_wells")
+        return changes.maintained_log(self.prior_change_log, self.change_events, broadcast_if_small(waiting, WELLS_BROADCAST_ROWS))
+
     @cached_property
     def lookback_log(self) -> DataFrame:
-        """The change log as maintained batch by batch with the 7-day lookback."""
-        step = changes.lookback_refresh(self.src.snapshot, self.prior_change_log, self.src.feed,
-                                        keep=self._kept, replay=self.replay)
-        return self._kept(step.log, "lookback_log")
+        return self.maintained.log
 
     # -- business history and reconciliation --------------------------------------
     @cached_property

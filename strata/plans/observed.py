@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from strata.functions import norm, seconds_between
 from strata.operators import scd2
-from strata.operators.history import collapse_periods, state_as_of
+from strata.operators.history import state_as_of
 from strata.operators.intervals import midnights
 from strata.operators.sequence import neighbour, running_max_before, time_bucket
 from strata.plans.context import JobContext
@@ -102,7 +102,7 @@ def status_as_of(spark: SparkSession, source_dir: str,
 def build_lifecycle_periods(spark: SparkSession, source_dir: str) -> DataFrame:
     """Observed lifecycle periods, written as ``well_lifecycle_history_snapshot``."""
     ctx = JobContext(spark, source_dir)
-    return ctx.write(collapse_periods(ctx.models.status_history),
+    return ctx.write(ctx.models.observed_periods,
                      "well_lifecycle_history_snapshot")
 
 
@@ -168,7 +168,7 @@ def wells_per_midnight(history: DataFrame, first_day: str, last_day: str) -> Dat
 
 def lifecycle_time_in_status(spark: SparkSession, source_dir: str) -> DataFrame:
     """Observed time per well and normalised lifecycle, open periods cut at 2025."""
-    p = collapse_periods(JobContext(spark, source_dir).models.status_history)
+    p = JobContext(spark, source_dir).models.observed_periods
     horizon = F.lit("2025-01-01 00:00:00").cast("timestamp_ntz")
     return p.groupBy("well_id", norm("lifecycle").alias("lifecycle_norm")).agg(
         F.count(F.lit(1)).alias("period_count"),
@@ -179,7 +179,7 @@ def lifecycle_time_in_status(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_period_duration_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate 50/90/99th percentile hours of closed lifecycle periods."""
-    p = collapse_periods(JobContext(spark, source_dir).models.status_history)
+    p = JobContext(spark, source_dir).models.observed_periods
     hours = seconds_between(F.col("snapshot_valid_from"), F.col("snapshot_valid_to")) / 3600.0
     q = F.percentile_approx(hours, [0.5, 0.9, 0.99], 10000)
     agg = (p.where(F.col("snapshot_valid_to").isNotNull())

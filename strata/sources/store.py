@@ -48,7 +48,7 @@ def file_status(spark: SparkSession, path: str):
 def write_temporary(df: DataFrame, parent: str, label: str) -> str:
     """Write ``df`` to a new folder below ``parent``, which is removed when the application ends."""
     spark, path = df.sparkSession, f"{parent}/{label}-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").parquet(path, compression="zstd")
     place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(place)
     return path
@@ -107,7 +107,7 @@ class TableStore:
         """Write ``df`` as a new committed version of ``name`` and return it read back."""
         version = version or self.new_version()
         path = self.version_path(name, version)
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").parquet(path, compression="zstd")
         return self.spark.read.parquet(path)
 
     def stage(self, df: DataFrame, name: str) -> DataFrame:

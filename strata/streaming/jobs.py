@@ -103,7 +103,7 @@ def stream_change_log(spark: SparkSession, source_dir: str, lookback_days: int =
         if start is None:
             prior, prior_log = initial, state.commit(initial_log, "initial_log", epoch)
         else:
-            prior, prior_log = state.at("snapshot", start), state.at("log", start)
+            prior, prior_log = state.at("snapshot", start).select(*initial.columns), state.at("log", start)
         step = changes.lookback_refresh(prior, prior_log, updates,
                                         lambda df, table: state.commit(df, table, epoch),
                                         lookback_days)

@@ -128,12 +128,10 @@ def test_entry_delays_equal_batch_by_batch(spark, seed):
                           last_updated_at=t, valid_from=t, valid_to=None))
     prior_df = _df(spark, prior, schemas.WELL_STATUS_SNAPSHOT)
     store = TableStore(spark, tempfile.mkdtemp(prefix="strata-delays-"))
-    replay = scd2.replay_updates(prior_df, _df(spark, feed, schemas.WELL_STATUS_FEED))
-    new = store.write(replay.new_versions, "versions")
-    events = store.write(changes.field_changes(history.version_history(
-        scd2.close_and_append(prior_df, new))), "events")
-    versions = new.selectExpr("uwi AS well_id", "snapshot_version_id AS status_version_id", "valid_from", "batch_id")
+    versions = history.version_history(store.write(
+        scd2.replay_snapshot(prior_df, _df(spark, feed, schemas.WELL_STATUS_FEED), False), "versions"), ["batch_id"])
+    changed = store.write(changes.changed_versions(versions), "changed")
     log = changes.field_changes(history.version_history(prior_df))
     expected = replay_model.entry_delays(prior, feed)
     assert any(later or missing for _, _, _, later, missing, _ in expected)
-    assert rows(changes.entry_delays(versions, events, log)) == rows(expected)
+    assert rows(changes.entry_delays(changes.latest_starts(versions), changed, log)) == rows(expected)
