@@ -8,9 +8,31 @@ from pyspark.sql import functions as F
 
 from strata.functions import midnight, norm, seconds_between
 from strata.operators.history import collapse_periods
+from strata.operators.sequence import busy_rows, by_key_size
 from strata.operators.sweep import cover_segments
 
 
+def agreement_stretches(periods: DataFrame) -> DataFrame:
+    """Stretches of each well's time that were observed, and those at which both histories agree.
+
+    ``periods`` have ``well_id``, ``value``, ``start``, ``end`` and whether they were ``observed`` or
+    come from the business.  Observed stretches have ``seen > 0``, and ``known > 0`` if the business
+    has a period then; stretches with equal values have ``equal > 0`` instead.  The periods of an
+    ordinary well are brought together once, for all steps.
+    """
+    sides = {"seen": F.col("observed"), "known": ~F.col("observed")}
+
+    def compared(rows: DataFrame, busy: bool) -> DataFrame:
+        cover = cover_segments(rows, ["well_id"], "start", "end", sides, busy=busy)
+        equal = cover_segments(rows.where("value IS NOT NULL"), ["well_id", "value"], "start", "end", sides, busy=busy)
+        agreed = cover_segments(equal.where("seen > 0 AND known > 0"), ["well_id"], "start", "end", {"equal": F.lit(True)}, busy=busy)
+        return (cover.where("seen > 0").withColumn("equal", F.lit(0).cast("long"))
+                .unionByName(agreed.where("equal > 0"), allowMissingColumns=True))
+
+    return by_key_size(periods, busy_rows(periods, ["well_id"]), lambda rows: compared(rows.repartition("well_id"), False),
+                       lambda rows: compared(rows, True))
+
+
 def agreement_hours(history: DataFrame, native: DataFrame, until: Column) -> DataFrame:
     """Per well, the hours before ``until`` that were observed, compared and in agreement.
 
@@ -25,12 +47,7 @@ def agreement_hours(history: DataFrame, native: DataFrame, until: Column) -> Dat
     periods = (side(history, F.col("valid_from"), F.col("valid_to"), True)
                .unionByName(side(native, midnight("effective_date"), midnight("expiry_date"), False))
                .where("well_id IS NOT NULL AND end > start"))
-    sides = {"seen": F.col("observed"), "known": ~F.col("observed")}
-    cover = cover_segments(periods, ["well_id"], "start", "end", sides)
-    equal = cover_segments(periods.where("value IS NOT NULL"), ["well_id", "value"], "start", "end", sides)
-    agreed = cover_segments(equal.where("seen > 0 AND known > 0"), ["well_id"], "start", "end", {"equal": F.lit(True)})
-    parts = (cover.where("seen > 0").withColumn("equal", F.lit(0).cast("long"))
-             .unionByName(agreed.where("equal > 0"), allowMissingColumns=True))
+    parts = agreement_stretches(periods)
     hours = seconds_between("start", "end") / 3600
 
     def total(condition: str) -> Column:
