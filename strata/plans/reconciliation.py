@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions import max_date, norm
@@ -10,10 +10,10 @@ from strata.operators import changes, checks, history, reconcile
 from strata.operators.intervals import (
     merge_periods,
     midnights,
-    point_in_period_join,
     settle_periods,
     uncovered_gaps,
 )
+from strata.operators.lifecycles import agreement_stretches
 from strata.plans.context import JobContext
 from strata.plans.model_sql import (
     HISTORY_CTE,
@@ -90,7 +90,7 @@ def lifecycle_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     ctx = JobContext(spark, source_dir)
     m = ctx.models
-    periods = ctx.write(history.collapse_periods(m.status_history),
+    periods = ctx.write(m.observed_periods,
                         "well_lifecycle_history_snapshot")
     native = m.native_lifecycle
     first = ctx.write_all({
@@ -199,33 +199,33 @@ def lifecycle_recording_delay(spark: SparkSession, source_dir: str) -> DataFrame
 def daily_lifecycle_agreement(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per day of 2024: wells observed, wells also in business history, and agreeing wells.
 
-    Observed versions are expanded to the midnights they contain (one row per
-    day, well and value); each such point is then matched to the business
-    periods containing its day with the year-binned point-in-period join, so
-    long business periods are never expanded day by day.
+    Both histories are cut to the days whose midnight they contain.  Only the ends of stretches
+    are compared and counted, so a long period costs no more than a short one.
     """
-    m = JobContext(spark, source_dir).models
+    ctx = JobContext(spark, source_dir)
+    m = ctx.models
     first, last = F.lit("2024-01-01").cast("date"), F.lit("2024-12-31").cast("date")
-    obs = m.status_history.select(
-        "well_id", norm("lifecycle").alias("v"),
-        F.explode(midnights(F.col("valid_from"), F.col("valid_to"), "2024-01-01",
-                            "2024-12-31")).alias("census_date")).distinct()
-    bus = m.native_lifecycle.select(F.col("well_id").alias("__bw"), "effective_date",
-                                    "expiry_date", norm("lifecycle").alias("__bv"))
-    pairs = point_in_period_join(obs, bus, "well_id", "__bw", F.col("census_date"),
-                                 "effective_date", "expiry_date")
-    per_well = pairs.groupBy("census_date", "well_id").agg(
-        F.max(F.col("__bw").isNotNull()).alias("__compared"),
-        F.max(F.coalesce(F.col("v") == F.col("__bv"), F.lit(False))).alias("__agrees"))
-    per_day = per_well.groupBy("census_date").agg(
-        F.count(F.lit(1)).alias("observed_wells"),
-        F.count_if("__compared").alias("compared_wells"),
-        F.count_if("__agrees").alias("agreeing_wells"))
+    after = F.date_add(last, 1)
+    days = midnights(F.col("valid_from"), F.col("valid_to"), "2024-01-01", "2024-12-31")
+    observed = (m.status_history.select("well_id", norm("lifecycle").alias("value"), days.alias("__days")).where(F.size("__days") > 0)
+                .select("well_id", "value", F.col("__days")[0].alias("start"),
+                        F.date_add(F.element_at("__days", -1), 1).alias("end"), F.lit(True).alias("observed")))
+    business = (m.native_lifecycle.where("well_id IS NOT NULL AND effective_date IS NOT NULL")
+                .select("well_id", norm("lifecycle").alias("value"), F.greatest("effective_date", first).alias("start"),
+                        F.least("expiry_date", after).alias("end"), F.lit(False).alias("observed"))
+                .where("end > start"))
+    stretches = agreement_stretches(ctx.stage(observed.unionByName(business), "lifecycle_days"))
+    wells = {"observed_wells": F.col("seen") > 0, "compared_wells": (F.col("seen") > 0) & (F.col("known") > 0),
+             "agreeing_wells": F.col("equal") > 0}
+    counts = {name: F.coalesce(condition, F.lit(False)).cast("long") for name, condition in wells.items()}
+    steps = stretches.select(F.inline(F.array(
+        F.struct(F.col("start").alias("census_date"), *(n.alias(name) for name, n in counts.items())),
+        F.struct(F.col("end").alias("census_date"), *((-n).alias(name) for name, n in counts.items()))))) \
+        .groupBy("census_date").agg(*(F.sum(name).alias(name) for name in wells))
     calendar = spark.range(1).select(F.explode(F.sequence(first, last)).alias("census_date"))
-    return calendar.join(per_day, "census_date", "left").select(
-        "census_date",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-          for c in ("observed_wells", "compared_wells", "agreeing_wells")])
+    so_far = Window.orderBy("census_date")      # one row per day of the year
+    return calendar.join(steps, "census_date", "left").select(
+        "census_date", *[F.coalesce(F.sum(name).over(so_far), F.lit(0)).cast("bigint").alias(name) for name in wells])
 
 
 # -- reference SQL (DuckDB) of the jobs above ------------------------------------------
