@@ -4,7 +4,7 @@ import pytest
 
 from strata import schemas
 from strata.functions import contains
-from strata.operators import changes, scd2, sequence
+from strata.operators import changes, lifecycles, scd2
 from strata.operators.history import version_history
 from tests.test_replay import _df, _feed, _prior, rows
 
@@ -38,3 +38,10 @@ def test_known_versions_equal_one_replay_per_instant(tables, busy):
         expected += rows(known.where(contains("valid_from", "valid_to", time)).withColumn("known_at", time))
     assert len(expected) > len(instants)
     assert sorted(rows(scd2.known_versions(prior, feed, instants, busy)), key=repr) == sorted(expected, key=repr)
+
+
+def test_lifecycles_are_compared_after_one_shuffle_per_side(spark):
+    history = spark.createDataFrame([], "well_id string, lifecycle string, valid_from timestamp_ntz, valid_to timestamp_ntz")
+    native = spark.createDataFrame([], "well_id string, lifecycle string, effective_date date, expiry_date date")
+    until = F.lit("2025-01-01 00:00:00").cast("timestamp_ntz")
+    assert exchanges(lifecycles.agreement_hours(history, native, until)) <= 3
