@@ -25,6 +25,14 @@ def version_history(snapshot: DataFrame, carry: Sequence[str] = ()) -> DataFrame
     ).select(*HISTORY_COLUMNS, *carry)
 
 
+def stored_versions(history: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """:func:`version_history` undone: the snapshot rows under their source names."""
+    return history.select(
+        F.col("status_version_id").alias("snapshot_version_id"), "well_status_id", F.col("well_id").alias("uwi"),
+        *[F.col(biz).alias(raw) for raw, biz in RAW_TO_FACET.items()],
+        F.col("source_last_updated_at").alias("last_updated_at"), "valid_from", "valid_to", *carry)
+
+
 def state_as_of(history: DataFrame, as_of, start: str = "valid_from",
                 end: str = "valid_to") -> DataFrame:
     """Rows whose half-open validity interval contains the instant ``as_of``."""

@@ -17,7 +17,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.operators.sequence import neighbour, running_max_before
+from strata.operators.sequence import busy_rows, by_key_size, neighbour, running_max_before
 
 
 def month_bin(c: Column) -> Column:
@@ -46,22 +46,37 @@ def _within(bins: Column | str, lo: Column, hi: Column) -> Column:
 
 def overlapping_pairs(df: DataFrame, key: str, start: str, end: str, ident: str,
                       carry: Sequence[str], max_value: Column, bucket: Column,
-                      bin_of: Callable[[Column], Column] = month_bin) -> DataFrame:
+                      bin_of: Callable[[Column], Column] = month_bin,
+                      busy: Column | bool | None = None) -> DataFrame:
     """Pairs of rows of one key whose periods strictly overlap.
 
     A pair (a, b) qualifies when ``a.ident < b.ident`` (binary order),
     ``a.start < coalesce(b.end, MAX)`` and ``b.start < coalesce(a.end, MAX)``;
     rows with a null key or start never pair.  Output columns: ``key``, then
-    ``ident`` and ``carry`` suffixed ``_a`` and ``_b``.
+    ``ident`` and ``carry`` suffixed ``_a`` and ``_b``.  Unless ``busy`` tells which keys are busy,
+    rows are counted per key.
     """
     cols = list(dict.fromkeys([key, start, end, ident, *carry]))
     d = (df.select(*cols).where(F.col(key).isNotNull() & F.col(start).isNotNull())
          .withColumn("__e", F.coalesce(F.col(end), max_value))
          .withColumn("__h", F.xxhash64(*[F.col(c) for c in cols])))
     order = [start, ident, "__h"]
-    spans = neighbour(d, [key], order, [start], bucket, "next", prefix="__n_") \
-        .where(F.col("__n_" + start).isNotNull() & (F.col("__e") > F.col("__n_" + start)))
+    busy = busy_rows(d, [key]) if busy is None else busy
+    spanning = F.coalesce(F.col("__e") > F.col("__n_" + start), F.lit(False))
+
+    def whole(rows: DataFrame) -> DataFrame:
+        """Rows of ordinary keys with a spanning row: both sides of the join share this ordered pass."""
+        return (neighbour(rows, [key], order, [start], bucket, "next", prefix="__n_", busy=False)
+                .withColumn("__spans", spanning).drop("__n_" + start)
+                .withColumn("__any", F.max("__spans").over(Window.partitionBy(key))).where("__any").drop("__any"))
+
+    def spread(rows: DataFrame) -> DataFrame:
+        return (neighbour(rows, [key], order, [start], bucket, "next", prefix="__n_", busy=True)
+                .withColumn("__spans", spanning).drop("__n_" + start))
+
     bins = _bins_in_use(d.select(bin_of(F.col(start))))
+    d = by_key_size(d, busy, whole, spread)
+    spans = d.where("__spans")
     a = spans.select(
         *[F.col(c).alias(c + "_a") for c in cols], F.col("__e").alias("__e_a"),
         F.col("__h").alias("__h_a"),

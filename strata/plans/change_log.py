@@ -38,12 +38,7 @@ def refresh_change_log_incremental(spark: SparkSession, source_dir: str,
     ctx = JobContext(spark, source_dir)
     m = ctx.models
     stored = ctx.write(changes.field_changes(m.prior_history), LOG_TABLE + "_prior")
-    cutoff = changes.lookback_cutoff(stored, lookback_days)
-    events = ctx.stage(m.in_order(lambda rows, busy: changes.recomputed_changes(rows, cutoff, busy=busy, carry=["batch_id"])),
-                       "recomputed_events")
-    # New versions are not in the stored log yet.
-    kept = changes.unmatched(stored, events.where("batch_id IS NULL"))
-    return ctx.write(kept.unionByName(events.select(*kept.columns)), LOG_TABLE)
+    return ctx.write(m.refreshed_log(stored, lookback_days), LOG_TABLE)
 
 
 def refresh_affected_wells(spark: SparkSession, source_dir: str,

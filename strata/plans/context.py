@@ -18,12 +18,15 @@ class JobContext:
     versions, lifecycle periods, change logs, coverage) are staged once as
     tables in the store, which also cuts their lineage: a lost executor then
     costs a re-read, not a recomputation from the raw feed.
+
+    ``keep_history`` also stages the version history, by well.  That pays for jobs with several
+    ordered steps over it: the feed is then replayed and shuffled once for all of them.
     """
 
-    def __init__(self, spark: SparkSession, source_dir: str):
+    def __init__(self, spark: SparkSession, source_dir: str, keep_history: bool = False):
         self.spark = spark
         self.source_dir = source_dir
-        self.models = WellModels(spark, source_dir, stage=self.stage)
+        self.models = WellModels(spark, source_dir, stage=self.stage, stage_history=self.stage_by_key if keep_history else None)
 
     @cached_property
     def store(self) -> TableStore:
@@ -46,3 +49,7 @@ class JobContext:
     def stage(self, df: DataFrame, name: str) -> DataFrame:
         """Store an intermediate model for reuse within this job; it goes when the application ends."""
         return self.store.stage(df, name)
+
+    def stage_by_key(self, df: DataFrame, name: str, key: str) -> DataFrame:
+        """:meth:`stage` for ordered steps per ``key``, which then need no shuffle."""
+        return self.store.stage_by_key(df, name, key)

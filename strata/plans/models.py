@@ -30,15 +30,18 @@ class WellModels:
 
     ``stage`` (optional) materialises intermediate models that several
     consumers read: it receives a DataFrame and a name and returns the stored
-    rows.  Without it every model stays a lazy plan.
+    rows.  Without it every model stays a lazy plan.  ``stage_history``
+    (optional) does so for the version history, and gets the key of its steps too.
     """
 
     def __init__(self, spark: SparkSession, source_dir: str,
-                 stage: Callable[[DataFrame, str], DataFrame] | None = None):
+                 stage: Callable[[DataFrame, str], DataFrame] | None = None,
+                 stage_history: Callable[[DataFrame, str, str], DataFrame] | None = None):
         self.spark = spark
         self.source_dir = source_dir
         self.src = Sources(spark, source_dir)
         self._stage = stage
+        self._stage_history = stage_history
 
     def _kept(self, df: DataFrame, name: str) -> DataFrame:
         return self._stage(df, name) if self._stage is not None else df
@@ -90,7 +93,8 @@ class WellModels:
     def history_parts(self) -> list[tuple[DataFrame, bool]]:
         """The version history with capture batches: that of ordinary wells, and apart that of busy wells.
 
-        The first is never stored: replay and the ordered steps after it share one shuffle.
+        Replay and one ordered step after it share a shuffle, so the first is only stored, by well,
+        for jobs with several such steps.
         """
         prior, feed, busy = self.src.snapshot, self.src.feed, self.busy_wells
 
@@ -98,9 +102,10 @@ class WellModels:
             old, new = (prior, feed) if chosen is None else (prior.where(chosen), feed.where(chosen))
             return history.version_history(scd2.replay_snapshot(old, new, is_busy), ["batch_id"])
 
-        if busy is False:
-            return [(part(None, False), False)]
-        return [(part(~busy, False), False), (self._kept(part(busy, True), "busy_history"), True)]
+        ordinary = part(None if busy is False else ~busy, False)
+        if self._stage_history is not None:
+            ordinary = self._stage_history(ordinary, "history", "well_id")
+        return [(ordinary, False)] if busy is False else [(ordinary, False), (self._kept(part(busy, True), "busy_history"), True)]
 
     def in_order(self, step: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:
         """Apply an ordered step per well, which is told whether it gets busy wells, to the version history."""
@@ -144,6 +149,15 @@ class WellModels:
     def prior_change_log(self) -> DataFrame:
         return self._kept(changes.field_changes(self.prior_history), "prior_change_log")
 
+    def refreshed_log(self, stored: DataFrame, lookback_days: int = 7) -> DataFrame:
+        """A stored log of the prior history after one incremental run, as :func:`changes.refresh_changes` defines it."""
+        cutoff = changes.lookback_cutoff(stored, lookback_days)
+        events = self._kept(self.in_order(lambda rows, busy: changes.recomputed_changes(rows, cutoff, busy=busy, carry=["batch_id"])),
+                            "recomputed_events")
+        # New versions are not in the stored log yet.
+        kept = changes.unmatched(stored, events.where("batch_id IS NULL"))
+        return kept.unionByName(events.select(*kept.columns))
+
     @cached_property
     def latest_starts(self) -> DataFrame:
         return self._kept(self.in_order(lambda rows, busy: changes.latest_starts(rows)), "latest_starts")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators import changes, checks, history, reconcile, scd2
+from strata.operators import checks, history, reconcile
 from strata.plans import quality, wells
 from strata.plans.context import JobContext
 from strata.sources.tables import broadcast_if_small, publish_view
@@ -26,9 +26,8 @@ def build_and_test(spark: SparkSession, source_dir: str) -> DataFrame:
     or ``check``), ``row_count`` (rows stored, or violations) and ``outcome``
     (``BUILT``, ``PASS`` or ``FAIL``).
     """
-    ctx = JobContext(spark, source_dir)
+    ctx = JobContext(spark, source_dir, keep_history=True)
     m = ctx.models
-    src = m.src
     built: list[tuple[str, str, DataFrame]] = []
 
     def keep(df: DataFrame, name: str) -> DataFrame:
@@ -37,9 +36,8 @@ def build_and_test(spark: SparkSession, source_dir: str) -> DataFrame:
         return stored
 
     # 1. snapshot: replay the captured feed onto the stored history
-    replay = scd2.replay_updates(src.snapshot, src.feed)
-    keep(replay.quarantined, "feed_quarantine")
-    snapshot = keep(replay.snapshot, "well_status_snapshot")
+    keep(m.replay.quarantined, "feed_quarantine")
+    keep(history.stored_versions(m.status_history), "well_status_snapshot")
 
     # 2. current state
     staged_well = m.staged_well
@@ -48,10 +46,9 @@ def build_and_test(spark: SparkSession, source_dir: str) -> DataFrame:
     publish_view(wells.current_report(dim, current), REPORT_VIEW)
 
     # 3. observed history and the change log
-    status_history = keep(history.version_history(snapshot), "well_status_history")
-    periods = keep(history.collapse_periods(status_history), "well_lifecycle_history_snapshot")
-    prior_log = changes.field_changes(history.version_history(src.snapshot))
-    log = keep(changes.refresh_changes(prior_log, status_history), "well_status_change_log")
+    status_history = keep(m.status_history, "well_status_history")
+    periods = keep(m.observed_periods, "well_lifecycle_history_snapshot")
+    log = keep(m.refreshed_log(m.prior_change_log), "well_status_change_log")
 
     # 4. reconciliation with business history
     native = m.native_lifecycle
@@ -69,7 +66,7 @@ def build_and_test(spark: SparkSession, source_dir: str) -> DataFrame:
         "check_change_log_grain": checks.repeated_groups(log, ["status_version_id",
                                                                "changed_field"]),
         "check_one_current_version": checks.more_than_one_current(status_history),
-        "check_history_overlap": quality.history_overlaps(status_history),
+        "check_history_overlap": m.in_order(lambda rows, busy: quality.history_overlaps(rows, busy)),
         "check_native_overlap": quality.native_overlaps(native),
         "check_lifecycle_period_overlap": quality.period_overlaps(periods),
         "check_native_date_range": checks.reversed_ranges(native, "effective_date",

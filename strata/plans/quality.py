@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions import max_date, max_ts, norm
@@ -73,10 +73,10 @@ def source_checks(m: WellModels) -> dict[str, DataFrame]:
 # -- history checks -------------------------------------------------------------
 
 
-def history_overlaps(h: DataFrame) -> DataFrame:
+def history_overlaps(h: DataFrame, busy: Column | bool | None = None) -> DataFrame:
     pairs = overlapping_pairs(h, "well_id", "valid_from", "valid_to", "status_version_id",
                               ["valid_from", "valid_to"], max_ts(), time_bucket("valid_from"),
-                              month_bin)
+                              month_bin, busy)
     return pairs.select(
         "well_id", F.col("status_version_id_a").alias("version_a"),
         F.col("valid_from_a").alias("a_valid_from"), F.col("valid_to_a").alias("a_valid_to"),
@@ -154,7 +154,7 @@ def all_checks(m: WellModels, change_log: DataFrame | None = None) -> dict[str,
         "check_change_log_grain": checks.repeated_groups(log, ["status_version_id",
                                                                "changed_field"]),
         "check_one_current_version": checks.more_than_one_current(m.status_history),
-        "check_history_overlap": history_overlaps(m.status_history),
+        "check_history_overlap": m.in_order(lambda rows, busy: history_overlaps(rows, busy)),
         "check_native_overlap": native_overlaps(m.native_lifecycle),
         "check_lifecycle_period_overlap": period_overlaps(m.lifecycle_periods),
         "check_native_date_range": checks.reversed_ranges(m.native_lifecycle, "effective_date",
@@ -205,7 +205,7 @@ def check_one_current_version(spark: SparkSession, source_dir: str) -> DataFrame
 
 def check_history_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pairs of versions of one well whose validity intervals overlap."""
-    return history_overlaps(_models(spark, source_dir).status_history)
+    return _models(spark, source_dir).in_order(lambda rows, busy: history_overlaps(rows, busy))
 
 
 def check_native_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
