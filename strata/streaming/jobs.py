@@ -70,8 +70,7 @@ def stream_status_snapshot(spark: SparkSession, source_dir: str, max_files_per_t
         prior = initial if start is None else state.at("snapshot", start)
         arrived = scd2.replay_updates(prior, state.at("arrived", epoch))
         state.commit(arrived.quarantined, "quarantine", epoch)
-        new = state.commit(scd2.replay_updates(prior, updates).new_versions, "versions", epoch)
-        state.commit(scd2.close_and_append(prior, new.drop("batch_id")), "snapshot", epoch)
+        state.commit(scd2.replay_updates(prior, updates).snapshot, "snapshot", epoch)
 
     run_available(feed_stream(spark, source_dir, max_files_per_trigger).writeStream.foreachBatch(apply),
          f"{store.root}/_streams/{name}")
