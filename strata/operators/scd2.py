@@ -239,15 +239,15 @@ def close_and_append(prior: DataFrame, new_versions: DataFrame,
 
 
 def repair_versions(snapshot: DataFrame, c: SnapshotColumns = DEFAULT,
-                    bucket_unit: str = "hour") -> DataFrame:
+                    bucket_unit: str = "hour", busy: Column | bool | None = None) -> DataFrame:
     """Close versions at the start of their key's next one where they last longer.
 
     Adds ``repaired``.  Gaps stay gaps, and no row is added or dropped.  Afterwards
     no two versions of a key overlap, at most the last one is open, and a second
-    repair changes nothing.
+    repair changes nothing.  ``busy`` tells which keys are busy, if that is known.
     """
     nxt = neighbour(snapshot, [c.key], [c.valid_from, c.version], [c.valid_from],
-                    time_bucket(c.valid_from, bucket_unit), "next", prefix="__next_")
+                    time_bucket(c.valid_from, bucket_unit), "next", prefix="__next_", busy=busy)
     start, end = F.col("__next_" + c.valid_from), F.col(c.valid_to)
     late = start.isNotNull() & (end.isNull() | (end > start))
     return (nxt.withColumn("repaired", late)

@@ -56,8 +56,8 @@ def repair_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
     The stored rows are checked again, and the job fails if any still needs repair.
     """
     ctx = JobContext(spark, source_dir)
-    stored = ctx.write(scd2.repair_versions(ctx.models.snapshot.select(*SNAPSHOT_COLUMNS)),
-                       "well_status_snapshot_repaired")
+    repaired = ctx.models.in_order(lambda rows, busy: scd2.repair_versions(history.stored_versions(rows), busy=busy))
+    stored = ctx.write(repaired, "well_status_snapshot_repaired")
     left = scd2.repair_versions(stored.drop("repaired")).where("repaired").count()
     if left:
         raise RuntimeError(f"{left} status versions still overlap their successors")
