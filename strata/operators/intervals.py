@@ -13,11 +13,15 @@ gathered by key alone, and a busy key is spread over its bins.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.operators.sequence import busy_rows, by_key_size, neighbour, running_max_before
+from strata.operators.sequence import busy_rows, by_key_size, frequent_keys, has_key, neighbour, running_max_before
+
+# The periods of a key with more rows than this are not all compared with each other.
+LONG_KEY_ROWS = 20_000
 
 
 def month_bin(c: Column) -> Column:
@@ -201,6 +205,30 @@ def overlap_join(left: DataFrame, right: DataFrame, keys: Sequence[tuple[str, st
     return matched.unionByName(unmatched).drop("__lrow")
 
 
+def keyed_overlap_join(left: DataFrame, right: DataFrame, keys: Sequence[tuple[str, str]],
+                       l_start: Column, l_end: Column, r_start: str, r_end: str, max_value: Column) -> DataFrame:
+    """:func:`overlap_join` that lists only the rows of long keys under bins.
+
+    The rows of other keys are compared within their key, so each side is shuffled once and as it is.
+    A key is long if both sides together have more than ``LONG_KEY_ROWS`` rows of it.
+    """
+    lkeys, rkeys = [k for k, _ in keys], [k for _, k in keys]
+    long = frequent_keys(left.select(*lkeys).union(right.select(*rkeys)), lkeys, LONG_KEY_ROWS)
+    in_left, in_right = has_key(lkeys, long), has_key(rkeys, long)
+
+    def whole(lft: DataFrame, rgt: DataFrame) -> DataFrame:
+        lft = lft.withColumns({"__ls": l_start, "__le": F.coalesce(l_end, max_value)})
+        rgt = rgt.withColumns({"__rs": F.col(r_start), "__re": F.coalesce(F.col(r_end), max_value)})
+        overlap = (F.col("__ls") < F.col("__re")) & (F.col("__rs") < F.col("__le"))
+        return (lft.join(rgt, reduce(Column.__and__, (lft[lk] == rgt[rk] for lk, rk in keys), overlap), "left")
+                .drop("__ls", "__le", "__rs", "__re"))
+
+    if in_left is False:
+        return whole(left, right)
+    return whole(left.where(~in_left), right.where(~in_right)).unionByName(
+        overlap_join(left.where(in_left), right.where(in_right), keys, l_start, l_end, r_start, r_end, max_value))
+
+
 def settle_periods(df: DataFrame, keys: Sequence[str], start: str, end: str,
                    ranking: Sequence[str]) -> DataFrame:
     """Settle overlapping periods of days into one timeline per key (nulls are a key of their own).

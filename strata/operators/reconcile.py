@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions import max_date, max_ts, midnight, norm
-from strata.operators.intervals import overlap_join, point_in_period_join
+from strata.operators.intervals import keyed_overlap_join, point_in_period_join
 
 ALIGNMENT_COLUMNS = [
     "well_id", "snapshot_lifecycle", "snapshot_valid_from", "snapshot_valid_to",
@@ -67,8 +67,8 @@ def period_coverage(native: DataFrame, periods: DataFrame) -> DataFrame:
 
     ``first`` is the well's earliest observed start (over all values).  A match
     is an observed period of the same well with the same normalised value that
-    strictly overlaps the business period, whose dates count as midnight.  The
-    overlap join is binned by year (see :func:`overlap_join`).
+    strictly overlaps the business period, whose dates count as midnight.  Only
+    wells with very many periods are joined by year (see :func:`keyed_overlap_join`).
     """
     first = periods.groupBy(F.col("well_id").alias("__fw")).agg(
         F.min("snapshot_valid_from").alias("first_snapshot_observed_at"))
@@ -84,9 +84,9 @@ def period_coverage(native: DataFrame, periods: DataFrame) -> DataFrame:
         F.col("well_id").alias("__pw"), F.col("lifecycle").alias("snapshot_lifecycle"),
         "snapshot_valid_from", "snapshot_valid_to", "starting_status_version_id",
         norm("lifecycle").alias("__pn"))
-    j = overlap_join(v, p, [("well_id", "__pw"), ("__vn", "__pn")],
-                     midnight("native_effective_date"), midnight("native_expiry_date"),
-                     "snapshot_valid_from", "snapshot_valid_to", max_ts())
+    j = keyed_overlap_join(v, p, [("well_id", "__pw"), ("__vn", "__pn")],
+                           midnight("native_effective_date"), midnight("native_expiry_date"),
+                           "snapshot_valid_from", "snapshot_valid_to", max_ts())
     first_c = F.col("first_snapshot_observed_at")
     status = (
         F.when(F.col("native_expiry_date").isNotNull()

@@ -25,7 +25,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 # A key with more rows than this is spread over several tasks.
@@ -47,8 +47,17 @@ def busy_rows(df: DataFrame, keys: Sequence[str]) -> Column | bool:
     Counts the rows per key, reading only ``keys``.  There is at most one busy key per
     ``BUSY_KEY_ROWS`` rows, so their values fit a filter, which reaches the scans below ``df``.
     """
-    busy = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__rows")).where(F.col("__rows") > BUSY_KEY_ROWS)
-    found = [reduce(Column.__and__, (F.col(k).eqNullSafe(F.lit(row[k])) for k in keys)) for row in busy.collect()]
+    return has_key(keys, frequent_keys(df, keys, BUSY_KEY_ROWS))
+
+
+def frequent_keys(df: DataFrame, keys: Sequence[str], most: int) -> list[Row]:
+    """The keys with more than ``most`` rows."""
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__rows")).where(F.col("__rows") > most).drop("__rows").collect()
+
+
+def has_key(keys: Sequence[str], values: Sequence[Row]) -> Column | bool:
+    """Condition that ``keys`` hold one of ``values``, or False if there are none."""
+    found = [reduce(Column.__and__, (F.col(k).eqNullSafe(F.lit(v)) for k, v in zip(keys, row, strict=True))) for row in values]
     return reduce(Column.__or__, found) if found else False
 
 

@@ -138,6 +138,28 @@ def test_overlap_join_equals_nested_loops(spark):
     assert rows(got) == rows(expected)
 
 
+def test_overlaps_within_ordinary_keys_need_one_shuffle_per_side(spark, monkeypatch):
+    from strata.functions import max_ts
+    from strata.operators import intervals
+    schema = "k string, id string, s timestamp_ntz, e timestamp_ntz, v string"
+    left, right = (spark.createDataFrame(_spans(seed, 120), schema) for seed in (1, 2))
+    right = right.select(*[F.col(c).alias("r_" + c) for c in right.columns])
+    args = (left, right, [("k", "r_k"), ("v", "r_v")], F.col("s"), F.col("e"), "r_s", "r_e", max_ts())
+    expected = rows(intervals.overlap_join(*args))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = intervals.keyed_overlap_join(*args)
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert plan.count("Exchange") == 2
+    assert rows(joined) == expected
+    for most in (0, 25):      # every key is long, or some are
+        monkeypatch.setattr(intervals, "LONG_KEY_ROWS", most)
+        assert rows(intervals.keyed_overlap_join(*args)) == expected
+
+
 def test_point_in_period_join_equals_nested_loops(spark):
     from strata.operators.intervals import point_in_period_join
     rnd = random.Random(5)
