@@ -67,7 +67,7 @@ def backfill_change_log(spark: SparkSession, source_dir: str,
     ctx = JobContext(spark, source_dir)
     m = ctx.models
     late = ctx.stage(changes.late_captured_keys(m.src.feed, lookback_days), "late_wells")
-    repaired = changes.backfill_changes(m.lookback_log, m.change_log_full, broadcast_if_small(late, WELLS_BROADCAST_ROWS))
+    repaired = changes.backfill_changes(m.maintained.log, m.maintained.full, broadcast_if_small(late, WELLS_BROADCAST_ROWS))
     return ctx.write(repaired, LOG_TABLE)
 
 

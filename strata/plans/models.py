@@ -166,10 +166,10 @@ class WellModels:
     def maintained(self) -> changes.MaintainedLog:
         """The change log as maintained batch by batch with the 7-day lookback, by :func:`changes.lookback_refresh`.
 
-        Events of wells that the feed does not touch are those of the prior log, so they may enter again.
+        The versions are stored with their events, found in the ordered pass of the replay.
         """
-        waiting = self._kept(changes.waiting_keys(self.latest_starts, self.change_events, self.prior_change_log), "waiting_wells")
-        return changes.maintained_log(self.prior_change_log, self.change_events, broadcast_if_small(waiting, WELLS_BROADCAST_ROWS))
+        versions = self._kept(self.in_order(lambda rows, busy: changes.logged_versions(rows, busy=busy)), "logged_versions")
+        return changes.maintained_versions(versions, self._kept)
 
     @cached_property
     def lookback_log(self) -> DataFrame:

@@ -108,6 +108,40 @@ def test_lookback_refresh_equals_batch_by_batch(spark, seed):
     assert set(rows(log)) <= set(full)
 
 
+@pytest.mark.parametrize("seed", [11, 12])
+def test_maintained_log_is_found_in_one_pass(spark, seed):
+    """Busy or not, the versions hold the events of both logs; only the waiting wells are stored beside them."""
+    feed, prior = _feed(seed), _prior()
+    store = TableStore(spark, tempfile.mkdtemp(prefix="strata-maintained-"))
+    versions = store.write(history.version_history(scd2.replay_snapshot(
+        _df(spark, prior, schemas.WELL_STATUS_SNAPSHOT), _df(spark, feed, schemas.WELL_STATUS_FEED), False), ["batch_id"]), "versions")
+    _, log = replay_model.lookback_per_batch(prior, feed)
+    for busy in (False, True):
+        kept = []
+
+        def keep(df, name, kept=kept):
+            kept.append(name)
+            return df
+
+        found = changes.maintained_versions(changes.logged_versions(versions, busy=busy), keep)
+        assert rows(found.log) == rows(log)
+        assert rows(found.full) == rows(changes.field_changes(versions))
+        assert kept == ["waiting_wells"]
+
+
+def test_a_version_between_older_ones_replaces_only_its_neighbours_events(spark):
+    at = [BASE + dt.timedelta(days=i) for i in range(4)]
+    # Made-up versions: the second and last came with the feed, so the third one's lifecycle no longer changes.
+    data = [(f"v{i}", "ws", "w", lifecycle, None, None, None, None, condition, None, None, at[i], at[i], None, batch)
+            for i, (lifecycle, condition, batch) in enumerate([("A", "X", None), ("B", "X", 1), ("B", "Y", None), ("B", "Y", 1)])]
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.WELL_STATUS_SNAPSHOT.fields)
+    versions = history.version_history(spark.createDataFrame(data, columns + ", batch_id long"), ["batch_id"])
+    for busy in (False, True):
+        found = changes.maintained_versions(changes.logged_versions(versions, busy=busy), lambda df, name: df)
+        events = {(r.status_version_id, r.changed_field): r.previous_status_version_id for r in found.log.collect()}
+        assert events == {("v1", "lifecycle"): "v0", ("v2", "well_condition"): "v1", ("v2", "lifecycle"): "v0"}
+
+
 def test_ignored_updates_are_the_valid_rows_that_add_nothing(spark):
     feed, prior = _feed(21), _prior()
     r = scd2.replay_updates(_df(spark, prior, schemas.WELL_STATUS_SNAPSHOT),
