@@ -13,7 +13,7 @@ Both are pure functions: callers write the result as a new table version.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -55,6 +55,13 @@ def _payload(snapshot_columns: list[str], c: SnapshotColumns) -> list[str]:
     return [x for x in snapshot_columns if x not in (c.version, c.valid_from, c.valid_to)]
 
 
+def quarantined_updates(updates: DataFrame, c: SnapshotColumns = DEFAULT) -> DataFrame:
+    """Updates with a null key or time, which no replay takes, and the ``reason``."""
+    key, t = F.col(c.key), F.col(c.updated_at)
+    return (updates.where(key.isNull() | t.isNull())
+            .withColumn("reason", F.when(key.isNull(), F.lit("NULL_UWI")).otherwise(F.lit("NULL_UPDATED_AT"))))
+
+
 def replay_updates(prior: DataFrame, updates: DataFrame, c: SnapshotColumns = DEFAULT,
                    bucket_unit: str = "hour") -> Replay:
     """Replay captured updates onto a prior snapshot in one pass.
@@ -71,9 +78,6 @@ def replay_updates(prior: DataFrame, updates: DataFrame, c: SnapshotColumns = DE
     payload = _payload(prior.columns, c)
     key, t, b, s = c.key, c.updated_at, c.batch, c.seq
     valid = updates.where(F.col(key).isNotNull() & F.col(t).isNotNull())
-    quarantined = (updates.where(F.col(key).isNull() | F.col(t).isNull())
-                   .withColumn("reason", F.when(F.col(key).isNull(), F.lit("NULL_UWI"))
-                               .otherwise(F.lit("NULL_UPDATED_AT"))))
     busy = busy_rows(valid, [key])
     prior_max = prior.where(F.col(key).isNotNull()).groupBy(key).agg(F.max(t).alias(t))
     in_order = Window.partitionBy(key).orderBy("__update", b, t, s)
@@ -99,7 +103,7 @@ def replay_updates(prior: DataFrame, updates: DataFrame, c: SnapshotColumns = DE
                            .otherwise(F.lit("OLDER"))))
 
     snapshot = replay_snapshot(prior, updates, busy, c, bucket_unit).select(*prior.columns)
-    return Replay(snapshot, new_versions, ignored, quarantined)
+    return Replay(snapshot, new_versions, ignored, quarantined_updates(updates, c))
 
 
 def replay_snapshot(prior: DataFrame, updates: DataFrame, busy: Column | bool, c: SnapshotColumns = DEFAULT,
@@ -282,14 +286,16 @@ def restore_versions(snapshot: DataFrame, remembered: DataFrame, c: SnapshotColu
     return close_and_append(others.unionByName(placed), beyond.withColumn(end, F.col("__next_" + start)).select(*snapshot.columns), c)
 
 
-def apply_extract(prior: DataFrame, extract: DataFrame, c: SnapshotColumns = DEFAULT):
+def apply_extract(prior: DataFrame, extract: DataFrame, c: SnapshotColumns = DEFAULT,
+                  keep: Callable[[DataFrame, str], DataFrame] | None = None):
     """Apply one full extract of the current source to a snapshot.
 
     Rows with a null key or time, and every row of a key that occurs more than
     once in the extract, are quarantined.  A remaining row adds a version when
     its key has no prior version or its time is later than the key's latest
     prior time.  Keys missing from the extract keep their versions unchanged.
-    Returns ``(snapshot, new_versions, quarantined)``.
+    Returns ``(snapshot, new_versions, quarantined)``.  ``keep`` may store the new versions, which
+    the snapshot reads twice.
     """
     payload = _payload(prior.columns, c)
     key, t = c.key, c.updated_at
@@ -308,4 +314,6 @@ def apply_extract(prior: DataFrame, extract: DataFrame, c: SnapshotColumns = DEF
     new_versions = new.select(version_id(key, t).alias(c.version), *payload,
                               F.col(t).alias(c.valid_from),
                               F.lit(None).cast("timestamp_ntz").alias(c.valid_to))
+    if keep is not None:
+        new_versions = keep(new_versions, "extract_versions")
     return close_and_append(prior, new_versions, c), new_versions, quarantined

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from strata.operators import changes, history, scd2
 from strata.operators.identifiers import find_replacements, replace_identifiers
+from strata.operators.sequence import busy_rows
 from strata.plans.context import JobContext
 from strata.plans.model_sql import (
     CHANGE_LOG_CTE,
@@ -37,16 +38,18 @@ def scheduled_incremental_run(spark: SparkSession, source_dir: str,
     name = state_name(spark, source_dir, "scheduled")
     captured = stream_status_snapshot(spark, source_dir, job="scheduled_feed")
     remembered, log = (ctx.store.read(f"{name}_{table}") for table in ("extract_versions", "change_log"))
-    if log is None:
-        log = ctx.stage(changes.field_changes(history.version_history(captured)), "first_change_log")
     snapshot = captured if remembered is None else ctx.stage(scd2.restore_versions(captured, remembered), "restored_snapshot")
-    applied, added, quarantined = scd2.apply_extract(snapshot, ctx.models.src.well_status)
+    # The source adds at most one version per well, so the same wells are busy before and after it.
+    busy = busy_rows(history.version_history(snapshot), ["well_id"])
+    if log is None:
+        log = ctx.stage(changes.field_changes(history.version_history(captured), busy=busy), "first_change_log")
+    applied, added, quarantined = scd2.apply_extract(snapshot, ctx.models.src.well_status, keep=ctx.stage)
     ctx.write(quarantined, "extract_quarantine")
     stored = ctx.write(applied.select(*SNAPSHOT_COLUMNS), f"{name}_snapshot")
     added = added.select(*SNAPSHOT_COLUMNS)
     ctx.write(added if remembered is None else remembered.unionByName(added), f"{name}_extract_versions")
     merged = changes.refresh_changes(log, history.version_history(stored), lookback_days,
-                                     keep=ctx.stage)
+                                     keep=ctx.stage, busy=busy)
     return ctx.write(merged, f"{name}_change_log")
 
 

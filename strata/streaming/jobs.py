@@ -68,8 +68,7 @@ def stream_status_snapshot(spark: SparkSession, source_dir: str, max_files_per_t
             return
         start, updates = state.replay_from(batch, epoch)
         prior = initial if start is None else state.at("snapshot", start)
-        arrived = scd2.replay_updates(prior, state.at("arrived", epoch))
-        state.commit(arrived.quarantined, "quarantine", epoch)
+        state.commit(scd2.quarantined_updates(state.at("arrived", epoch)), "quarantine", epoch)
         state.commit(scd2.replay_updates(prior, updates).snapshot, "snapshot", epoch)
 
     run_available(feed_stream(spark, source_dir, max_files_per_trigger).writeStream.foreachBatch(apply),

@@ -6,7 +6,7 @@ import shutil
 from pyspark.sql import functions as F
 
 from strata import schemas
-from strata.operators import scd2
+from strata.operators import scd2, sequence
 from strata.plans import upkeep
 from strata.plans.context import JobContext
 from strata.sources.tables import state_name
@@ -39,6 +39,27 @@ def test_second_scheduled_run_changes_nothing(spark, data_dir):
     assert rows(upkeep.scheduled_incremental_run(spark, folder)) == first
 
 
+def test_a_scheduled_run_counts_the_rows_per_well_once(spark, data_dir, tmp_path, monkeypatch):
+    for table in ("well_status", "well_status_snapshot", "well_status_feed"):
+        shutil.copy(os.path.join(data_dir, "sf0.001", f"{table}.parquet"), tmp_path)
+    counted, count = [], sequence.frequent_keys
+    monkeypatch.setattr(sequence, "frequent_keys", lambda df, keys, most: counted.append(keys) or count(df, keys, most))
+    upkeep.scheduled_incremental_run(spark, str(tmp_path))
+    assert counted == [["uwi"], ["well_id"]]        # of the feed, and of the history
+
+
+def test_new_versions_of_an_extract_are_found_once(spark):
+    prior = spark.createDataFrame([("v1", *status_row("W1", "2024-01-01 00:00:00", "DRILLING").values(), ts("2024-01-01 00:00:00"), None)],
+                                  schemas.WELL_STATUS_SNAPSHOT)
+    extract = spark.createDataFrame([tuple(status_row(w, "2024-01-02 00:00:00", "PRODUCING").values()) for w in ("W1", "W2")],
+                                    schemas.WELL_STATUS)
+    kept = []
+    snapshot, added, _ = scd2.apply_extract(prior, extract, keep=lambda df, name: kept.append(df.localCheckpoint()) or kept[-1])
+    assert added is kept[0] and len(kept) == 1
+    assert "__pmax" not in snapshot._jdf.queryExecution().toString()      # the snapshot reads the stored versions
+    assert rows(snapshot) == rows(scd2.apply_extract(prior, extract)[0])
+
+
 def _run(spark, root):
     log = rows(upkeep.scheduled_incremental_run(spark, str(root)))
     snapshot = JobContext(spark, str(root)).store.read(state_name(spark, str(root), "scheduled") + "_snapshot")
