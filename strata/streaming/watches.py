Match business changes with captures in one ordered pass in stream_recording_match

Symptom: stream_recording_match shuffled six times as much as it read.
Evidence: At 0.11 GB of input it shuffled 673 MB and took 1,058 CPU seconds a GB. Every business change was copied once for each of the 15 days around it: 358 MB went into the join with the captures, and 198 MB more into choosing the first match.
Fix: Changes and captures are put in one order in time per well, lifecycle and month, and each change takes the next capture from the start of its week on. Only captures in the first 14 days of a month are copied, once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1340 -> 533 s, shuffle 9.86 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 1.96 -> 1.94 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 474 -> 336 MB; at 6 GB of input CPU 7360 -> 1924 s, shuffle 59.59 -> 9.80 GB, spill 23.79 -> 0.00 GB, read 11.88 -> 11.76 GB, longest task 42 -> 18 s, peak JVM execution memory of a task 1325 -> 403 MB; with hot keys, at 1 GB of input CPU 1315 -> 486 s, shuffle 9.86 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 1.97 -> 1.95 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 474 -> 336 MB.

@@ -7,12 +7,12 @@ its files arrive and however often a job is restarted.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions import max_ts, midnight, norm
 from strata.operators.history import lifecycle_history
-from strata.operators.intervals import merge_periods
+from strata.operators.intervals import merge_periods, month_bin
 from strata.operators.sequence import time_bucket
 from strata.plans.wells import stage_native_status
 from strata.sources.store import open_store
@@ -117,20 +117,26 @@ def late_update_count(spark: SparkSession, source_dir: str) -> int:
 def match_recordings(business: DataFrame, sightings: DataFrame, least: Column, greatest: Column) -> DataFrame:
     """Business changes with the first capture within a week that confirms them, and those that stay unconfirmed.
 
-    ``sightings`` has the first capture per well, lifecycle and day. A week is made of whole days, so
-    this decides the same as all captures. Changes whose week is not over yet are left out.
+    ``sightings`` has the first capture per well, lifecycle and day; a day may come more than once. A
+    week is made of whole days, so this decides the same as all captures. Changes whose week is not
+    over yet are left out.
+
+    Both are put in one order in time per well, lifecycle and month, where each change finds the next
+    capture from the start of its week on. A change is in one month only, and a capture also in the
+    month before if a week that began there can reach it.
     """
-    rows = business.groupBy(*business.columns).agg(F.count(F.lit(1)).alias("copies"))
-    week = F.sequence(F.date_sub("effective_date", 7), F.date_add("effective_date", 7))
-    start = midnight("effective_date")
-    near = (rows.withColumn("day", F.explode(week)).withColumn("value", norm("lifecycle"))
-            .join(sightings, [F.col("well_id") == F.col("uwi"), F.col("value") == F.col("seen_value"), F.col("day") == F.col("seen_day")], "left"))
-    inside = F.col("first.captured_at") <= start + _interval("7 DAYS")
-    found = near.groupBy(*business.columns, "copies").agg(F.min(F.when(inside, F.col("first"))).alias("first"))
-    over = start + _interval("7 DAYS")
+    week, start, moment = _interval("7 DAYS"), midnight("effective_date"), F.col("moment")
+    changes = business.withColumns({"value": norm("lifecycle"), "moment": start - week}).withColumn("month", month_bin(moment))
+    seen = (sightings.where("uwi IS NOT NULL AND seen_value IS NOT NULL")
+            .select(F.col("uwi").alias("well_id"), F.col("seen_value").alias("value"), F.col("first.captured_at").alias("moment"), "first")
+            .withColumn("month", F.explode(F.array_distinct(F.array(month_bin(moment), month_bin(moment - week - week))))))
+    from_here = Window.partitionBy("well_id", "value", "month").orderBy(F.desc("moment"))
+    found = (changes.unionByName(seen, allowMissingColumns=True).withColumn("first", F.min("first").over(from_here))
+             .where("effective_date IS NOT NULL"))          # captures have none
+    over = start + week
     status = (F.when(F.col("first").isNotNull(), "CONFIRMED").when(over < least, "BEFORE_CAPTURE").when(over < greatest, "UNCONFIRMED"))
-    return (found.withColumn("match_status", status).where("match_status IS NOT NULL")
-            .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
+    return (found.withColumn("first", F.when(F.col("first.captured_at") <= over, F.col("first")))
+            .withColumn("match_status", status).where("match_status IS NOT NULL")
             .select(F.col("status_id").alias("native_status_id"), "well_id", F.col("lifecycle").alias("native_lifecycle"), "effective_date",
                     "match_status", "first.change_seq", "first.captured_at"))
 
@@ -163,8 +169,7 @@ def stream_recording_match(spark: SparkSession, source_dir: str, max_files_per_t
         return spark.createDataFrame([], "native_status_id string, well_id string, native_lifecycle string, effective_date date, "
                                          "match_status string, change_seq long, captured_at timestamp_ntz")
     least, greatest = span.agg(F.min("least"), F.max("greatest")).first()
-    first = sightings.groupBy("uwi", "seen_value", "seen_day").agg(F.min("first").alias("first"))
-    return match_recordings(business, first, *(F.lit(t).cast("timestamp_ntz") for t in (least, greatest)))
+    return match_recordings(business, sightings, *(F.lit(t).cast("timestamp_ntz") for t in (least, greatest)))
 
 
 # -- reference SQL (DuckDB) of the final results ----------------------------------------

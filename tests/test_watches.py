@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from strata import schemas
 from strata.streaming import watches
-from tests.conftest import rows
+from tests.conftest import d, rows, ts
 
 
 def test_watches_do_not_depend_on_how_the_feed_arrives(spark, data_dir, tmp_path):
@@ -36,3 +36,26 @@ def test_watches_do_not_depend_on_how_the_feed_arrives(spark, data_dir, tmp_path
     late = con.execute("""SELECT count(*) FROM (SELECT uwi, last_updated_at FROM well_status_feed WHERE uwi IS NOT NULL AND last_updated_at IS NOT NULL
                           GROUP BY ALL HAVING min(captured_at) > last_updated_at + INTERVAL 7 DAY)""").fetchone()[0]
     assert watches.late_update_count(spark, str(tmp_path)) == late > 0
+
+
+def test_changes_and_captures_meet_in_one_shuffle(spark):
+    # Made-up changes and captures at the edges of a week and of a month.
+    business = spark.createDataFrame(
+        [("a", "W1", " Drilling", d("2024-03-05")), ("a", "W1", " Drilling", d("2024-03-05")), ("b", "W1", "DRILLING", d("2024-03-20")),
+         ("c", "W1", "DRILLING", d("2024-03-21")), (None, "W2", "DRILLING", d("2024-03-05")), ("e", None, "DRILLING", d("2024-03-05")),
+         ("f", "W1", "DRILLING", None), ("g", "W1", "PRODUCING", d("2024-01-01")), ("h", "W1", "PRODUCING", d("2024-06-01")), ("i", "W3", "drilling", d("2024-03-05"))],
+        "status_id string, well_id string, lifecycle string, effective_date date")
+    captures = [("W1", "DRILLING", 3, "2024-03-12 00:00:00"), ("W1", "DRILLING", 2, "2024-03-12 00:00:00"), ("W1", "DRILLING", 4, "2024-03-28 00:00:00"),
+                ("W3", "DRILLING", 9, "2024-02-27 00:00:00"), ("W2", "DRILLING", 5, "2024-02-26 23:59:59"), ("W2", "DRILLING", 6, "2024-03-12 00:00:01"), (None, "DRILLING", 7, "2024-03-05 00:00:00"),
+                ("W1", None, 8, "2024-03-05 00:00:00")]
+    sightings = spark.createDataFrame([(w, v, (ts(at), seq)) for w, v, seq, at in captures],
+                                      "uwi string, seen_value string, first struct<captured_at: timestamp_ntz, change_seq: bigint>")
+    found = watches.match_recordings(business, sightings, *(F.lit(t).cast("timestamp_ntz") for t in ("2024-02-01", "2024-06-01")))
+    early, late = ts("2024-03-12 00:00:00"), ts("2024-03-28 00:00:00")
+    assert rows(found) == rows([
+        *[("a", "W1", " Drilling", d("2024-03-05"), "CONFIRMED", 2, early)] * 2, ("b", "W1", "DRILLING", d("2024-03-20"), "UNCONFIRMED", None, None),
+        ("c", "W1", "DRILLING", d("2024-03-21"), "CONFIRMED", 4, late), (None, "W2", "DRILLING", d("2024-03-05"), "UNCONFIRMED", None, None),
+        ("e", None, "DRILLING", d("2024-03-05"), "UNCONFIRMED", None, None), ("g", "W1", "PRODUCING", d("2024-01-01"), "BEFORE_CAPTURE", None, None),
+        ("i", "W3", "drilling", d("2024-03-05"), "CONFIRMED", 9, ts("2024-02-27 00:00:00"))])
+    assert found._jdf.queryExecution().sparkPlan().toString().count("Window [") == 1
+    assert found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1].count("Exchange hashpartitioning") == 1
