@@ -17,13 +17,17 @@ import atexit
 import hashlib
 import time
 import uuid
-from contextlib import suppress
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
 
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 STORE_FOLDER = "strata-store"
 
+# Up to so many buckets a task writes side by side; it sorts the rows of further ones.
+OPEN_BUCKETS = 32
+
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``."""
@@ -61,6 +65,20 @@ def _delete_on_exit(spark: SparkSession, path: str) -> None:
     atexit.register(delete)
 
 
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Hold one session setting at ``value``, then restore it."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def write_temporary(df: DataFrame, parent: str, label: str) -> str:
     """Write ``df`` to a new folder below ``parent``, which is removed when the application ends."""
     path = f"{parent}/{label}-{uuid.uuid4().hex}"
@@ -132,13 +150,17 @@ class TableStore:
     def stage_by_key(self, df: DataFrame, name: str, key: str) -> DataFrame:
         """:meth:`stage` in buckets of ``key``, so that steps per key on the stored rows need no shuffle.
 
-        Spark keeps what it must know about the buckets in its catalog, under a temporary name.
+        Spark keeps what it must know about the buckets in its catalog, under a temporary name.  By
+        default it sorts a task's rows by bucket before it writes them, which holds all of them in memory
+        or spills them, beside what the steps before hold.  Rows that come partitioned by ``key`` are
+        of few buckets per task, so these are written side by side instead.
         """
         label = f"{name}_{uuid.uuid4().hex}"
         path = f"{self.root}/_staged/{label}"
         buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        (df.write.format("parquet").option("compression", "zstd").option("path", path)
-         .bucketBy(buckets, key).saveAsTable(f"staged_{label}"))
+        with _setting(self.spark, "spark.sql.maxConcurrentOutputFileWriters", str(OPEN_BUCKETS)):
+            (df.write.format("parquet").option("compression", "zstd").option("path", path)
+             .bucketBy(buckets, key).saveAsTable(f"staged_{label}"))
         _delete_on_exit(self.spark, path)
         return self.spark.table(f"staged_{label}")
 

@@ -27,6 +27,17 @@ def test_rows_staged_by_key_are_ordered_without_a_shuffle(spark):
     assert rows(later) == [(i % 7, i, i + 7 if i + 7 < 100 else None) for i in sorted(range(100), key=lambda i: (str(i % 7), str(i)))]
 
 
+def test_buckets_are_written_side_by_side(spark, monkeypatch):
+    """Else Spark sorts a task's rows by bucket first, beside the memory of the steps before."""
+    made = spark.range(1000).select((F.col("id") % 70).alias("well_id"), "id")
+    writer, setting, held = type(made.write), "spark.sql.maxConcurrentOutputFileWriters", []
+    save = writer.saveAsTable
+    monkeypatch.setattr(writer, "saveAsTable", lambda self, name: held.append(int(spark.conf.get(setting, "0"))) or save(self, name))
+    before = spark.conf.get(setting, None)
+    assert rows(JobContext(spark, "/wells").stage_by_key(made, "numbers", "well_id")) == rows(made)
+    assert held[0] > 1 and spark.conf.get(setting, None) == before
+
+
 def test_overlaps_of_busy_and_ordinary_keys_agree(spark):
     # Made-up periods: every fifth one of a well lasts past the next two.
     made = spark.createDataFrame([(f"w{w}", START + dt.timedelta(days=20 * i), START + dt.timedelta(days=20 * i + (50 if i % 5 == w else 20)), f"v{w}-{i:02d}")
